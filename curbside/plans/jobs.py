@@ -6,13 +6,20 @@ operators; nothing is collected except bounded metadata (zone ids, category leve
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.config import AS_CODED, Study
+from curbside.functions.geo import inverse_lambert, numeric_text
+from curbside.functions.rules import trip_rules
+from curbside.functions.temporal import landing_month, parse_date, year_range_filter
+from curbside.operators import aggregate, evaluate, quality, series, sketches
+from curbside.operators.zones import attach_zone_flags, nearest_zone
 from curbside.operators.zones import eligible_zones as _eligible_zones
-from curbside.plans import features
+from curbside.plans import features, standardize
 from curbside.plans.study import StudyRun
+from curbside.sources.scans import scan_monthly, scan_with_schema
+from curbside.sources.tables import TRIPS, table_path
 
 
 def _run(spark: SparkSession, root: str, **kw) -> StudyRun:
@@ -79,3 +86,227 @@ def daily_trip_incident_counts(spark: SparkSession, root: str) -> DataFrame:
 def incident_level_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Category levels of curated incidents and the indicator column named for each."""
     return _run(spark, root).vocabulary
+
+
+# Profiles and data-flow reports ---------------------------------------------------------------
+
+def missing_profile_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Share of NULL (or NaN) values in every raw trip column."""
+    return quality.missing_profile(_run(spark, root).raw_trips)
+
+
+def missing_profile_incidents(spark: SparkSession, root: str, markers: tuple[str, ...] = ("(null)", "UNKNOWN")) -> DataFrame:
+    """Share of missing values in every raw incident column, counting the export's text markers."""
+    raw = standardize.without_header_lines(_run(spark, root).raw_incidents)
+    return quality.missing_profile(raw, markers)
+
+
+def retention_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts at each stage from raw inputs to the joined daily table."""
+    r = _run(spark, root)
+    return quality.retention_counts(
+        [
+            ("trips_raw", r.raw_trips),
+            ("trips_standard", r.std_trips),
+            ("trips_valid", r.curated_trips),
+            ("incidents_raw", r.raw_incidents),
+            ("incidents_standard", r.std_incidents),
+            ("incidents_curated", r.curated_incidents),
+            ("days_trips", r.trip_days),
+            ("days_incidents", r.incident_days),
+            ("days_joined", r.daily),
+        ]
+    )
+
+
+def _trip_flags_for_report(r: StudyRun) -> tuple[DataFrame, dict]:
+    df = attach_zone_flags(r.std_trips, r.flags)
+    checks = trip_rules(r.study.trips)
+    checks.pop("present")
+    return df, checks
+
+
+def trip_rule_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing month and rule: the month's rows and how many fail that rule alone."""
+    df, checks = _trip_flags_for_report(_run(spark, root))
+    return quality.rule_failures(df, checks, ["year", "month"])
+
+
+def failing_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Standard trips failing at least one rule, with the names of the rules they fail."""
+    df, checks = _trip_flags_for_report(_run(spark, root))
+    return quality.failing_rows(df, checks).drop("pickup_zone_ok", "dropoff_zone_ok")
+
+
+def late_trip_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trips whose pickup month differs from the landing month of their file."""
+    raw = _run(spark, root).raw_trips
+    ly, lm = landing_month(F.col("source_file"))
+    pu = F.col("lpep_pickup_datetime")
+    off = (F.year(pu) * 12 + F.month(pu)) - (ly * 12 + lm)
+    out = raw.withColumn("months_off", off.cast("int"))
+    return out.where(F.col("months_off").isNull() | (F.col("months_off") != 0))
+
+
+# Scans ------------------------------------------------------------------------------------------
+
+def scan_monthly_trips(spark: SparkSession, root: str, from_year: int = 2016, to_year: int = 2022, last_n: int = 17) -> DataFrame:
+    """Raw trips of the newest ``last_n`` landing months of the chosen years."""
+    return scan_monthly(_run(spark, root).raw_trips, from_year, to_year, last_n)
+
+
+def scan_trips_with_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trips read under the explicit twenty-column schema."""
+    return scan_with_schema(spark, table_path(root, TRIPS))
+
+
+# Zones and counts -------------------------------------------------------------------------------
+
+def zone_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per pickup and dropoff zone (study years, before rules) and cleaned incidents per zone."""
+    r = _run(spark, root)
+    trips = r.std_trips.where(year_range_filter("pickup_datetime", r.study.trips.study_years))
+    return aggregate.zone_counts(trips, r.cleaned_incidents)
+
+
+def hotspot_zones(spark: SparkSession, root: str, min_count: int = 30) -> DataFrame:
+    """Zones with at least ``min_count`` cleaned incidents in the study years."""
+    return aggregate.hotspot_zones(_run(spark, root).cleaned_incidents, min_count)
+
+
+def top_zones(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Leading zones by count for pickups, dropoffs and incidents."""
+    return aggregate.top_zones(zone_counts(spark, root), k)
+
+
+def period_counts_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Raw and valid trips per pickup day."""
+    r = _run(spark, root)
+    raw = aggregate.period_counts(r.raw_trips.where(F.col("lpep_pickup_datetime").isNotNull()), "lpep_pickup_datetime").withColumnRenamed("rows", "raw_trips")
+    valid = aggregate.period_counts(r.curated_trips, "date").withColumnRenamed("rows", "valid_trips")
+    out = raw.join(valid, "date", "left")
+    return out.select("date", F.col("raw_trips").cast("bigint"), F.coalesce("valid_trips", F.lit(0)).cast("bigint").alias("valid_trips"))
+
+
+def period_counts_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents (distinct keys) and victims (rows) per calendar month of standard incidents."""
+    std = _run(spark, root).std_incidents
+    d = parse_date(F.col("occur_date"))
+    dated = std.select(F.trunc(d, "month").alias("month_start"), "incident_key").where(F.col("month_start").isNotNull())
+    return dated.groupBy("month_start").agg(
+        F.count_distinct("incident_key").alias("incidents"), F.count(F.lit(1)).alias("victims")
+    )
+
+
+def join_either_endpoint(spark: SparkSession, root: str) -> DataFrame:
+    """Valid trips per day and zone where the zone is either end of the trip and had incidents that day."""
+    r = _run(spark, root)
+    return aggregate.join_either_endpoint(r.curated_trips, r.curated_incidents)
+
+
+def zone_daily_series(spark: SparkSession, root: str) -> DataFrame:
+    """Daily valid pickups and incidents per eligible pickup zone."""
+    r = _run(spark, root)
+    return aggregate.zone_daily_series(r.curated_trips, r.curated_incidents)
+
+
+def approx_trip_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile trip duration per pickup zone."""
+    return sketches.duration_quantiles(_run(spark, root).std_trips)
+
+
+def approx_zone_heavy_hitters(spark: SparkSession, root: str, share: float = 0.05) -> DataFrame:
+    """Pickup zones with at least ``share`` of all trips."""
+    return sketches.heavy_hitters(_run(spark, root).raw_trips, "PULocationID", share)
+
+
+def reproject_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Incident coordinates converted from state-plane feet to longitude and latitude."""
+    raw = standardize.without_header_lines(_run(spark, root).raw_incidents)
+    lon, lat = inverse_lambert(numeric_text(F.col("X_COORD_CD")), numeric_text(F.col("Y_COORD_CD")))
+    return raw.select(
+        F.col("INCIDENT_KEY").alias("incident_key"),
+        F.col("X_COORD_CD").alias("x_coord_cd"),
+        F.col("Y_COORD_CD").alias("y_coord_cd"),
+        lon.alias("longitude"),
+        lat.alias("latitude"),
+    )
+
+
+def nearest_zone_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Each incident's zone: the one whose centroid is nearest in degrees."""
+    r = _run(spark, root)
+    pts = reproject_incidents(spark, root)
+    return nearest_zone(pts, r.centroids).select("incident_key", "x_coord_cd", "y_coord_cd", "taxi_location_id")
+
+
+# Daily series -----------------------------------------------------------------------------------
+
+def lag_features(spark: SparkSession, root: str, n: int = 12) -> DataFrame:
+    """Daily table with the previous twelve rows' trip counts."""
+    lagged = series.lag_features(daily_features(spark, root), "taxi_count", n)
+    return lagged.select("date", "taxi_count", *[f"lag_{i}" for i in range(1, n + 1)])
+
+
+def time_index(spark: SparkSession, root: str) -> DataFrame:
+    """Days since the first lagged row."""
+    return series.time_index(lag_features(spark, root)).select("date", "time_index")
+
+
+def chrono_split(spark: SparkSession, root: str) -> DataFrame:
+    """Time-ordered 60/20/20 train, validation and test labels."""
+    return series.chrono_split(daily_features(spark, root)).select("date", "position", "split")
+
+
+def difference_series(spark: SparkSession, root: str, d: int = 1) -> DataFrame:
+    """Trip counts differenced ``d`` times by row."""
+    out = series.difference(daily_features(spark, root), "taxi_count", d)
+    return out.select("date", "taxi_count", F.col("value_diff").cast("bigint"))
+
+
+def seasonal_decompose(spark: SparkSession, root: str, period: int = 12) -> DataFrame:
+    """Trend, seasonal and residual parts of the daily trip counts."""
+    out = series.seasonal_decompose(daily_features(spark, root), "taxi_count", period)
+    return out.select("date", "observed", "trend", "seasonal", "resid")
+
+
+def adf_test(spark: SparkSession, root: str, lags: int | None = None) -> DataFrame:
+    """Augmented Dickey-Fuller statistic of the daily trip counts."""
+    return series.adf_test(daily_features(spark, root), "taxi_count", lags)
+
+
+def acf_pacf(spark: SparkSession, root: str, max_lag: int = 20) -> DataFrame:
+    """Autocorrelation and partial autocorrelation of the daily trip counts."""
+    return series.acf_pacf(daily_features(spark, root), "taxi_count", max_lag)
+
+
+def _lag1_split(spark: SparkSession, root: str) -> DataFrame:
+    """Forest rows (after the 12-row lag) with their split and lag_1 as a stand-in forecast."""
+    lagged = series.lag_features(daily_features(spark, root), "taxi_count", 12)
+    return series.chrono_split(lagged).select(
+        "date", "position", "split", F.col("taxi_count").alias("actual"), F.col("lag_1").cast("double").alias("predicted")
+    )
+
+
+def forecast_error(spark: SparkSession, root: str) -> DataFrame:
+    """MSE and RMSE of the previous-row forecast on the test rows."""
+    return evaluate.forecast_error(_lag1_split(spark, root).where(F.col("split") == "test"))
+
+
+def bootstrap_error_variance(spark: SparkSession, root: str, trials: int = 30, seed: int = 1) -> DataFrame:
+    """RMSE spread of the previous-row forecast over bootstrap resamples of the validation rows."""
+    val = _lag1_split(spark, root).where(F.col("split") == "validation")
+    numbered = val.withColumn("position", F.row_number().over(Window.orderBy("date")))
+    return evaluate.bootstrap_error_variance(numbered, trials, seed)
+
+
+def assemble_features(spark: SparkSession, root: str, include_trip_columns: bool = False) -> DataFrame:
+    """Label and numeric feature array of every daily row, with the feature names."""
+    daily = daily_features(spark, root)
+    names = features.feature_columns(daily, include_trip_columns)
+    return daily.select(
+        "date",
+        F.col("taxi_count").cast("double").alias("label"),
+        F.array(*[F.col(f"`{c}`").cast("double") for c in names]).alias("features"),
+        F.array(*[F.lit(c) for c in names]).alias("feature_names"),
+    )
