@@ -13,10 +13,10 @@ from curbside.config import AS_CODED, Study
 from curbside.functions.geo import inverse_lambert, numeric_text
 from curbside.functions.rules import trip_rules
 from curbside.functions.temporal import landing_month, parse_date, year_range_filter
-from curbside.operators import aggregate, evaluate, quality, series, sketches
+from curbside.operators import aggregate, evaluate, forest, quality, series, sketches
 from curbside.operators.zones import attach_zone_flags, nearest_zone
 from curbside.operators.zones import eligible_zones as _eligible_zones
-from curbside.plans import features, standardize
+from curbside.plans import features, models, standardize
 from curbside.plans.study import StudyRun
 from curbside.sources.scans import scan_monthly, scan_with_schema
 from curbside.sources.tables import TRIPS, table_path
@@ -310,3 +310,68 @@ def assemble_features(spark: SparkSession, root: str, include_trip_columns: bool
         F.array(*[F.col(f"`{c}`").cast("double") for c in names]).alias("features"),
         F.array(*[F.lit(c) for c in names]).alias("feature_names"),
     )
+
+
+# Models -----------------------------------------------------------------------------------------
+
+def _forest(spark: SparkSession, root: str) -> models.ForestModel:
+    return models.ForestModel(daily_features(spark, root))
+
+
+def _arimax(spark: SparkSession, root: str) -> models.ArimaxModel:
+    return models.ArimaxModel(daily_features(spark, root))
+
+
+def forest_grid_search(spark: SparkSession, root: str) -> DataFrame:
+    """Validation RMSE of all 432 random-forest candidates."""
+    return _forest(spark, root).scores
+
+
+def forest_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Test-row forecasts of the tuned random forest."""
+    return _forest(spark, root).test_rows()
+
+
+def eliminate_features(spark: SparkSession, root: str, keep: int = 25, num_trees: int = 100, max_features: str = "sqrt", max_depth: int = 6, max_leaves: int = 9) -> DataFrame:
+    """Recursive feature elimination, one feature per round, on the forest's training rows."""
+    est = forest.Estimator(num_trees, max_features, max_depth, max_leaves)
+    return _forest(spark, root).feature_ranking(keep, est)
+
+
+def arimax_grid_search(spark: SparkSession, root: str) -> DataFrame:
+    """Validation RMSE and MSE of the 25 ARIMA orders."""
+    return _arimax(spark, root).scores
+
+
+def arimax_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Test-row forecasts of the tuned regression with ARIMA errors."""
+    return _arimax(spark, root).test_rows()
+
+
+def arimax_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Coefficients of the chosen ARIMA model fitted on the training rows."""
+    return _arimax(spark, root).coefficients()
+
+
+def best_candidate(spark: SparkSession, root: str) -> DataFrame:
+    """The winning candidate of each model's tuning grid."""
+    f = _forest(spark, root).scores.select(F.lit("forest").alias("model"), "grid_pos", "val_rmse")
+    a = _arimax(spark, root).scores.select(F.lit("arimax").alias("model"), "grid_pos", "val_rmse")
+    return evaluate.best_candidate(f.unionByName(a), keys=["model"])
+
+
+def forecast_results(spark: SparkSession, root: str) -> DataFrame:
+    """Dates, actuals, each model's forecasts, chosen parameters and errors in one table."""
+    daily = daily_features(spark, root)
+    return models.results_table({"forest": models.ForestModel(daily), "arimax": models.ArimaxModel(daily)})
+
+
+def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Per-zone ARIMA(1, 1, 1) forecasts of daily valid pickups on each zone's test rows."""
+    preds = models.zone_forecasts(zone_daily_series(spark, root))
+    return preds.where(F.col("split") == "test").select("location_id", "date", "actual", "predicted")
+
+
+def zone_demand_test_error(spark: SparkSession, root: str) -> DataFrame:
+    """Test RMSE and MSE of the per-zone forecasts."""
+    return models.zone_test_error(models.zone_forecasts(zone_daily_series(spark, root)))
