@@ -35,6 +35,31 @@ TRIP_COLUMNS: list[tuple[str, str]] = [
 
 TRIP_RENAMES = {"lpep_pickup_datetime": "pickup_datetime", "lpep_dropoff_datetime": "dropoff_datetime"}
 
+# Column names of the raw incident export, in file order.
+RAW_INCIDENT_COLUMNS = [
+    "INCIDENT_KEY",
+    "OCCUR_DATE",
+    "OCCUR_TIME",
+    "BORO",
+    "LOC_OF_OCCUR_DESC",
+    "PRECINCT",
+    "JURISDICTION_CODE",
+    "LOC_CLASSFCTN_DESC",
+    "LOCATION_DESC",
+    "STATISTICAL_MURDER_FLAG",
+    "PERP_AGE_GROUP",
+    "PERP_SEX",
+    "PERP_RACE",
+    "VIC_AGE_GROUP",
+    "VIC_SEX",
+    "VIC_RACE",
+    "X_COORD_CD",
+    "Y_COORD_CD",
+    "Latitude",
+    "Longitude",
+    "Lon_Lat",
+]
+
 INCIDENT_COLUMNS = [
     "incident_key",
     "occur_date",
@@ -104,3 +129,14 @@ def standardize_incidents(raw: DataFrame, rules: IncidentRules = IncidentRules()
 def without_header_lines(raw: DataFrame, key: str = "INCIDENT_KEY") -> DataFrame:
     """Drop lines that repeat the export's header (the key column holding its own name)."""
     return raw.where(F.coalesce(F.col(key) != key, F.lit(True)))
+
+
+def append_new_months(raw: DataFrame, path: str) -> list[tuple[int, int]]:
+    """Bring a standardized trip dataset at ``path`` up to date with the landing months it lacks.
+
+    Months already committed stay exactly as they are, even if their input changed since; a
+    month left half-written by a stopped run is rewritten whole. Returns the months written.
+    """
+    from curbside.sources.writers import write_missing_months
+
+    return write_missing_months(standardize_trips(raw), path)

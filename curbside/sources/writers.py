@@ -102,4 +102,4 @@ def read_months(spark: SparkSession, path: str) -> DataFrame:
     done = committed_months(spark, path)
     if done is None:
         return df.limit(0)
-    return df.join(F.broadcast(done), ["year", "month"], "left_semi")
+    return df.join(F.broadcast(done), ["year", "month"], "left_semi").select(*df.columns)
