@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.geo import NY_LONG_ISLAND_FTUS, LambertConic, inverse_lambert
@@ -10,6 +12,8 @@ from curbside.functions.geo import NY_LONG_ISLAND_FTUS, LambertConic, inverse_la
 # Zone dimension tables are broadcast only below this many rows; the taxi zone lookup has a few
 # hundred. Larger inputs fall back to shuffle joins.
 MAX_BROADCAST_ZONES = 100_000
+# Zone centroids are shipped to the tasks with the nearest-zone function only up to this many zones.
+MAX_LITERAL_ZONES = 20_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ZONES) -> DataFrame:
@@ -123,39 +127,57 @@ def polygon_centroids(vertices: DataFrame, proj: LambertConic = NY_LONG_ISLAND_F
     )
 
 
+def centroid_table(centroids: DataFrame, max_zones: int = MAX_LITERAL_ZONES) -> list[tuple[int, float, float]]:
+    """The zone centroids as (id, longitude, latitude) tuples, sorted by id.
+
+    This is a dimension of one row per zone; its size is checked before it is collected.
+    """
+    n = centroids.count()
+    if n > max_zones:
+        raise ValueError(
+            f"{n} zone centroids exceed the bound of {max_zones} for shipping them with the plan; "
+            "assign zones with a spatially bucketed join instead"
+        )
+    rows = centroids.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).collect()
+    return sorted((int(r.location_id), float(r.longitude), float(r.latitude)) for r in rows)
+
+
 def nearest_zone(
     points: DataFrame,
     centroids: DataFrame,
     lon: str = "longitude",
     lat: str = "latitude",
     out: str = "taxi_location_id",
-    max_zones: int = MAX_BROADCAST_ZONES,
+    max_zones: int = MAX_LITERAL_ZONES,
 ) -> DataFrame:
     """Add the id of the zone whose centroid is nearest in plain degree distance.
 
-    The centroids become one array through a scalar subquery, which Spark evaluates once and
-    ships to every task, so the points are never shuffled. The zone count is checked first: the
-    array is a broadcast whose size must stay bounded. Distance ties go to the lower id and there
-    is no cutoff. NULL coordinates give NULL (unguarded, ``array_min`` would return a zone).
+    The centroid table (one row per zone, size-checked) is shipped with the function to every
+    task, which scores its Arrow batches of points against all centroids with vectorised NumPy
+    (in blocks that bound memory) and takes the first minimum; centroids are sorted by id, so
+    ties go to the lower id. Points are never shuffled and no point-zone pairs are emitted.
+    Spark evaluates the function once per row in its own plan node, so later filters on the
+    result cannot duplicate the work. There is no distance cutoff; NULL coordinates give NULL.
     """
-    n = centroids.count()
-    if n > max_zones:
-        raise ValueError(
-            f"{n} zone centroids exceed the broadcast bound of {max_zones}; assign zones with a "
-            "spatially bucketed join instead"
-        )
-    table = centroids.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).agg(
-        F.collect_list(
-            F.struct(F.col("location_id").alias("id"), F.col("longitude").alias("x"), F.col("latitude").alias("y"))
-        ).alias("c")
-    )
-    x, y = F.col(lon), F.col(lat)
-
-    def dist(c: Column) -> Column:
-        d = F.sqrt(F.pow(x - c["x"], 2) + F.pow(y - c["y"], 2))
-        return F.struct(d.alias("d"), c["id"].alias("id"))
-
-    with_table = points.withColumn("_centroids", table.scalar())
-    best = F.array_min(F.transform(F.col("_centroids"), dist))
-    found = F.when(x.isNotNull() & y.isNotNull() & (F.size("_centroids") > 0), best["id"])
-    return with_table.withColumn(out, found).drop("_centroids")
+    table = centroid_table(centroids, max_zones)
+    ids = np.array([t[0] for t in table], dtype=np.int64)
+    cx = np.array([t[1] for t in table], dtype=float)
+    cy = np.array([t[2] for t in table], dtype=float)
+    block = max(1, 4_000_000 // max(1, len(ids)))
+
+    @F.pandas_udf("bigint")
+    def nearest(x: pd.Series, y: pd.Series) -> pd.Series:
+        xv, yv = x.to_numpy(dtype=float, na_value=np.nan), y.to_numpy(dtype=float, na_value=np.nan)
+        result = pd.array([pd.NA] * len(xv), dtype="Int64")
+        ok = np.flatnonzero(~(np.isnan(xv) | np.isnan(yv)))
+        if len(ids) == 0 or len(ok) == 0:
+            return pd.Series(result)
+        found = np.empty(len(ok), dtype=np.int64)
+        for start in range(0, len(ok), block):
+            rows = ok[start : start + block]
+            d = np.sqrt((xv[rows, None] - cx[None, :]) ** 2 + (yv[rows, None] - cy[None, :]) ** 2)
+            found[start : start + len(rows)] = ids[np.argmin(d, axis=1)]
+        result[ok] = found
+        return pd.Series(result)
+
+    return points.withColumn(out, nearest(F.col(lon), F.col(lat)))

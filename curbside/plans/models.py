@@ -27,11 +27,16 @@ N_LAGS = 12
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by checkpointing into the cluster's checkpoint folder, then cache."""
+    """Cut lineage by checkpointing into the cluster's checkpoint folder, then cache.
+
+    The small result is gathered with ``repartition(1)`` rather than ``coalesce(1)``: a
+    coalesce would pull the whole upstream stage (for instance every candidate fit) into one
+    task, while the shuffle keeps that stage parallel and only moves its small output.
+    """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_work_dir(spark))
-    return df.coalesce(1).checkpoint(eager=True).cache()
+    return df.repartition(1).checkpoint(eager=True).cache()
 
 
 def _numbered_pairs(pred: DataFrame, split: str) -> DataFrame:

@@ -54,13 +54,15 @@ class StudyRun:
         return standardize.standardize_incidents(self.raw_incidents, self.study.incidents)
 
     # Zones ------------------------------------------------------------------------------------
+    # The two zone dimensions have one row per zone. They are cached because every stage that
+    # joins or broadcasts them first checks their size, which would otherwise recompute them.
     @cached_property
     def flags(self) -> DataFrame:
-        return zone_flags(self.zones, self.study.hot_zones)
+        return zone_flags(self.zones, self.study.hot_zones).cache()
 
     @cached_property
     def centroids(self) -> DataFrame:
-        return polygon_centroids(self.vertices)
+        return polygon_centroids(self.vertices).cache()
 
     @cached_property
     def eligible(self) -> tuple[list[int], list[int]]:

@@ -51,7 +51,7 @@ def sf0001() -> str:
 
 
 def odd_dir() -> str | None:
-    path = os.path.join(os.path.dirname(data_dir()), "odd")
+    path = os.path.join(data_dir(), "odd")
     return path if os.path.isdir(path) else None
 
 
