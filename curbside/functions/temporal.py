@@ -36,6 +36,25 @@ def day_of_week(ts: ColumnOrName) -> Column:
     return F.dayofweek(_col(ts))
 
 
+def calendar_parts(ts: ColumnOrName) -> dict[str, Column]:
+    """Year, month, day, hour, weekday (1 = Sunday) and the date rebuilt from its parts."""
+    c = _col(ts)
+    return {
+        "year": F.year(c),
+        "month": F.month(c),
+        "day": F.dayofmonth(c),
+        "hour": F.hour(c),
+        "day_of_week": F.dayofweek(c),
+        "date": F.make_date(F.year(c), F.month(c), F.dayofmonth(c)),
+    }
+
+
+def split_date_time(ts: ColumnOrName) -> tuple[Column, Column]:
+    """The calendar date and the ``HH:mm:ss`` text of a timestamp."""
+    c = _col(ts)
+    return F.to_date(c), time_of_day(c)
+
+
 def parse_date(text: ColumnOrName, fmt: str = "MM/dd/yyyy") -> Column:
     """Parse ``MM/dd/yyyy`` text with two-digit month and day; anything else gives NULL."""
     c = _col(text)

@@ -77,3 +77,35 @@ def scan_monthly(df: DataFrame, from_year: int = 2016, to_year: int = 2022, last
     tagged = with_landing_month(df, source_col)
     kept = tagged.join(F.broadcast(months), ["_landing_year", "_landing_month"], "left_semi")
     return kept.drop("_landing_year", "_landing_month")
+
+
+def scan_csv(spark: SparkSession, path: str, header: bool = True, schema: T.StructType | str | None = None, null_value: str | None = None) -> DataFrame:
+    """Read CSV files: every column as text unless a schema is given; no type inference pass."""
+    reader = spark.read.option("header", header)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path)
+
+
+def promote_header(df: DataFrame, key: str) -> DataFrame:
+    """Drop rows that repeat the header inside the data (the key column holding its own name)."""
+    return df.where(F.coalesce(F.col(key) != key, F.lit(True)))
+
+
+def union_months(frames: list[DataFrame], schema: list[tuple[str, str]]) -> DataFrame:
+    """Bag union of monthly tables after casting each to one schema by name.
+
+    Reading months with differing physical types (long in one, double in another) through
+    schema merging fails, so each month is conformed first.
+    """
+    from curbside.operators.projections import cast_to_schema
+
+    out = None
+    for df in frames:
+        conformed = cast_to_schema(df, schema)
+        out = conformed if out is None else out.unionByName(conformed)
+    if out is None:
+        raise ValueError("no tables to union")
+    return out
