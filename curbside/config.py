@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-# Zones with the most shooting incidents in the study, as used by the original study.
+# Zones with the most shooting incidents in the study period: the default hot spots.
 DEFAULT_HOT_ZONES: tuple[int, ...] = (7, 38, 52, 89, 113, 124, 147, 170, 196, 231)
 
 CORRECTED = "corrected"
@@ -31,7 +31,7 @@ class TripRules:
     # Overnight band [20:00, 06:00) wraps midnight; weekday rush band is [16:00, 20:00).
     overnight_hours: tuple[int, int] = (20, 6)
     rush_hours: tuple[int, int] = (16, 20)
-    # Landing-month window the original code read: newest 17 months of 2016..2022.
+    # Landing-month window of the legacy profile: newest 17 months of 2016..2022.
     as_coded_months: tuple[int, int, int] = (2016, 2022, 17)
     source_zone: str = "UTC"
     local_zone: str = "America/New_York"

@@ -39,8 +39,8 @@ def rule_time_surcharge(extra: Column, ts: Column, rules: TripRules, profile: st
     """``extra`` must fit the pickup time; any other amount, including 0, fails.
 
     corrected: 1 overnight in [20:00, 06:00), or 0.5 Monday to Friday in [16:00, 20:00).
-    as_coded: only 0.5 Monday to Friday in hours 16 to 20 inclusive (the overnight test of the
-    original code can never hold).
+    as_coded: only 0.5 Monday to Friday in hours 16 to 20 inclusive (the legacy overnight test
+    could never hold, so no overnight trip passes).
     """
     hour = F.hour(ts)
     weekday = F.dayofweek(ts).between(2, 6)

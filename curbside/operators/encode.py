@@ -55,7 +55,7 @@ def daily_sum_first(df: DataFrame, date: str, carry: list[str], profile: str = C
     """Sum measures per date and carry the columns that are constant within a date.
 
     ``corrected`` carries ``carry`` columns (``min`` as a deterministic first value); ``as_coded``
-    sums them as the original code did.
+    sums them (the legacy behaviour).
     """
     keys = keys or []
     aggs = []

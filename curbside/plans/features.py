@@ -102,7 +102,7 @@ def daily_incident_features(
     """One row per incident date: month, day, the day's incident count and one count per level.
 
     Under ``corrected`` the month and day are carried (they are constant within a date); under
-    ``as_coded`` they are summed, as the original code did.
+    ``as_coded`` they are summed (the legacy behaviour).
     """
     carry = F.sum if profile == AS_CODED else F.min
     aggs = [

@@ -53,7 +53,7 @@ def curate_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curate_trips_as_coded(spark: SparkSession, root: str) -> DataFrame:
-    """Trip curation as the original code ran it (zone shift, rush-only surcharge, deny list)."""
+    """Trip curation under the legacy rules (zone shift, rush-only surcharge, deny list)."""
     return _run(spark, root, profile=AS_CODED).curated_trips
 
 
