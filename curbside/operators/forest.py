@@ -194,6 +194,11 @@ def elimination_path(x: np.ndarray, y: np.ndarray, est: Estimator, keep: list[in
     return {k: found[min(k, n_all)] for k in keep}
 
 
+def _fit_cost(est: Estimator, n_features: int) -> float:
+    """Relative cost of one estimator's elimination path: trees x features tried per split x leaves."""
+    return est.num_trees * _n_try(est.max_features, max(1, n_features)) * (est.max_leaves or 2 ** est.max_depth)
+
+
 def _matrix(pdf: pd.DataFrame, names: list[str]) -> np.ndarray:
     return pdf[names].to_numpy(dtype=float) if names else np.zeros((len(pdf), 0))
 
@@ -218,18 +223,20 @@ def grid_search(rows: DataFrame, names: list[str], grid: dict = FOREST_GRID, ste
     ``rows`` carries ``split`` ('train', 'validation', ...), the label and the feature columns.
     One output row per candidate with its kept feature indices; val_rmse is NULL if the fit
     failed. Candidates sharing an estimator share its group and elimination path. The groups are
-    hash-partitioned into one partition per estimator (an explicit count, which adaptive
+    range-partitioned into one partition per estimator (an explicit count, which adaptive
     execution keeps) so the fits run in parallel rather than in one coalesced task.
     """
     cands = candidates(grid)
     groups: dict[Estimator, list[Candidate]] = {}
     for c in cands:
         groups.setdefault(estimator_of(c), []).append(c)
-    ests = list(groups)
+    # Heaviest estimators first: range partitioning gives each estimator its own partition in
+    # this order, and tasks start in partition order, so long fits do not start last.
+    ests = sorted(groups, key=lambda e: -_fit_cost(e, len(names)))
     est_array = F.array(*[F.lit(i) for i in range(len(ests))])
     cols = [F.col(f"`{c}`").cast("double").alias(f"x{i}") for i, c in enumerate(names)]
     base = rows.where(F.col("split").isin("train", "validation")).select("date", "split", F.col(label).cast("double").alias("y"), *cols)
-    expanded = base.select("*", F.explode(est_array).alias("est")).repartition(len(ests), "est")
+    expanded = base.select("*", F.explode(est_array).alias("est")).repartitionByRange(len(ests), "est")
     xnames = [f"x{i}" for i in range(len(names))]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:

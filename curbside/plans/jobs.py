@@ -366,6 +366,25 @@ def forecast_results(spark: SparkSession, root: str) -> DataFrame:
     return models.results_table({"forest": models.ForestModel(daily), "arimax": models.ArimaxModel(daily)})
 
 
+def forecast_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per model: chosen parameters, test RMSE and MSE, and bootstrap RMSE variance."""
+    daily = daily_features(spark, root)
+    parts = []
+    for name, m in (("forest", models.ForestModel(daily)), ("arimax", models.ArimaxModel(daily))):
+        err = m.test_error()
+        parts.append(
+            err.select(
+                F.lit(name).alias("model"),
+                F.lit(m.params).alias("params"),
+                "n",
+                F.col("rmse").alias("test_rmse"),
+                F.col("mse").alias("test_mse"),
+                m.error_variance().select("rmse_variance").scalar().alias("rmse_variance"),
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
 def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Per-zone ARIMA(1, 1, 1) forecasts of daily valid pickups on each zone's test rows."""
     preds = models.zone_forecasts(zone_daily_series(spark, root))
