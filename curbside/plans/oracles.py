@@ -461,6 +461,19 @@ SELECT VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag
 FROM green_trips
 """
 
+RETENTION_COUNTS_SQL = f"""
+WITH ct AS ({CURATED_TRIPS_SQL}), ci AS ({CURATED_INCIDENTS_SQL})
+SELECT 'trips_raw' AS stage, CAST(count(*) AS BIGINT) AS rows FROM green_trips
+UNION ALL SELECT 'trips_standard', CAST(count(*) AS BIGINT) FROM ({STANDARD_TRIPS_SQL})
+UNION ALL SELECT 'trips_valid', CAST(count(*) AS BIGINT) FROM ct
+UNION ALL SELECT 'incidents_raw', CAST(count(*) AS BIGINT) FROM shooting_incidents
+UNION ALL SELECT 'incidents_standard', CAST(count(*) AS BIGINT) FROM ({STANDARD_INCIDENTS_SQL})
+UNION ALL SELECT 'incidents_curated', CAST(count(*) AS BIGINT) FROM ci
+UNION ALL SELECT 'days_trips', CAST(count(DISTINCT date) AS BIGINT) FROM ct
+UNION ALL SELECT 'days_incidents', CAST(count(DISTINCT occur_date) AS BIGINT) FROM ci
+UNION ALL SELECT 'days_joined', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT date FROM ct INTERSECT SELECT DISTINCT occur_date FROM ci)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "standardize_trips": STANDARD_TRIPS_SQL,
     "standardize_incidents": STANDARD_INCIDENTS_SQL,
@@ -494,4 +507,5 @@ ORACLE_SQL: dict[str, str] = {
     "seasonal_decompose": SEASONAL_DECOMPOSE_SQL,
     "forecast_error": FORECAST_ERROR_SQL,
     "bootstrap_error_variance": BOOTSTRAP_ERROR_VARIANCE_SQL,
+    "retention_counts": RETENTION_COUNTS_SQL,
 }
