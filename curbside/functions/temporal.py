@@ -91,3 +91,9 @@ def year_range_filter(ts: ColumnOrName, years: tuple[int, int]) -> Column:
     return (c >= F.lit(f"{lo}-01-01 00:00:00").cast("timestamp_ntz")) & (
         c < F.lit(f"{hi + 1}-01-01 00:00:00").cast("timestamp_ntz")
     )
+
+
+def time_range_filter(ts: ColumnOrName, start: str, end: str) -> Column:
+    """Timestamps between two inclusive wall-clock bounds (``YYYY-MM-DD HH:mm:ss``)."""
+    c = _col(ts)
+    return c.between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))

@@ -16,6 +16,24 @@ def _missing(c: str, dtype: str, markers: tuple[str, ...]) -> Column:
     return test
 
 
+def drop_missing_typed(df: DataFrame, markers: tuple[str, ...] = ("(null)", "UNKNOWN")) -> DataFrame:
+    """Keep rows where every column is present, judged by type.
+
+    Text must be neither NULL nor one of the ``markers`` (exact, case-sensitive); dates and
+    timestamps must not be NULL; numbers must be neither NULL nor NaN. One filter.
+    """
+    ok = F.lit(True)
+    for c, t in df.dtypes:
+        col = F.col(f"`{c}`")
+        test = col.isNotNull()
+        if t == "string" and markers:
+            test = test & ~col.isin(list(markers))
+        elif t in ("double", "float"):
+            test = test & ~F.isnan(col)
+        ok = ok & test
+    return df.where(ok)
+
+
 def missing_profile(df: DataFrame, markers: tuple[str, ...] = ()) -> DataFrame:
     """Share of missing values per column: NULL, NaN in floating columns, or a text marker.
 

@@ -31,8 +31,9 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.05) -> DataFrame:
 
     Counting is a grouped aggregate with map-side combining: each partition ships one partial
     count per distinct key, so even a key with a third of all rows costs one row per partition
-    in the shuffle. The total is a scalar subquery, computed once and shipped to the tasks.
+    in the shuffle. The total is a scalar subquery over the aggregated counts (no second scan of
+    the rows), computed once and shipped to the tasks.
     """
     counts = df.groupBy(F.col(key).cast("bigint").alias("location_id")).agg(F.count(F.lit(1)).alias("approx_trips"))
-    total = df.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("approx_trips")).scalar()
     return counts.where(F.col("approx_trips") >= F.lit(share) * total)

@@ -142,6 +142,14 @@ def centroid_table(centroids: DataFrame, max_zones: int = MAX_LITERAL_ZONES) ->
     return sorted((int(r.location_id), float(r.longitude), float(r.latitude)) for r in rows)
 
 
+def zone_lookup_with_centroids(zones: DataFrame, centroids: DataFrame) -> DataFrame:
+    """The zone lookup with each zone's centroid; zones without a polygon are left out (inner join).
+
+    Both sides hold one row per zone, so the join is small.
+    """
+    return zones.join(centroids, zones["LocationID"] == centroids["location_id"], "inner").drop("location_id")
+
+
 def nearest_zone(
     points: DataFrame,
     centroids: DataFrame,

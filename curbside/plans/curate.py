@@ -9,6 +9,7 @@ from curbside.config import AS_CODED, IncidentRules, TripRules
 from curbside.functions.geo import numeric_text
 from curbside.functions.rules import all_of, trip_rules
 from curbside.functions.temporal import duration_seconds, hour_from_text, parse_date, shift_timezone, year_range_filter
+from curbside.operators.quality import drop_missing_typed
 from curbside.operators.zones import attach_zone_flags, bounded_broadcast, nearest_zone, reproject_points
 
 CURATED_TRIP_COLUMNS = ["date", "taxi_count", "pulocationid", "dolocationid", "day_of_week", "hour"]
@@ -69,12 +70,7 @@ def clean_incidents(std_inc: DataFrame, rules: IncidentRules = IncidentRules())
     lo, hi = rules.study_years
     df = std_inc.withColumn("occur_date", parse_date(F.col("occur_date")))
     df = df.where(F.year("occur_date").between(lo, hi))
-    df = df.drop(*rules.dropped_columns)
-    text_cols = [c for c, t in df.dtypes if t == "string"]
-    ok = F.lit(True)
-    for c in text_cols:
-        ok = ok & F.col(c).isNotNull() & ~F.col(c).isin(list(rules.missing_markers))
-    df = df.where(ok)
+    df = drop_missing_typed(df.drop(*rules.dropped_columns), rules.missing_markers)
     df = df.withColumns({"_x": numeric_text(F.col("x_coord_cd")), "_y": numeric_text(F.col("y_coord_cd"))})
     df = df.where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
     return reproject_points(df, "_x", "_y", "_lon", "_lat")

@@ -143,3 +143,11 @@ def feature_columns(df: DataFrame, include_trip_columns: bool = False) -> list[s
         elif include_trip_columns and c.startswith(trip_like):
             out.append(c)
     return out
+
+
+def assemble_vector(df: DataFrame, names: list[str], label: str = "taxi_count") -> DataFrame:
+    """Add an MLlib ``features`` vector of ``names`` and a double ``label``, for MLlib estimators."""
+    from pyspark.ml.feature import VectorAssembler
+
+    va = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep")
+    return va.transform(df.withColumn("label", F.col(label).cast("double")))

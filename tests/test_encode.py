@@ -70,3 +70,23 @@ def test_csv_header_lines_and_union(spark, tmp_path):
     b = spark.createDataFrame([(2.0, 3)], "VendorID double, fare long")
     u = union_months([a, b], [("VendorID", "bigint"), ("fare", "double")])
     assert u.dtypes == [("VendorID", "bigint"), ("fare", "double")] and u.count() == 2
+
+
+def test_drop_missing_typed_by_type(spark):
+    from curbside.operators.quality import drop_missing_typed
+
+    # Made-up rows with each kind of missing value.
+    rows = [("(null)", 1.0), ("UNKNOWN", 1.0), ("unknown", 1.0), ("U", 1.0), ("A", float("nan")), (None, 1.0), ("B", None)]
+    got = drop_missing_typed(spark.createDataFrame(rows, "v string, x double")).collect()
+    assert sorted(r.v for r in got) == ["U", "unknown"]
+
+
+def test_assemble_vector_and_time_range(spark):
+    from curbside.functions.temporal import time_range_filter
+    from curbside.plans.features import assemble_vector
+
+    df = spark.createDataFrame([(dt.datetime(2022, 1, 1, 0, 0), 3, 1.5), (dt.datetime(2022, 1, 2, 0, 0, 1), 4, 2.5)], "ts timestamp_ntz, taxi_count long, f double")
+    v = assemble_vector(df, ["f"]).collect()
+    assert [r.features[0] for r in v] == [1.5, 2.5] and [r.label for r in v] == [3.0, 4.0]
+    kept = df.where(time_range_filter("ts", "2022-01-01 00:00:00", "2022-01-02 00:00:00")).count()
+    assert kept == 1
