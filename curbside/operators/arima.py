@@ -5,8 +5,10 @@ constant. Estimation follows Hannan and Rissanen (1982): difference y and x d ti
 the differenced target on the differenced regressors (least squares, minimum norm, since
 indicator columns can be collinear), fit a long autoregression to the regression residuals to
 estimate the innovations, then regress the residuals on their own lags and the lagged
-innovation estimates. This approximates the exact maximum-likelihood fit of a state-space
-ARIMA; forecasts integrate the differenced forecasts back to levels.
+innovation estimates. An autoregressive part that is not stationary, or a moving-average
+part that is not invertible, is pulled back inside the unit circle. This approximates the
+exact maximum-likelihood fit of a state-space ARIMA; forecasts integrate the differenced
+forecasts back to levels.
 
 Spark spreads the work: every (series, order) pair is one group of a grouped pandas function,
 so the candidate grid and the series run in parallel across tasks, while each group holds one
@@ -49,6 +51,24 @@ def _lagmat(v: np.ndarray, lags: int, start: int) -> np.ndarray:
     return np.column_stack([v[start - i : len(v) - i] for i in range(1, lags + 1)]) if lags else np.empty((len(v) - start, 0))
 
 
+def _contract_roots(coef: np.ndarray, sign: float, limit: float = 0.98) -> np.ndarray:
+    """Keep a lag polynomial stationary (AR, ``sign`` 1) or invertible (MA, ``sign`` -1).
+
+    The roots of z^k - sign * (c_1 z^(k-1) + ... + c_k) are the inverse roots of the lag
+    polynomial. Multiplying c_j by s^j multiplies every root by s, so when the largest root
+    modulus reaches 1 the coefficients are rescaled to bring it to ``limit``.
+    """
+    k = len(coef)
+    if k == 0 or not np.all(np.isfinite(coef)):
+        return coef
+    roots = np.roots(np.r_[1.0, -sign * coef])
+    largest = float(np.max(np.abs(roots))) if len(roots) else 0.0
+    if largest < 1.0:
+        return coef
+    scale = limit / largest
+    return coef * scale ** np.arange(1, k + 1)
+
+
 def fit_arimax(y: np.ndarray, x: np.ndarray | None, p: int, d: int, q: int) -> ArimaFit:
     """Fit regression with ARIMA(p, d, q) errors by the Hannan-Rissanen regressions."""
     y = np.asarray(y, dtype=float)
@@ -79,7 +99,8 @@ def fit_arimax(y: np.ndarray, x: np.ndarray | None, p: int, d: int, q: int) -> A
     start = max(start, p)
     design = np.hstack([_lagmat(w, p, start), _lagmat(eps1, q, start)])
     coef, *_ = np.linalg.lstsq(design, w[start:], rcond=None)
-    phi, theta = coef[:p], coef[p:]
+    phi = _contract_roots(coef[:p], sign=1.0)
+    theta = _contract_roots(coef[p:], sign=-1.0)
     eps = np.zeros(n)
     for t in range(n):
         ar = sum(phi[i] * w[t - 1 - i] for i in range(p) if t - 1 - i >= 0)

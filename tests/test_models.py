@@ -102,3 +102,12 @@ def test_grid_search_on_spark(spark):
     assert [r.grid_pos for r in scores] == list(range(1, 9))
     assert all(r.val_rmse is not None and r.val_rmse >= 0 for r in scores)
     assert all(list(r.kept) == [0] for r in scores if r.n_features == 1)
+
+
+def test_roots_are_pulled_inside_unit_circle():
+    explosive = arima._contract_roots(np.array([1.5]), sign=1.0)
+    assert abs(explosive[0]) < 1.0
+    fine = np.array([0.5, 0.2])
+    assert np.allclose(arima._contract_roots(fine, sign=1.0), fine)
+    ma = arima._contract_roots(np.array([2.0]), sign=-1.0)
+    assert abs(ma[0]) < 1.0
