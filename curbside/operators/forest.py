@@ -260,7 +260,14 @@ def grid_search(rows: DataFrame, names: list[str], grid: dict = FOREST_GRID, ste
             out.append((c.grid_pos, c.num_trees, c.max_features, c.max_depth, c.max_leaves, c.n_features, score, kept))
         return pd.DataFrame(out, columns=[f.name for f in SCORE_SCHEMA.fields])
 
-    return expanded.groupBy("est").applyInPandas(run, SCORE_SCHEMA)
+    scored = expanded.groupBy("est").applyInPandas(run, SCORE_SCHEMA)
+    # Every candidate gets a row, with a NULL score when there was nothing to fit.
+    spark = rows.sparkSession
+    grid_rows = spark.createDataFrame(
+        [(c.grid_pos, c.num_trees, c.max_features, c.max_depth, c.max_leaves, c.n_features) for c in cands],
+        "grid_pos int, num_trees int, max_features string, max_depth int, max_leaves int, n_features int",
+    )
+    return grid_rows.join(scored.select("grid_pos", "val_rmse", "kept"), "grid_pos", "left")
 
 
 def refit_predict(rows: DataFrame, names: list[str], cand: Candidate, kept: list[int], seed: int = SEED, label: str = "taxi_count") -> DataFrame:

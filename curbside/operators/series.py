@@ -209,6 +209,8 @@ def adf_test(df: DataFrame, col: str = "taxi_count", lags: int | None = None, ke
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
         for _, r in pdf.iterrows():
+            if pd.isna(r["k"]) or int(r["nobs"]) == 0:
+                continue
             k = int(r["k"])
             q = k + 2
             full = np.asarray(r["xtx"], dtype=float).reshape(p, p)[:q, :q]

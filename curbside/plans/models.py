@@ -39,6 +39,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.repartition(1).checkpoint(eager=True).cache()
 
 
+def _no_predictions(daily: DataFrame) -> DataFrame:
+    """An empty forecast table, for a series too short to score any candidate."""
+    return daily.sparkSession.createDataFrame([], "date date, split string, actual bigint, predicted double")
+
+
 def _numbered_pairs(pred: DataFrame, split: str) -> DataFrame:
     rows = pred.where(F.col("split") == split)
     return rows.withColumn("position", F.row_number().over(Window.orderBy("date")))
@@ -85,11 +90,15 @@ class ForestModel:
 
     @cached_property
     def chosen(self):
+        if self.best is None:
+            return None
         return self.search.where(F.col("grid_pos") == self.best.grid_pos).first()
 
     @property
     def params(self) -> str:
         c = self.chosen
+        if c is None:
+            return "no candidate could be scored"
         return (
             f"num_trees={c.num_trees}, max_features={c.max_features}, max_depth={c.max_depth}, "
             f"max_leaves={c.max_leaves}, n_features={c.n_features}"
@@ -99,6 +108,8 @@ class ForestModel:
     def predictions(self) -> DataFrame:
         """(date, split, actual, predicted) for validation and test rows, from the winner refitted on training rows."""
         c = self.chosen
+        if c is None:
+            return _no_predictions(self.daily)
         cand = forest.Candidate(c.grid_pos, c.num_trees, c.max_features, c.max_depth, c.max_leaves, c.n_features)
         return materialize(forest.refit_predict(self.rows, self.names, cand, list(c.kept), self.settings.seed))
 
@@ -149,12 +160,14 @@ class ArimaxModel:
         agg = val.groupBy("p", "d", "q").agg(
             F.avg(err * err).alias("_mse"), F.max(F.when(F.col("status") != "ok", 1).otherwise(0)).alias("_failed")
         )
-        ok = F.col("_failed") == 0
-        p_pos = F.array_position(F.array(*[F.lit(p) for p in self.p_grid]), F.col("p"))
-        q_pos = F.array_position(F.array(*[F.lit(q) for q in self.q_grid]), F.col("q"))
-        grid_pos = ((p_pos - 1) * len(self.q_grid) + q_pos).cast("int")
-        return agg.select(
-            grid_pos.alias("grid_pos"),
+        # Every order gets a row; an order with no validation forecast counts as failed.
+        grid = self.daily.sparkSession.createDataFrame(
+            [(i + 1, p, d, q) for i, (p, d, q) in enumerate(self.orders)], "grid_pos int, p int, d int, q int"
+        )
+        scored = grid.join(agg, ["p", "d", "q"], "left")
+        ok = F.coalesce(F.col("_failed") == 0, F.lit(False)) & F.col("_mse").isNotNull()
+        return scored.select(
+            "grid_pos",
             "p",
             "d",
             "q",
@@ -169,17 +182,21 @@ class ArimaxModel:
 
     @cached_property
     def chosen(self):
+        if self.best is None:
+            return None
         return self.scores.where(F.col("grid_pos") == self.best.grid_pos).first()
 
     @property
     def params(self) -> str:
         c = self.chosen
-        return f"p={c.p}, d={c.d}, q={c.q}"
+        return "no candidate could be scored" if c is None else f"p={c.p}, d={c.d}, q={c.q}"
 
     @cached_property
     def predictions(self) -> DataFrame:
         """The winner's forecasts; refitting on the training rows reproduces the candidate fit."""
         c = self.chosen
+        if c is None:
+            return _no_predictions(self.daily)
         pick = (F.col("p") == c.p) & (F.col("d") == c.d) & (F.col("q") == c.q)
         return self.all_predictions.where(pick).select("date", "split", "actual", "predicted")
 
@@ -193,7 +210,7 @@ class ArimaxModel:
         return evaluate.bootstrap_error_variance(_numbered_pairs(self.predictions, "validation"), self.settings.trials, self.settings.seed)
 
     def coefficients(self) -> DataFrame:
-        c = self.chosen if self.best is not None else None
+        c = self.chosen
         order = (c.p, c.d, c.q) if c is not None else (1, self.settings.arima_d, 1)
         return arima.arimax_coefficients(self.rows, self.names, order)
 
