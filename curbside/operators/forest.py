@@ -217,27 +217,44 @@ SCORE_SCHEMA = T.StructType(
 )
 
 
-def grid_search(rows: DataFrame, names: list[str], grid: dict = FOREST_GRID, step: float = 0.2, seed: int = SEED, label: str = "taxi_count") -> DataFrame:
-    """Validation RMSE of every grid candidate fitted on the training rows.
-
-    ``rows`` carries ``split`` ('train', 'validation', ...), the label and the feature columns.
-    One output row per candidate with its kept feature indices; val_rmse is NULL if the fit
-    failed. Candidates sharing an estimator share its group and elimination path. The groups are
-    range-partitioned into one partition per estimator (an explicit count, which adaptive
-    execution keeps) so the fits run in parallel rather than in one coalesced task.
+def grid_search(
+    rows: DataFrame,
+    names: list[str],
+    grid: dict = FOREST_GRID,
+    step: float = 0.2,
+    seed: int = SEED,
+    label: str = "taxi_count",
+    keys: list[str] | None = None,
+) -> DataFrame:
+    """Validation RMSE of every grid candidate fitted on the training rows, per series.
+
+    ``rows`` carries ``split`` ('train', 'validation', ...), the label, the feature columns and
+    the ``keys`` naming each series. One output row per (series, candidate) with its kept feature
+    indices; val_rmse is NULL if the fit failed. Candidates sharing an estimator share its group
+    and elimination path. Groups are (series, estimator) pairs spread over an explicit number of
+    partitions, which adaptive execution keeps, so the fits run in parallel rather than in one
+    coalesced task.
     """
+    keys = keys or []
     cands = candidates(grid)
     groups: dict[Estimator, list[Candidate]] = {}
     for c in cands:
         groups.setdefault(estimator_of(c), []).append(c)
-    # Heaviest estimators first: range partitioning gives each estimator its own partition in
+    # Heaviest estimators first: with range partitioning each estimator gets its own partition in
     # this order, and tasks start in partition order, so long fits do not start last.
     ests = sorted(groups, key=lambda e: -_fit_cost(e, len(names)))
     est_array = F.array(*[F.lit(i) for i in range(len(ests))])
     cols = [F.col(f"`{c}`").cast("double").alias(f"x{i}") for i, c in enumerate(names)]
-    base = rows.where(F.col("split").isin("train", "validation")).select("date", "split", F.col(label).cast("double").alias("y"), *cols)
-    expanded = base.select("*", F.explode(est_array).alias("est")).repartitionByRange(len(ests), "est")
+    base = rows.where(F.col("split").isin("train", "validation")).select(*keys, "date", "split", F.col(label).cast("double").alias("y"), *cols)
+    expanded = base.select("*", F.explode(est_array).alias("est"))
+    if keys:
+        spread = max(rows.sparkSession.sparkContext.defaultParallelism, len(ests))
+        expanded = expanded.repartition(spread, *keys, "est")
+    else:
+        expanded = expanded.repartitionByRange(len(ests), "est")
     xnames = [f"x{i}" for i in range(len(names))]
+    key_fields = [f for f in rows.schema.fields if f.name in keys]
+    schema = T.StructType(key_fields + SCORE_SCHEMA.fields)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         est = ests[int(pdf["est"].iloc[0])]
@@ -246,6 +263,7 @@ def grid_search(rows: DataFrame, names: list[str], grid: dict = FOREST_GRID, ste
         x_tr, y_tr = _matrix(tr, xnames), tr["y"].to_numpy(dtype=float)
         x_va, y_va = _matrix(va, xnames), va["y"].to_numpy(dtype=float)
         members = groups[est]
+        key_values = tuple(pdf[k].iloc[0] for k in keys)
         out = []
         try:
             path = elimination_path(x_tr, y_tr, est, sorted({c.n_features for c in members}), step, seed) if len(y_tr) else {}
@@ -257,43 +275,67 @@ def grid_search(rows: DataFrame, names: list[str], grid: dict = FOREST_GRID, ste
                 kept, trees = path[c.n_features]
                 pred = predict_forest(trees, x_va[:, kept])
                 score = float(np.sqrt(np.mean((y_va - pred) ** 2)))
-            out.append((c.grid_pos, c.num_trees, c.max_features, c.max_depth, c.max_leaves, c.n_features, score, kept))
-        return pd.DataFrame(out, columns=[f.name for f in SCORE_SCHEMA.fields])
-
-    scored = expanded.groupBy("est").applyInPandas(run, SCORE_SCHEMA)
-    # Every candidate gets a row, with a NULL score when there was nothing to fit.
-    spark = rows.sparkSession
-    grid_rows = spark.createDataFrame(
+            out.append(key_values + (c.grid_pos, c.num_trees, c.max_features, c.max_depth, c.max_leaves, c.n_features, score, kept))
+        return pd.DataFrame(out, columns=[f.name for f in schema.fields])
+
+    scored = expanded.groupBy(*keys, "est").applyInPandas(run, schema)
+    if keys:
+        return scored
+    # A single series gets every candidate row, with a NULL score when there was nothing to fit.
+    grid_rows = rows.sparkSession.createDataFrame(
         [(c.grid_pos, c.num_trees, c.max_features, c.max_depth, c.max_leaves, c.n_features) for c in cands],
         "grid_pos int, num_trees int, max_features string, max_depth int, max_leaves int, n_features int",
     )
     return grid_rows.join(scored.select("grid_pos", "val_rmse", "kept"), "grid_pos", "left")
 
 
-def refit_predict(rows: DataFrame, names: list[str], cand: Candidate, kept: list[int], seed: int = SEED, label: str = "taxi_count") -> DataFrame:
-    """Fit the chosen candidate on the training rows (kept features only) and forecast the other rows.
+def refit_predict_chosen(rows: DataFrame, names: list[str], chosen: DataFrame, keys: list[str], seed: int = SEED, label: str = "taxi_count") -> DataFrame:
+    """Refit each series' chosen candidate on its training rows and forecast its later rows.
 
-    Returns (date, split, actual, predicted) for every non-training row.
+    ``chosen`` holds one row per series: the keys, the candidate's parameters and its ``kept``
+    feature indices (a table of one row per series, joined to the rows on the keys). Returns
+    (keys..., date, split, actual, predicted) for every non-training row.
     """
-    est = estimator_of(cand)
-    cols = [F.col(f"`{names[i]}`").cast("double").alias(f"x{j}") for j, i in enumerate(kept)]
-    base = rows.select("date", "split", F.col(label).cast("double").alias("y"), *cols).withColumn("_series", F.lit(0))
-    xnames = [f"x{j}" for j in range(len(kept))]
+    cols = [F.col(f"`{c}`").cast("double").alias(f"x{i}") for i, c in enumerate(names)]
+    base = rows.select(*keys, "date", "split", F.col(label).cast("double").alias("y"), *cols)
+    params = chosen.select(*keys, "num_trees", "max_features", "max_depth", "max_leaves", "kept")
+    data = base.join(params, keys, "inner")
+    xnames = [f"x{i}" for i in range(len(names))]
+    key_fields = [f for f in rows.schema.fields if f.name in keys]
     schema = T.StructType(
-        [T.StructField("date", T.DateType()), T.StructField("split", T.StringType()), T.StructField("actual", T.LongType()), T.StructField("predicted", T.DoubleType())]
+        key_fields
+        + [T.StructField("date", T.DateType()), T.StructField("split", T.StringType()), T.StructField("actual", T.LongType()), T.StructField("predicted", T.DoubleType())]
     )
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
+        first = pdf.iloc[0]
+        est = estimator_of(Candidate(0, int(first["num_trees"]), str(first["max_features"]), int(first["max_depth"]), int(first["max_leaves"]), 0))
+        kept = [int(i) for i in first["kept"]]
+        cols_kept = [xnames[i] for i in kept]
         tr = pdf[pdf["split"] == "train"]
         later = pdf[pdf["split"] != "train"]
-        trees, _ = fit_forest(_matrix(tr, xnames), tr["y"].to_numpy(dtype=float), est, seed)
-        out = later[["date", "split"]].copy()
+        trees, _ = fit_forest(_matrix(tr, cols_kept), tr["y"].to_numpy(dtype=float), est, seed)
+        out = later[[*keys, "date", "split"]].copy()
         out["actual"] = later["y"].astype("int64").to_numpy()
-        out["predicted"] = predict_forest(trees, _matrix(later, xnames))
-        return out
+        out["predicted"] = predict_forest(trees, _matrix(later, cols_kept))
+        return out[[f.name for f in schema.fields]]
 
-    return base.groupBy("_series").applyInPandas(run, schema)
+    return data.groupBy(*keys).applyInPandas(run, schema)
+
+
+def refit_predict(rows: DataFrame, names: list[str], cand: Candidate, kept: list[int], seed: int = SEED, label: str = "taxi_count") -> DataFrame:
+    """Fit one chosen candidate on the training rows (kept features only) and forecast the other rows.
+
+    Returns (date, split, actual, predicted) for every non-training row of a single series.
+    """
+    spark = rows.sparkSession
+    chosen = spark.createDataFrame(
+        [(0, cand.num_trees, cand.max_features, cand.max_depth, cand.max_leaves, [int(i) for i in kept])],
+        "_series int, num_trees int, max_features string, max_depth int, max_leaves int, kept array<int>",
+    )
+    out = refit_predict_chosen(rows.withColumn("_series", F.lit(0)), names, chosen, ["_series"], seed, label)
+    return out.drop("_series")
 
 
 def feature_ranking(rows: DataFrame, names: list[str], est: Estimator, keep: int, step: int = 1, seed: int = SEED, label: str = "taxi_count") -> DataFrame:

@@ -111,3 +111,30 @@ def test_roots_are_pulled_inside_unit_circle():
     assert np.allclose(arima._contract_roots(fine, sign=1.0), fine)
     ma = arima._contract_roots(np.array([2.0]), sign=-1.0)
     assert abs(ma[0]) < 1.0
+
+
+def test_grid_search_and_refit_per_series(spark):
+    from curbside.operators import evaluate
+
+    rng = np.random.default_rng(13)
+    frames = []
+    for zone, slope in ((1, 4.0), (2, -3.0)):
+        n = 50
+        f1 = rng.normal(size=n)
+        frames.append(pd.DataFrame({
+            "location_id": zone,
+            "date": [dt.date(2022, 1, 1) + dt.timedelta(days=i) for i in range(n)],
+            "f1": f1,
+            "f2": rng.normal(size=n),
+            "taxi_count": (20 + slope * f1).round().astype("int64"),
+        }))
+    df = series.chrono_split(spark.createDataFrame(pd.concat(frames)), keys=["location_id"])
+    grid = {"num_trees": (5,), "max_features": ("all",), "max_depth": (3,), "max_leaves": (3, 6), "n_features": (1, 2)}
+    scores = forest.grid_search(df, ["f1", "f2"], grid, keys=["location_id"])
+    assert {(r.location_id, r.grid_pos) for r in scores.collect()} == {(z, g) for z in (1, 2) for g in range(1, 5)}
+    best = evaluate.best_candidate(scores.drop("kept"), keys=["location_id"])
+    chosen = scores.join(best.select("location_id", "grid_pos"), ["location_id", "grid_pos"], "inner")
+    preds = forest.refit_predict_chosen(df, ["f1", "f2"], chosen, ["location_id"]).collect()
+    counts = {z: sum(1 for r in preds if r.location_id == z) for z in (1, 2)}
+    assert counts == {1: 20, 2: 20}
+    assert all(r.predicted is not None for r in preds)
