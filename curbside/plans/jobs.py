@@ -271,8 +271,15 @@ def seasonal_decompose(spark: SparkSession, root: str, period: int = 12) -> Data
 
 
 def adf_test(spark: SparkSession, root: str, lags: int | None = None) -> DataFrame:
-    """Augmented Dickey-Fuller statistic of the daily trip counts."""
-    return series.adf_test(daily_features(spark, root), "taxi_count", lags)
+    """Augmented Dickey-Fuller statistic of the daily trip counts.
+
+    The default lag count depends on the series length, so the daily table (one row per day) is
+    checkpointed once and read by both passes.
+    """
+    daily = daily_features(spark, root).select("date", "taxi_count")
+    if lags is None:
+        daily = models.materialize(daily)
+    return series.adf_test(daily, "taxi_count", lags)
 
 
 def acf_pacf(spark: SparkSession, root: str, max_lag: int = 20) -> DataFrame:
