@@ -87,7 +87,7 @@ def _best_split(x: np.ndarray, y: np.ndarray, idx: np.ndarray, feats: np.ndarray
     yy = y[idx]
     total, total2 = yy.sum(), (yy * yy).sum()
     parent = total2 - total * total / n
-    xs = x[np.ix_(idx, feats)]
+    xs = x[idx] if len(feats) == x.shape[1] else x[np.ix_(idx, feats)]
     order = np.argsort(xs, axis=0, kind="stable")
     xs = np.take_along_axis(xs, order, axis=0)
     ys = yy[order]
@@ -119,19 +119,22 @@ def grow_tree(x: np.ndarray, y: np.ndarray, rows: np.ndarray, est: Estimator, rn
         if split is not None and split[0] > 0:
             frontier.append((node_id, idx, depth, split))
 
-    consider(0, rows, 0)
-    leaves = 1
     limit = est.max_leaves or 1 << 30
+    if limit > 1:
+        consider(0, rows, 0)
+    leaves = 1
     while frontier and leaves < limit:
         k = max(range(len(frontier)), key=lambda i: (frontier[i][3][0], -i))
         node_id, idx, depth, (gain, f, thr, left, right) = frontier.pop(k)
         importance[f] += gain
         nodes[node_id][0], nodes[node_id][1] = f, thr
+        leaves += 1
         for side, part in ((2, left), (3, right)):
             nodes.append([-1, 0.0, -1, -1, float(y[part].mean())])
             nodes[node_id][side] = len(nodes) - 1
-            consider(len(nodes) - 1, part, depth + 1)
-        leaves += 1
+            # Once the leaf budget is spent no node splits again, so its split is not searched.
+            if leaves < limit:
+                consider(len(nodes) - 1, part, depth + 1)
     return nodes
 
 
