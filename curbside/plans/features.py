@@ -94,6 +94,56 @@ def vocabulary_list(vocab: DataFrame, columns: tuple[str, ...] = IncidentRules()
     return [(r.column_name, r.level, r.feature_name) for r in sorted(rows, key=key)]
 
 
+TOTAL = "__day__"
+
+
+def incident_level_counts(curated_incidents: DataFrame, columns: tuple[str, ...] = IncidentRules().category_columns) -> DataFrame:
+    """One pass over curated incidents into a long table of counts per (date, column, level).
+
+    Each incident row is unpivoted into one (column, level) pair per category column plus a
+    ``__day__`` pair for the day's total; a single grouped aggregate (partial on every partition)
+    counts them and carries the day's month and day (min, constant within a date) and their sums.
+    The result has at most days x levels rows, so later steps work on this small table instead
+    of re-reading the incidents.
+    """
+    pairs = [F.struct(F.lit(c).alias("column_name"), level_text(F.col(c)).alias("level")) for c in columns]
+    pairs.append(F.struct(F.lit(TOTAL).alias("column_name"), F.lit(TOTAL).alias("level")))
+    long = curated_incidents.select("occur_date", "month", "day", "shootings_count", F.explode(F.array(*pairs)).alias("kv"))
+    return long.where(F.col("kv.level").isNotNull()).groupBy("occur_date", F.col("kv.column_name").alias("column_name"), F.col("kv.level").alias("level")).agg(
+        F.sum("shootings_count").cast("bigint").alias("n"),
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.min("month").alias("month_min"),
+        F.min("day").alias("day_min"),
+        F.sum("month").alias("month_sum"),
+        F.sum("day").alias("day_sum"),
+    )
+
+
+def vocabulary_from_counts(counts: DataFrame) -> DataFrame:
+    """(column_name, level, feature_name) of a level-count table, as :func:`incident_vocabulary` gives."""
+    levels = counts.where(F.col("column_name") != TOTAL).select("column_name", "level").distinct()
+    named = levels.withColumn("feature_name", F.lower(F.concat(F.lit("shootings_"), F.col("column_name"), F.lit("_"), F.col("level"))))
+    return named.groupBy("feature_name").agg(F.min("column_name").alias("column_name"), F.min("level").alias("level")).select(
+        "column_name", "level", "feature_name"
+    )
+
+
+def daily_incident_features_from_counts(counts: DataFrame, vocabulary: list[tuple[str, str, str]], profile: str = CORRECTED) -> DataFrame:
+    """Wide daily incident table from the long level counts: one row per date."""
+    total = F.col("column_name") == TOTAL
+    month = F.sum(F.when(total, F.col("month_sum"))) if profile == AS_CODED else F.min(F.when(total, F.col("month_min")))
+    day = F.sum(F.when(total, F.col("day_sum"))) if profile == AS_CODED else F.min(F.when(total, F.col("day_min")))
+    aggs = [
+        month.cast("int").alias("month"),
+        day.cast("int").alias("day"),
+        F.sum(F.when(total, F.col("n"))).cast("bigint").alias("shootings_count"),
+    ] + [
+        F.coalesce(F.sum(F.when((F.col("column_name") == c) & (F.col("level") == lv), F.col("rows"))), F.lit(0)).cast("bigint").alias(name)
+        for c, lv, name in vocabulary
+    ]
+    return counts.groupBy("occur_date").agg(*aggs)
+
+
 def daily_incident_features(
     curated_incidents: DataFrame,
     vocabulary: list[tuple[str, str, str]],

@@ -92,10 +92,19 @@ class StudyRun:
     def vocabulary(self) -> DataFrame:
         return features.incident_vocabulary(self.curated_incidents, self.study.incidents.category_columns)
 
+    @cached_property
+    def level_counts(self) -> DataFrame:
+        """Incident counts per (date, column, level): one pass over the incidents, then
+        checkpointed, since both the vocabulary and the daily table read it (days x levels rows)."""
+        from curbside.plans.models import materialize
+
+        return materialize(features.incident_level_counts(self.curated_incidents, self.study.incidents.category_columns))
+
     @cached_property
     def incident_days(self) -> DataFrame:
-        vocab = features.vocabulary_list(self.vocabulary, self.study.incidents.category_columns)
-        return features.daily_incident_features(self.curated_incidents, vocab, self.study.profile)
+        counts = self.level_counts
+        vocab = features.vocabulary_list(features.vocabulary_from_counts(counts), self.study.incidents.category_columns)
+        return features.daily_incident_features_from_counts(counts, vocab, self.study.profile)
 
     @cached_property
     def daily(self) -> DataFrame:

@@ -90,3 +90,21 @@ def test_assemble_vector_and_time_range(spark):
     assert [r.features[0] for r in v] == [1.5, 2.5] and [r.label for r in v] == [3.0, 4.0]
     kept = df.where(time_range_filter("ts", "2022-01-01 00:00:00", "2022-01-02 00:00:00")).count()
     assert kept == 1
+
+
+def test_long_counts_path_equals_direct_daily_incident_table(spark):
+    from curbside.plans import features
+    from curbside.plans.study import StudyRun
+
+    for profile in (CORRECTED, AS_CODED):
+        from curbside.config import Study
+
+        run = StudyRun(spark, f"{data_dir()}/sf0.01", Study(profile=profile))
+        cols = run.study.incidents.category_columns
+        vocab = features.vocabulary_list(run.vocabulary, cols)
+        direct = features.daily_incident_features(run.curated_incidents, vocab, profile)
+        counts = features.incident_level_counts(run.curated_incidents, cols)
+        assert features.vocabulary_list(features.vocabulary_from_counts(counts), cols) == vocab
+        via_counts = features.daily_incident_features_from_counts(counts, vocab, profile)
+        assert via_counts.columns == direct.columns
+        assert via_counts.exceptAll(direct).count() == 0 and direct.exceptAll(via_counts).count() == 0
