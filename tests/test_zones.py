@@ -14,6 +14,7 @@ from tests.test_rules_and_functions import _forward_lcc
 
 
 def test_eligible_zones_rules(spark):
+    # Made-up lookup rows for the test, one per rule case.
     zones = spark.createDataFrame(
         [
             (1, "EWR", "Newark Airport", "EWR"),
