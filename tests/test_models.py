@@ -138,3 +138,25 @@ def test_grid_search_and_refit_per_series(spark):
     counts = {z: sum(1 for r in preds if r.location_id == z) for z in (1, 2)}
     assert counts == {1: 20, 2: 20}
     assert all(r.predicted is not None for r in preds)
+
+
+def test_zone_forecasts_do_not_depend_on_partitioning(spark):
+    from curbside.plans import jobs, models
+    from tests.conftest import data_dir
+
+    series_df = jobs.zone_daily_series(spark, f"{data_dir()}/sf0.01")
+    first = models.zone_forecasts(series_df).collect()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        shuffled = models.zone_forecasts(series_df.repartition(5, "date")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    def key(r):
+        return (r.location_id, r.date)
+
+    a, b = sorted(first, key=key), sorted(shuffled, key=key)
+    assert len(a) == len(b) > 0
+    for x, y in zip(a, b):
+        assert (x.location_id, x.date, x.split, x.actual) == (y.location_id, y.date, y.split, y.actual)
+        assert (x.predicted is None and y.predicted is None) or abs(x.predicted - y.predicted) < 1e-9
