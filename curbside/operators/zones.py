@@ -127,12 +127,13 @@ def polygon_centroids(vertices: DataFrame, proj: LambertConic = NY_LONG_ISLAND_F
     )
 
 
-def centroid_table(centroids: DataFrame, max_zones: int = MAX_LITERAL_ZONES) -> list[tuple[int, float, float]]:
+def centroid_table(centroids: DataFrame, max_zones: int = MAX_LITERAL_ZONES, n: int | None = None) -> list[tuple[int, float, float]]:
     """The zone centroids as (id, longitude, latitude) tuples, sorted by id.
 
-    This is a dimension of one row per zone; its size is checked before it is collected.
+    This is a dimension of one row per zone; its size (``n`` if already known) is checked
+    before it is collected.
     """
-    n = centroids.count()
+    n = centroids.count() if n is None else n
     if n > max_zones:
         raise ValueError(
             f"{n} zone centroids exceed the bound of {max_zones} for shipping them with the plan; "
@@ -171,7 +172,7 @@ def nearest_zone(
     n_zones = centroids.count()
     if n_zones > max_zones:
         return nearest_zone_bucketed(points, centroids, lon, lat, out)
-    table = centroid_table(centroids, max_zones)
+    table = centroid_table(centroids, max_zones, n_zones)
     ids = np.array([t[0] for t in table], dtype=np.int64)
     cx = np.array([t[1] for t in table], dtype=float)
     cy = np.array([t[2] for t in table], dtype=float)

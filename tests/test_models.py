@@ -152,6 +152,7 @@ def test_zone_forecasts_do_not_depend_on_partitioning(spark):
         shuffled = models.zone_forecasts(series_df.repartition(5, "date")).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
     def key(r):
         return (r.location_id, r.date)
 
