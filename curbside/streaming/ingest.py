@@ -22,6 +22,10 @@ from curbside.operators.zones import zone_flags
 from curbside.plans import curate, standardize
 from curbside.sources.scans import RAW_TRIP_SCHEMA
 
+# Files taken per micro-batch: a large backlog is worked through in bounded batches (with the
+# availableNow trigger) instead of one batch holding everything that has landed.
+MAX_FILES_PER_TRIGGER = 256
+
 LANDING_TRIP_SCHEMA = T.StructType(RAW_TRIP_SCHEMA.fields + [T.StructField("source_file", T.StringType())])
 INCIDENT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in standardize.RAW_INCIDENT_COLUMNS])
 
@@ -34,7 +38,7 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
-def trip_landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def trip_landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Raw trip files arriving in ``landing`` as a stream (any file order)."""
     reader = spark.readStream.schema(LANDING_TRIP_SCHEMA)
     if max_files_per_trigger:
@@ -42,7 +46,7 @@ def trip_landing_stream(spark: SparkSession, landing: str, max_files_per_trigger
     return reader.parquet(landing)
 
 
-def ingest_trips(spark: SparkSession, landing: str, output: str, checkpoint: str, wait: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def ingest_trips(spark: SparkSession, landing: str, output: str, checkpoint: str, wait: bool = True, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Standardize every landed trip file into ``output``, partitioned by landing year and month.
 
     Standardizing is a projection, so each micro-batch is a narrow map. Runs until the files
@@ -65,7 +69,7 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
-def daily_count_updates(spark: SparkSession, landing: str, zones: DataFrame, study: Study = Study(), max_files_per_trigger: int | None = None) -> DataFrame:
+def daily_count_updates(spark: SparkSession, landing: str, zones: DataFrame, study: Study = Study(), max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Running count of valid trips per pickup date over the landed files.
 
     Rows are curated exactly as in batch (the zone table is a static broadcast side of a
@@ -77,7 +81,7 @@ def daily_count_updates(spark: SparkSession, landing: str, zones: DataFrame, stu
     return valid.groupBy("date").agg(F.count(F.lit(1)).alias("taxi_count"))
 
 
-def run_daily_counts(spark: SparkSession, landing: str, zones: DataFrame, output: str, checkpoint: str, study: Study = Study(), wait: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def run_daily_counts(spark: SparkSession, landing: str, zones: DataFrame, output: str, checkpoint: str, study: Study = Study(), wait: bool = True, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Write the dates each micro-batch changed, with their new counts, under ``output/batch_id=N``.
 
     Update mode emits only changed dates; writing each batch to its own folder makes a replayed
@@ -105,7 +109,7 @@ def row_hash(columns: list[str]) -> F.Column:
     return F.sha2(F.concat_ws("\u0001", *parts), 256)
 
 
-def incident_landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def incident_landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     reader = spark.readStream.schema(INCIDENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -127,7 +131,7 @@ def distinct_incidents(stream: DataFrame, study: Study = Study()) -> DataFrame:
     return df.withColumn("_row", row_hash(cols)).dropDuplicates(["_row"]).drop("_row")
 
 
-def ingest_incidents(spark: SparkSession, landing: str, output: str, checkpoint: str, study: Study = Study(), wait: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def ingest_incidents(spark: SparkSession, landing: str, output: str, checkpoint: str, study: Study = Study(), wait: bool = True, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Append each newly seen distinct standardized incident row to ``output``."""
     rows = distinct_incidents(incident_landing_stream(spark, landing, max_files_per_trigger), study)
     q = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start(output)
