@@ -194,11 +194,13 @@ def arimax_predictions(
         status = "failed"
         pred = np.full(len(later), np.nan)
         try:
-            fit = fit_arimax(y_tr, x_tr, p, d, q)
-            if fit.ok:
-                pred = forecast_arimax(fit, y_tr, x_tr, x_fu, len(later), d)
-                if np.all(np.isfinite(pred)):
-                    status = "ok"
+            # Diverging candidates overflow; they are caught by the finiteness check below.
+            with np.errstate(over="ignore", invalid="ignore"):
+                fit = fit_arimax(y_tr, x_tr, p, d, q)
+                if fit.ok:
+                    pred = forecast_arimax(fit, y_tr, x_tr, x_fu, len(later), d)
+                    if np.all(np.isfinite(pred)):
+                        status = "ok"
         except (np.linalg.LinAlgError, ValueError):
             status = "failed"
         out = later[[*keys, "date", "split"]].copy()
