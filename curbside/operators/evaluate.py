@@ -58,7 +58,7 @@ def bootstrap_error_variance(
     per_trial = picked.groupBy(*keys, "_t").agg(F.sqrt(F.avg(err * err)).alias("_rmse"), F.first("_n").alias("_n"))
     return per_trial.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("int").alias("trials"),
-        F.first("_n").cast("bigint").alias("n"),
+        F.coalesce(F.first("_n"), F.lit(0)).cast("bigint").alias("n"),
         F.var_samp("_rmse").alias("rmse_variance"),
     )
 

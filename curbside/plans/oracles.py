@@ -35,6 +35,11 @@ def _lcc_sql(x: str, y: str) -> tuple[str, str]:
     return lon, lat
 
 
+def _nan(col: str) -> str:
+    """NaN test that also catches NaN bit patterns DuckDB's isnan() can miss when reading Parquet."""
+    return f"(isnan({col}) OR CAST({col} AS VARCHAR) IN ('nan', '-nan'))"
+
+
 HOT = "7, 38, 52, 89, 113, 124, 147, 170, 196, 231"
 # Eligible zones for the default hot zones of the study: pickups exclude the barred ones.
 DEFAULT_PICKUPS = [38, 52, 89, 113, 147, 170, 196, 231]
@@ -84,27 +89,27 @@ def _trip_tests(shifted: bool) -> dict[str, str]:
     hour = f"hour({pu})"
     weekday = f"(dayofweek({pu}) BETWEEN 1 AND 5)"
     if shifted:
-        extra = f"(extra = 0.5 AND NOT isnan(extra) AND {weekday} AND {hour} BETWEEN 16 AND 20)"
+        extra = f"(extra = 0.5 AND NOT (isnan(extra) OR CAST(extra AS VARCHAR) IN ('nan', '-nan')) AND {weekday} AND {hour} BETWEEN 16 AND 20)"
     else:
         extra = (
-            f"((extra = 1 AND NOT isnan(extra) AND ({hour} >= 20 OR {hour} < 6)) OR "
-            f"(extra = 0.5 AND NOT isnan(extra) AND {weekday} AND {hour} >= 16 AND {hour} < 20))"
+            f"((extra = 1 AND NOT (isnan(extra) OR CAST(extra AS VARCHAR) IN ('nan', '-nan')) AND ({hour} >= 20 OR {hour} < 6)) OR "
+            f"(extra = 0.5 AND NOT (isnan(extra) OR CAST(extra AS VARCHAR) IN ('nan', '-nan')) AND {weekday} AND {hour} >= 16 AND {hour} < 20))"
         )
     tests = {
         "year": f"year({pu}) BETWEEN 2022 AND 2023",
         "vendor": "vendorid IN (1, 2)",
-        "trip_type": "trip_type IN (1, 2) AND NOT isnan(trip_type)",
-        "ratecode": "ratecodeid BETWEEN 1 AND 6 AND NOT isnan(ratecodeid)",
+        "trip_type": "trip_type IN (1, 2) AND NOT (isnan(trip_type) OR CAST(trip_type AS VARCHAR) IN ('nan', '-nan'))",
+        "ratecode": "ratecodeid BETWEEN 1 AND 6 AND NOT (isnan(ratecodeid) OR CAST(ratecodeid AS VARCHAR) IN ('nan', '-nan'))",
         "payment_type": "payment_type BETWEEN 1 AND 6",
-        "distance": "trip_distance >= 0 AND NOT isnan(trip_distance)",
-        "fare": "fare_amount >= 0 AND NOT isnan(fare_amount)",
-        "tolls": "tolls_amount >= 0 AND NOT isnan(tolls_amount)",
+        "distance": "trip_distance >= 0 AND NOT (isnan(trip_distance) OR CAST(trip_distance AS VARCHAR) IN ('nan', '-nan'))",
+        "fare": "fare_amount >= 0 AND NOT (isnan(fare_amount) OR CAST(fare_amount AS VARCHAR) IN ('nan', '-nan'))",
+        "tolls": "tolls_amount >= 0 AND NOT (isnan(tolls_amount) OR CAST(tolls_amount AS VARCHAR) IN ('nan', '-nan'))",
         "passengers": "passenger_count > 0",
         "duration": "trip_time_seconds >= 0",
         "extra": extra,
-        "tip": "NOT isnan(tip_amount) AND (tip_amount = 0 OR (tip_amount > 0 AND payment_type = 1))",
-        "mta_tax": "mta_tax = 0.5 AND NOT isnan(mta_tax)",
-        "improvement_surcharge": "NOT isnan(improvement_surcharge) AND ((trip_type = 1 AND improvement_surcharge = 0.3) OR (trip_type = 2 AND improvement_surcharge = 0))",
+        "tip": "NOT (isnan(tip_amount) OR CAST(tip_amount AS VARCHAR) IN ('nan', '-nan')) AND (tip_amount = 0 OR (tip_amount > 0 AND payment_type = 1))",
+        "mta_tax": "mta_tax = 0.5 AND NOT (isnan(mta_tax) OR CAST(mta_tax AS VARCHAR) IN ('nan', '-nan'))",
+        "improvement_surcharge": "NOT (isnan(improvement_surcharge) OR CAST(improvement_surcharge AS VARCHAR) IN ('nan', '-nan')) AND ((trip_type = 1 AND improvement_surcharge = 0.3) OR (trip_type = 2 AND improvement_surcharge = 0))",
         "pickup_zone": "pulocationid IN (SELECT location_id FROM elig WHERE pickup_ok)",
         "dropoff_zone": "dolocationid IN (SELECT location_id FROM elig WHERE dropoff_ok)",
     }
@@ -217,7 +222,8 @@ _IX, _IY = _lcc_sql("xn", "yn")
 
 
 def _numeric(col: str) -> str:
-    return f"CASE WHEN NOT isnan(TRY_CAST({col} AS DOUBLE)) AND NOT isinf(TRY_CAST({col} AS DOUBLE)) THEN TRY_CAST({col} AS DOUBLE) END"
+    v = f"TRY_CAST({col} AS DOUBLE)"
+    return f"CASE WHEN NOT {_nan(v)} AND NOT isinf({v}) THEN {v} END"
 
 
 REPROJECTED_INCIDENTS_SQL = f"""
@@ -371,8 +377,8 @@ _MISSING_TRIP_COLS = [
 ]
 
 MISSING_PROFILE_TRIPS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if dbl else ''}) AS BIGINT) AS missing, "
-    f"CAST(count(*) AS BIGINT) AS rows, 100.0 * count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if dbl else ''}) / count(*) AS pct_missing FROM green_trips"
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL{' OR ' + _nan(c) if dbl else ''}) AS BIGINT) AS missing, "
+    f"CAST(count(*) AS BIGINT) AS rows, 100.0 * count(*) FILTER (WHERE {c} IS NULL{' OR ' + _nan(c) if dbl else ''}) / count(*) AS pct_missing FROM green_trips"
     for c, dbl in _MISSING_TRIP_COLS
 )
 
