@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm import line_dedup, mixing, quality_rules, url_rules
+from curbside.llm import decontamination, html_text, importance, line_dedup, mixing, quality_rules, simhash, substring_dedup, url_rules
 from curbside.llm.common import cut_lineage
 from curbside.sources.tables import read_table
 
@@ -39,13 +39,41 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge_documents(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
 
 
+def importance_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance weight of every document and whether the resampling selects it."""
+    return importance.score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every test item that a document contains."""
+    items = decontamination.split_items(read_table(spark, folder, "benchmark"))
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), items)
+
+
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Lines lost by every document because an earlier document holds them, and a digest of the rest."""
     kept = line_dedup.drop_shared_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", _sha256("text").alias("kept_sha256"))
 
 
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Words lost by every document in runs of 13 that an earlier document holds, and a digest of the rest."""
+    kept = substring_dedup.drop_repeated_passages(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", _sha256("text").alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest doc_id among its near copies."""
+    groups = simhash.group_near_copies(read_table(spark, folder, "documents"), shingle=3, distance=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by the nested host and path rules."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return html_text.extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
