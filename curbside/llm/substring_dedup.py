@@ -7,7 +7,10 @@ cheap level.
 
 At every level a full-length window is looked up by the shorter window inside it that has the
 lowest hash. Equal full windows agree on that choice, so nothing is missed, and neighbouring
-windows mostly share it: about a quarter of the positions are looked up at all.
+windows mostly share it: about a fifth of the positions are looked up at all.
+
+Exact copies of a whole text are found by a hash of the text and take no part beyond the first
+level: all of their words start in an earlier document.
 """
 
 from __future__ import annotations
@@ -17,20 +20,22 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.common import cut_lineage
 
-SHORTEST = 7
+LONGEST_FIRST = 7
+# Keys of the shorter levels only narrow the search, so fewer bits do.
+SHORT_KEY = np.uint64((1 << 48) - 1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def levels(window: int) -> list[int]:
-    """Window lengths from short to full, each at most twice the one before: 13 gives 7, 13."""
+    """Window lengths from short to full, each twice the one before (an odd one, a word more): 13 gives 6, 13."""
     lengths = [window]
-    while lengths[0] > SHORTEST:
-        lengths.insert(0, (lengths[0] + 1) // 2)
+    while lengths[0] > LONGEST_FIRST:
+        lengths.insert(0, lengths[0] // 2)
     return lengths
 
 
@@ -61,7 +66,7 @@ def lookup_keys(words: np.ndarray, length: int, window: int) -> np.ndarray:
         step = min(reach, span - reach)
         lowest = np.minimum(lowest[:-step], lowest[step:]) if len(lowest) > step else lowest[:0]
         reach += step
-    return lowest.view(np.int64)
+    return (lowest if length == window else lowest & SHORT_KEY).view(np.int64)
 
 
 def _split(text: pa.Scalar) -> list[bytes]:
@@ -78,6 +83,8 @@ def _window_keys(length: int, window: int, before: int | None) -> Callable:
         for batch in batches:
             ids, found = [], []
             for row, text in enumerate(batch.column("text")):
+                if before is not None and not batch.column("repeated")[row].is_valid:
+                    continue
                 words = _split(text)
                 if len(words) < window:
                     continue
@@ -101,25 +108,37 @@ def _keyed(batch: pa.RecordBatch, ids: list[np.ndarray], found: list[np.ndarray]
     return pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(np.concatenate(ids))), pa.array(np.concatenate(found))], names=["doc_id", "key"])
 
 
-def _repeated_keys(keys: DataFrame, only_later: bool) -> DataFrame:
-    """The keys of each document that another document holds too (or, a document with a smaller id)."""
-    held = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    met = keys.join(held.where(F.col("first") < F.col("last")).select("key", "first"), "key")
-    if only_later:
-        met = met.where(F.col("doc_id") > F.col("first"))
-    return met.groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_list("key").alias("repeated"))
+def _keys(texts: DataFrame, length: int, window: int, before: int | None) -> DataFrame:
+    return texts.mapInArrow(_window_keys(length, window, before), "doc_id long, key long").where(F.col("doc_id").isNotNull())
+
+
+def _by_document(keys: DataFrame, held: DataFrame, only: Column | None = None) -> DataFrame:
+    """The keys of each document that ``held`` lists too."""
+    met = keys.join(held, "key")
+    met = (met if only is None else met.where(only)).select(F.col("doc_id").alias("of_doc"), "key")
+    # Lists of one or two keys each, as combined before a shuffle, would take more room than the keys.
+    return met.repartition("of_doc").groupBy("of_doc").agg(F.collect_list("key").alias("repeated"))
+
+
+def _exact_copies(docs: DataFrame) -> DataFrame:
+    """The documents whose whole text an earlier document has."""
+    marked = docs.select(F.col("doc_id").alias("of_doc"), F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"))
+    firsts = marked.groupBy("h1", "h2").agg(F.min("of_doc").alias("first"))
+    return marked.join(firsts, ["h1", "h2"]).where(F.col("of_doc") > F.col("first")).select("of_doc").distinct()
 
 
-def _word_remover(window: int, names: list[str]) -> Callable:
+def _word_remover(window: int) -> Callable:
     """A task function that removes the words covered by repeated full windows."""
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, n_words, n_removed = [], [], []
-            for text, repeated in zip(batch.column("text"), batch.column("repeated")):
+            for text, repeated, copy in zip(batch.column("text"), batch.column("repeated"), batch.column("is_copy")):
                 words = _split(text)
                 n_words.append(len(words))
-                if repeated.is_valid and len(words) >= window:
+                if copy.as_py():
+                    words = words if len(words) < window else []
+                elif repeated.is_valid and len(words) >= window:
                     hit = np.isin(lookup_keys(word_hashes(words), window, window), repeated.values.to_numpy())
                     edges = np.zeros(len(words) + 1, np.int64)
                     edges[: len(hit)] += hit
@@ -130,7 +149,7 @@ def _word_remover(window: int, names: list[str]) -> Callable:
                 texts.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
-                names=names,
+                names=["doc_id", "text", "n_words", "n_removed"],
             )
 
     return remove
@@ -148,16 +167,20 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     of its chosen part both meet a stranger's.
     """
     texts = docs.select("doc_id", "text")
-    named = texts.where(F.col("doc_id").isNotNull())
-    narrowed, before = named, None
+    copies = cut_lineage(_exact_copies(texts)).withColumn("is_copy", F.lit(True))
+    narrowed, before = texts, None
     *shorter, full = levels(window)
     for length in shorter:
-        keys = narrowed.mapInArrow(_window_keys(length, window, before), "doc_id long, key long")
-        narrowed = named.join(cut_lineage(_repeated_keys(keys, only_later=False)), F.col("doc_id") == F.col("of_doc")).drop("of_doc")
+        keys = _keys(narrowed, length, window, before)
+        held = keys.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("key")
+        # Left joins keep the side of the texts the same everywhere, so that Spark shuffles it once.
+        repeated = cut_lineage(_by_document(keys, held).join(copies, "of_doc", "left_anti"))
+        narrowed = texts.join(repeated, F.col("doc_id") == F.col("of_doc"), "left").drop("of_doc")
         before = length
-    keys = narrowed.mapInArrow(_window_keys(full, window, before), "doc_id long, key long")
-    losses = _repeated_keys(keys, only_later=True)
-    names = ["doc_id", "text", "n_words", "n_removed"]
+    keys = _keys(narrowed, full, window, before)
+    firsts = keys.groupBy("key").agg(F.min("doc_id").alias("first"))
+    later = _by_document(keys, firsts, F.col("doc_id") > F.col("first"))
+    losses = later.join(copies, "of_doc", "full")
     return texts.join(losses, F.col("doc_id") == F.col("of_doc"), "left").drop("of_doc").mapInArrow(
-        _word_remover(window, names), "doc_id long, text string, n_words long, n_removed long"
+        _word_remover(window), "doc_id long, text string, n_words long, n_removed long"
     )
