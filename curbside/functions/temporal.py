@@ -22,8 +22,8 @@ def shift_timezone(ts: ColumnOrName, source: str = "UTC", target: str = "America
 
 
 def time_of_day(ts: ColumnOrName) -> Column:
-    """``HH:mm:ss`` text of a timestamp."""
-    return F.date_format(_col(ts), "HH:mm:ss")
+    """``HH:mm:ss`` text of a timestamp, cut from its text so that no time zone plays a part."""
+    return F.regexp_extract(_col(ts).cast("string"), r" (\d\d:\d\d:\d\d)", 1)
 
 
 def duration_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -82,11 +82,10 @@ def fit_arimax(y: np.ndarray, x: np.ndarray | None, p: int, d: int, q: int) -> A
     else:
         beta = np.zeros(0)
         w = dy.copy()
-    m = max(p, q) + 1
-    if q == 0:
-        m = 0
-    # Enough rows for the long autoregression and for the final regression to be determined.
-    need = m + q + p + q + 2
+    # The first autoregression is shortened for short series, so that the final regression still
+    # has more rows than coefficients.
+    m = max(1, min(max(p, q) + 1, n - p - 2 * q - 1)) if q else 0
+    need = m + p + 2 * q + 1 if q else p + 2
     if n < need:
         return ArimaFit(beta, np.zeros(p), np.zeros(q), w, np.zeros(n), False, f"{n} differenced rows, need {need}")
     if q > 0:

@@ -37,7 +37,7 @@ def drop_missing_typed(df: DataFrame, markers: tuple[str, ...] = ("(null)", "UNK
 def missing_profile(df: DataFrame, markers: tuple[str, ...] = ()) -> DataFrame:
     """Share of missing values per column: NULL, NaN in floating columns, or a text marker.
 
-    One aggregate over the table (partial per partition, so one tiny shuffle), then an unpivot
+    An empty table has 0 rows and a NULL share for every column. One aggregate over the table (partial per partition, so one tiny shuffle), then an unpivot
     of its single row into one row per column.
     """
     cols = df.dtypes
@@ -53,7 +53,7 @@ def missing_profile(df: DataFrame, markers: tuple[str, ...] = ()) -> DataFrame:
         F.col("kv.column_name").alias("column_name"),
         F.col("kv.missing").cast("bigint").alias("missing"),
         F.col("__rows").cast("bigint").alias("rows"),
-        (F.lit(100.0) * F.col("kv.missing") / F.col("__rows")).alias("pct_missing"),
+        F.try_divide(F.lit(100.0) * F.col("kv.missing"), F.col("__rows")).alias("pct_missing"),
     )
 
 

@@ -106,7 +106,8 @@ def acf(df: DataFrame, col: str = "taxi_count", max_lag: int = 20, keys: list[st
     """Sample autocorrelation per lag 0..max_lag (lags beyond n - 1 are left out).
 
     acf(k) = sum over t > k of (y_t - m)(y_{t-k} - m) / sum over t of (y_t - m)^2, built from
-    lagged products in one window pass and one grouped aggregate.
+    lagged products in one window pass and one grouped aggregate. Lag 0 is 1 by definition; the
+    other lags of a constant series are NULL.
     """
     keys = keys or []
     w = _w(keys, order)
@@ -114,8 +115,9 @@ def acf(df: DataFrame, col: str = "taxi_count", max_lag: int = 20, keys: list[st
     base = df.select(*keys, order, dev.alias("_d"))
     prods = base.select(*keys, *[(F.col("_d") * F.lag("_d", k).over(w)).alias(f"p{k}") for k in range(max_lag + 1)])
     sums = prods.groupBy(*keys).agg(*[F.sum(f"p{k}").alias(f"p{k}") for k in range(max_lag + 1)])
+    acf = F.when(F.col("kv.lag") == 0, 1.0).otherwise(F.try_divide("kv.s", "_den"))
     long = sums.select(*keys, F.explode(F.array(*[F.struct(F.lit(k).alias("lag"), F.col(f"p{k}").alias("s")) for k in range(max_lag + 1)])).alias("kv"), F.col("p0").alias("_den"))
-    return long.where(F.col("kv.s").isNotNull()).select(*keys, F.col("kv.lag").cast("int").alias("lag"), (F.col("kv.s") / F.col("_den")).alias("acf"))
+    return long.where(F.col("kv.s").isNotNull()).select(*keys, F.col("kv.lag").cast("int").alias("lag"), acf.alias("acf"))
 
 
 def _durbin_levinson(r: np.ndarray) -> np.ndarray:
@@ -157,7 +159,7 @@ def acf_pacf(df: DataFrame, col: str = "taxi_count", max_lag: int = 20, keys: li
         pdf = pdf.sort_values("lag")
         r = pdf["acf"].to_numpy(dtype=float)
         out = pdf[group + ["lag", "acf"]].copy()
-        out["pacf"] = _durbin_levinson(r)
+        out["pacf"] = pd.Series(_durbin_levinson(r), index=out.index).where(~np.isnan(r), None)
         return out
 
     res = a.groupBy(*group).applyInPandas(solve, schema)
@@ -183,7 +185,8 @@ def adf_test(df: DataFrame, col: str = "taxi_count", lags: int | None = None, ke
         k_max = default_adf_lags(int(n_max))
     else:
         k_max = int(lags)
-    y = F.col(col).cast("double")
+    # The constant absorbs any level, and sums of products stay exact around zero.
+    y = F.col(col).cast("double") - F.avg(F.col(col).cast("double")).over(_part(keys))
     base = df.select(*keys, order, y.alias("_y"))
     base = base.withColumns({"_dy": F.col("_y") - F.lag("_y", 1).over(w), "_y1": F.lag("_y", 1).over(w), "_pos": F.row_number().over(w), "_n": F.count(F.lit(1)).over(_part(keys))})
     base = base.withColumns({f"_l{j}": F.lag("_dy", j).over(w) for j in range(1, k_max + 1)})

@@ -9,19 +9,10 @@ from pyspark.sql import functions as F
 
 from curbside.functions.geo import NY_LONG_ISLAND_FTUS, LambertConic, inverse_lambert
 
-# Zone dimension tables are broadcast only below this many rows; the taxi zone lookup has a few
-# hundred. Larger inputs fall back to shuffle joins.
-MAX_BROADCAST_ZONES = 100_000
 # Zone centroids are shipped to the tasks with the nearest-zone function only up to this many zones.
 MAX_LITERAL_ZONES = 20_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ZONES) -> DataFrame:
-    """Hint a broadcast only after checking the row count; beyond the bound Spark shuffles."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def zone_flags(zones: DataFrame, hot: tuple[int, ...]) -> DataFrame:
     """One row per lookup zone: whether it is complete, barred, and allowed as pickup or dropoff.
 
@@ -54,18 +45,17 @@ def barred_zones(zones: DataFrame) -> DataFrame:
 
 
 def attach_zone_flags(trips: DataFrame, flags: DataFrame, as_coded: bool = False) -> DataFrame:
-    """Add ``pickup_zone_ok`` and ``dropoff_zone_ok`` to trips through broadcast joins.
+    """Add ``pickup_zone_ok`` and ``dropoff_zone_ok`` to trips; Spark broadcasts the small flag table.
 
     Allow list (default): an end passes only if its zone is eligible for that role. Deny list
     (``as_coded``): an end fails only if its zone is a complete lookup row that is not eligible;
     other ids inside the valid range pass.
     """
-    f = bounded_broadcast(flags)
-    pu = f.select(
+    pu = flags.select(
         F.col("location_id").alias("_pu_id"),
         (F.col("pickup_ok") if not as_coded else ~(F.col("complete") & ~F.col("pickup_ok"))).alias("_pu_ok"),
     )
-    do = f.select(
+    do = flags.select(
         F.col("location_id").alias("_do_id"),
         (F.col("dropoff_ok") if not as_coded else ~(F.col("complete") & ~F.col("dropoff_ok"))).alias("_do_ok"),
     )
@@ -127,30 +117,17 @@ def polygon_centroids(vertices: DataFrame, proj: LambertConic = NY_LONG_ISLAND_F
     )
 
 
-def centroid_table(centroids: DataFrame, max_zones: int = MAX_LITERAL_ZONES, n: int | None = None) -> list[tuple[int, float, float]]:
+def centroid_table(centroids: DataFrame, max_zones: int = MAX_LITERAL_ZONES) -> list[tuple[int, float, float]]:
     """The zone centroids as (id, longitude, latitude) tuples, sorted by id.
 
-    This is a dimension of one row per zone; its size (``n`` if already known) is checked
-    before it is collected.
+    A dimension of one row per zone; more than ``max_zones`` of them raise an error.
     """
-    n = centroids.count() if n is None else n
-    if n > max_zones:
-        raise ValueError(
-            f"{n} zone centroids exceed the bound of {max_zones} for shipping them with the plan; "
-            "assign zones with a spatially bucketed join instead"
-        )
-    rows = centroids.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).collect()
+    rows = centroids.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).take(max_zones + 1)
+    if len(rows) > max_zones:
+        raise ValueError(f"more than {max_zones} zone centroids; the table is too large to ship to every task")
     return sorted((int(r.location_id), float(r.longitude), float(r.latitude)) for r in rows)
 
 
-def zone_lookup_with_centroids(zones: DataFrame, centroids: DataFrame) -> DataFrame:
-    """The zone lookup with each zone's centroid; zones without a polygon are left out (inner join).
-
-    Both sides hold one row per zone, so the join is small.
-    """
-    return zones.join(centroids, zones["LocationID"] == centroids["location_id"], "inner").drop("location_id")
-
-
 def nearest_zone(
     points: DataFrame,
     centroids: DataFrame,
@@ -167,12 +144,9 @@ def nearest_zone(
     ties go to the lower id. Points are never shuffled and no point-zone pairs are emitted.
     Spark evaluates the function once per row in its own plan node, so later filters on the
     result cannot duplicate the work. There is no distance cutoff; NULL coordinates give NULL.
-    Above ``max_zones`` centroids the exact bucketed join :func:`nearest_zone_bucketed` is used.
+    More than ``max_zones`` centroids raise an error.
     """
-    n_zones = centroids.count()
-    if n_zones > max_zones:
-        return nearest_zone_bucketed(points, centroids, lon, lat, out)
-    table = centroid_table(centroids, max_zones, n_zones)
+    table = centroid_table(centroids, max_zones)
     ids = np.array([t[0] for t in table], dtype=np.int64)
     cx = np.array([t[1] for t in table], dtype=float)
     cy = np.array([t[2] for t in table], dtype=float)
@@ -194,66 +168,3 @@ def nearest_zone(
         return pd.Series(result)
 
     return points.withColumn(out, nearest(F.col(lon), F.col(lat)))
-
-
-def nearest_zone_bucketed(
-    points: DataFrame,
-    centroids: DataFrame,
-    lon: str = "longitude",
-    lat: str = "latitude",
-    out: str = "taxi_location_id",
-    cells_per_side: int | None = None,
-) -> DataFrame:
-    """Exact nearest centroid through a grid-bucketed equi-join, for centroid tables too large to ship.
-
-    Centroids are bucketed into square cells of width g. Each distinct point first gets an upper
-    bound b on its nearest distance: the best centroid in the 3 x 3 cells around its position
-    (clamped to the grid), or one anchor centroid if those are empty. Every centroid within b
-    lies at most ceil(b / g) cells away in each direction, so a second equi-join against the
-    occupied cells of that block finds the exact nearest centroid (ties to the lower id). Work
-    per point is the centroids of nearby cells, never all pairs; repeated coordinates are solved
-    once and joined back.
-    """
-    cents = centroids.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).select(
-        F.col("location_id").alias("_cid"), F.col("longitude").alias("_cx"), F.col("latitude").alias("_cy")
-    )
-    ext = cents.agg(F.min("_cx"), F.max("_cx"), F.min("_cy"), F.max("_cy"), F.count(F.lit(1))).first()
-    if ext[4] == 0:
-        return points.withColumn(out, F.lit(None).cast("bigint"))
-    x0, x1, y0, y1, n = float(ext[0]), float(ext[1]), float(ext[2]), float(ext[3]), int(ext[4])
-    side = cells_per_side or max(1, int(np.sqrt(n)))
-    g = max((x1 - x0) / side, (y1 - y0) / side, 1e-9)
-    anchor = cents.orderBy("_cid").first()
-
-    def cell(c: str, origin: float):
-        return F.floor((F.col(c) - F.lit(origin)) / F.lit(g)).cast("long")
-
-    def span(centre: str, radius) -> F.Column:
-        lo = F.greatest(F.col(centre) - radius, F.lit(0).cast("long"))
-        hi = F.least(F.col(centre) + radius, F.lit(side).cast("long"))
-        return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
-
-    def block(df: DataFrame, cx: str, cy: str, radius) -> DataFrame:
-        probes = df.select("*", F.explode(span(cx, radius)).alias("_gx")).select("*", F.explode(span(cy, radius)).alias("_gy"))
-        return probes.join(cells, ["_gx", "_gy"], "inner")
-
-    cells = cents.withColumns({"_gx": cell("_cx", x0), "_gy": cell("_cy", y0)})
-    dist = F.sqrt(F.pow(F.col("_px") - F.col("_cx"), 2) + F.pow(F.col("_py") - F.col("_cy"), 2))
-    pts = (
-        points.select(F.col(lon).alias("_px"), F.col(lat).alias("_py"))
-        .where(F.col("_px").isNotNull() & F.col("_py").isNotNull())
-        .distinct()
-        .withColumns({"_hx": cell("_px", x0), "_hy": cell("_py", y0)})
-    )
-    clamp = {"_qx": F.least(F.greatest(F.col("_hx"), F.lit(0)), F.lit(side)), "_qy": F.least(F.greatest(F.col("_hy"), F.lit(0)), F.lit(side))}
-    near = block(pts.withColumns(clamp), "_qx", "_qy", F.lit(1)).groupBy("_px", "_py").agg(F.min(dist).alias("_d1"))
-    to_anchor = F.sqrt(F.pow(F.col("_px") - F.lit(float(anchor._cx)), 2) + F.pow(F.col("_py") - F.lit(float(anchor._cy)), 2))
-    bounded = pts.join(near, ["_px", "_py"], "left").withColumn("_b", F.least(F.col("_d1"), to_anchor))
-    # One extra cell of margin keeps floating-point rounding at cell edges on the safe side.
-    bounded = bounded.withColumn("_r", (F.ceil(F.col("_b") / F.lit(g)) + 1).cast("long"))
-    best = block(bounded, "_hx", "_hy", F.col("_r")).groupBy("_px", "_py").agg(
-        F.min(F.struct(dist.alias("d"), F.col("_cid").alias("id"))).alias("_best")
-    )
-    solved = best.select("_px", "_py", F.col("_best.id").cast("bigint").alias(out))
-    joined = points.join(solved, (points[lon] == solved["_px"]) & (points[lat] == solved["_py"]), "left")
-    return joined.drop("_px", "_py")

@@ -10,7 +10,7 @@ from curbside.functions.geo import numeric_text
 from curbside.functions.rules import all_of, trip_rules
 from curbside.functions.temporal import duration_seconds, hour_from_text, parse_date, shift_timezone, year_range_filter
 from curbside.operators.quality import drop_missing_typed
-from curbside.operators.zones import attach_zone_flags, bounded_broadcast, nearest_zone, reproject_points
+from curbside.operators.zones import attach_zone_flags, nearest_zone, reproject_points
 
 CURATED_TRIP_COLUMNS = ["date", "taxi_count", "pulocationid", "dolocationid", "day_of_week", "hour"]
 
@@ -91,7 +91,7 @@ def curate_incidents(
     df = nearest_zone(df, centroids, "_lon", "_lat", "taxi_location_id")
     if flags is not None:
         hot = flags.where("dropoff_ok").select(F.col("location_id").alias("taxi_location_id"))
-        df = df.join(bounded_broadcast(hot), "taxi_location_id", "left_semi")
+        df = df.join(hot, "taxi_location_id", "left_semi")
     return df.select(
         "occur_date",
         "jurisdiction_code",

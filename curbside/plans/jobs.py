@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curbside.config import AS_CODED, Study
 from curbside.functions.geo import inverse_lambert, numeric_text
-from curbside.functions.rules import trip_rules
+from curbside.functions.rules import all_of, trip_rules
 from curbside.functions.temporal import landing_month, parse_date, year_range_filter
 from curbside.operators import aggregate, evaluate, forest, quality, series, sketches
 from curbside.operators.zones import attach_zone_flags, nearest_zone
@@ -101,22 +101,35 @@ def missing_profile_incidents(spark: SparkSession, root: str, markers: tuple[str
     return quality.missing_profile(raw, markers)
 
 
+def _trip_day_counts(r: StudyRun) -> DataFrame:
+    """(date, raw_trips, valid_trips) per pickup day in one pass over the trips; a null date is a day too."""
+    df, _ = _trip_flags_for_report(r)
+    valid = all_of([year_range_filter("pickup_datetime", r.study.trips.study_years), *trip_rules(r.study.trips).values()])
+    return df.groupBy(F.col("pickup_date").alias("date")).agg(F.count("*").alias("raw_trips"), F.count_if(valid).alias("valid_trips"))
+
+
 def retention_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts at each stage from raw inputs to the joined daily table."""
+    """Row counts at each stage from raw inputs to the joined daily table.
+
+    Standardizing keeps every trip, so all trip stages follow from the counts per day.
+    """
     r = _run(spark, root)
-    return quality.retention_counts(
+    days = models.materialize(_trip_day_counts(r))
+    incident_days = models.materialize(r.incident_days.select("date"))
+    with_trips = days.where(F.col("date").isNotNull() & (F.col("valid_trips") > 0))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    stages = F.explode(F.create_map(F.lit("trips_raw"), total("raw_trips"), F.lit("trips_standard"), total("raw_trips"), F.lit("trips_valid"), total("valid_trips")))
+    counted = quality.retention_counts(
         [
-            ("trips_raw", r.raw_trips),
-            ("trips_standard", r.std_trips),
-            ("trips_valid", r.curated_trips),
             ("incidents_raw", r.raw_incidents),
             ("incidents_standard", r.std_incidents),
             ("incidents_curated", r.curated_incidents),
-            ("days_trips", r.trip_days),
-            ("days_incidents", r.incident_days),
-            ("days_joined", r.daily),
+            ("days_trips", with_trips),
+            ("days_incidents", incident_days),
+            ("days_joined", with_trips.join(incident_days, "date")),
         ]
     )
+    return days.agg(stages).toDF("stage", "rows").unionByName(counted)
 
 
 def _trip_flags_for_report(r: StudyRun) -> tuple[DataFrame, dict]:
@@ -181,11 +194,7 @@ def top_zones(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def period_counts_trips(spark: SparkSession, root: str) -> DataFrame:
     """Raw and valid trips per pickup day."""
-    r = _run(spark, root)
-    raw = aggregate.period_counts(r.raw_trips.where(F.col("lpep_pickup_datetime").isNotNull()), "lpep_pickup_datetime").withColumnRenamed("rows", "raw_trips")
-    valid = aggregate.period_counts(r.curated_trips, "date").withColumnRenamed("rows", "valid_trips")
-    out = raw.join(valid, "date", "left")
-    return out.select("date", F.col("raw_trips").cast("bigint"), F.coalesce("valid_trips", F.lit(0)).cast("bigint").alias("valid_trips"))
+    return _trip_day_counts(_run(spark, root)).where(F.col("date").isNotNull())
 
 
 def period_counts_incidents(spark: SparkSession, root: str) -> DataFrame:
@@ -266,7 +275,8 @@ def difference_series(spark: SparkSession, root: str, d: int = 1) -> DataFrame:
 
 def seasonal_decompose(spark: SparkSession, root: str, period: int = 12) -> DataFrame:
     """Trend, seasonal and residual parts of the daily trip counts."""
-    out = series.seasonal_decompose(daily_features(spark, root), "taxi_count", period)
+    daily = models.materialize(daily_features(spark, root).select("date", "taxi_count"))
+    out = series.seasonal_decompose(daily, "taxi_count", period)
     return out.select("date", "observed", "trend", "seasonal", "resid")
 
 
@@ -302,7 +312,7 @@ def forecast_error(spark: SparkSession, root: str) -> DataFrame:
 
 def bootstrap_error_variance(spark: SparkSession, root: str, trials: int = 30, seed: int = 1) -> DataFrame:
     """RMSE spread of the previous-row forecast over bootstrap resamples of the validation rows."""
-    val = _lag1_split(spark, root).where(F.col("split") == "validation")
+    val = models.materialize(_lag1_split(spark, root)).where(F.col("split") == "validation")
     numbered = val.withColumn("position", F.row_number().over(Window.orderBy("date")))
     return evaluate.bootstrap_error_variance(numbered, trials, seed)
 
@@ -362,20 +372,21 @@ def arimax_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def best_candidate(spark: SparkSession, root: str) -> DataFrame:
     """The winning candidate of each model's tuning grid."""
-    f = _forest(spark, root).scores.select(F.lit("forest").alias("model"), "grid_pos", "val_rmse")
-    a = _arimax(spark, root).scores.select(F.lit("arimax").alias("model"), "grid_pos", "val_rmse")
+    daily = models.materialize(daily_features(spark, root))
+    f = models.ForestModel(daily).scores.select(F.lit("forest").alias("model"), "grid_pos", "val_rmse")
+    a = models.ArimaxModel(daily).scores.select(F.lit("arimax").alias("model"), "grid_pos", "val_rmse")
     return evaluate.best_candidate(f.unionByName(a), keys=["model"])
 
 
 def forecast_results(spark: SparkSession, root: str) -> DataFrame:
     """Dates, actuals, each model's forecasts, chosen parameters and errors in one table."""
-    daily = daily_features(spark, root)
+    daily = models.materialize(daily_features(spark, root))
     return models.results_table({"forest": models.ForestModel(daily), "arimax": models.ArimaxModel(daily)})
 
 
 def forecast_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per model: chosen parameters, test RMSE and MSE, and bootstrap RMSE variance."""
-    daily = daily_features(spark, root)
+    daily = models.materialize(daily_features(spark, root))
     parts = []
     for name, m in (("forest", models.ForestModel(daily)), ("arimax", models.ArimaxModel(daily))):
         err = m.test_error()

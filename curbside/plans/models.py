@@ -7,8 +7,8 @@ and score the test rows. The spread of the RMSE comes from bootstrap resamples o
 validation (actual, predicted) pairs.
 
 The modelling tables hold one row per day, so they are materialised once with ``checkpoint()``
-in the cluster's checkpoint folder (cutting the long lineage back to the raw trips) and cached
-for the many small fits that follow.
+in the cluster's checkpoint folder, which cuts the long lineage back to the raw trips for the many
+small fits that follow.
 """
 
 from __future__ import annotations
@@ -27,16 +27,11 @@ N_LAGS = 12
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by checkpointing into the cluster's checkpoint folder, then cache.
-
-    The small result is gathered with ``repartition(1)`` rather than ``coalesce(1)``: a
-    coalesce would pull the whole upstream stage (for instance every candidate fit) into one
-    task, while the shuffle keeps that stage parallel and only moves its small output.
-    """
+    """Cut lineage by checkpointing a small table into the cluster's checkpoint folder."""
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_work_dir(spark))
-    return df.repartition(1).checkpoint(eager=True).cache()
+    return df.checkpoint(eager=True)
 
 
 def _no_predictions(daily: DataFrame) -> DataFrame:
@@ -52,7 +47,7 @@ def _numbered_pairs(pred: DataFrame, split: str) -> DataFrame:
 @dataclass(frozen=True)
 class ModelSettings:
     include_trip_columns: bool = False
-    forest_step: float = 0.2
+    forest_step: float = 1
     arima_d: int = 1
     trials: int = 30
     seed: int = 1

@@ -6,7 +6,9 @@ Each tier is written the way later runs expect to find it:
 * standardized incidents: Parquet written once, an existing output left unchanged;
 * curated trips: Parquet, replacing earlier output;
 * curated incidents: CSV with a header, replacing earlier output;
-* daily trip, incident and joined tables: Parquet, replacing earlier output.
+* daily trip, incident and joined tables: Parquet, replacing earlier output;
+* forecasts of both models with dates, actual counts, chosen parameters and errors: Parquet,
+  replacing earlier output.
 
 Later tiers read the written tiers back, so each stage is its own job with a short lineage
 and a rerun after a failure restarts from the last written tier.
@@ -18,10 +20,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from curbside.config import Study
-from curbside.plans import curate, features
+from curbside.config import AS_CODED, Study
+from curbside.plans import curate, features, models
 from curbside.plans.standardize import append_new_months, standardize_incidents
 from curbside.plans.study import StudyRun
+from curbside.sources.scans import standard_months
 from curbside.sources.writers import read_months, write_csv, write_once, write_parquet
 
 
@@ -34,6 +37,7 @@ class TierPaths:
     daily_trips: str
     daily_incidents: str
     daily: str
+    forecasts: str
 
     @classmethod
     def under(cls, out: str) -> TierPaths:
@@ -46,6 +50,7 @@ class TierPaths:
             f"{o}/daily/trips",
             f"{o}/daily/incidents",
             f"{o}/daily/features",
+            f"{o}/forecasts",
         )
 
 
@@ -58,6 +63,8 @@ def run_pipeline(spark: SparkSession, root: str, out: str, study: Study = Study(
     write_once(standardize_incidents(run.raw_incidents, study.incidents), paths.std_incidents)
 
     std_trips = read_months(spark, paths.std_trips)
+    if study.profile == AS_CODED:
+        std_trips = standard_months(std_trips, *study.trips.as_coded_months)
     std_inc = spark.read.parquet(paths.std_incidents)
     write_parquet(curate.curate_trips(std_trips, run.flags, study.trips, study.profile), paths.curated_trips)
     write_csv(curate.curate_incidents(std_inc, run.centroids, run.flags, study.incidents), paths.curated_incidents)
@@ -69,6 +76,9 @@ def run_pipeline(spark: SparkSession, root: str, out: str, study: Study = Study(
     vocab = features.vocabulary_list(features.incident_vocabulary(cur_inc, study.incidents.category_columns), study.incidents.category_columns)
     write_parquet(features.daily_incident_features(cur_inc, vocab, study.profile), paths.daily_incidents)
     write_parquet(features.daily_features(spark.read.parquet(paths.daily_trips), spark.read.parquet(paths.daily_incidents)), paths.daily)
+
+    daily = spark.read.parquet(paths.daily)
+    write_parquet(models.results_table({"forest": models.ForestModel(daily), "arimax": models.ArimaxModel(daily)}), paths.forecasts)
     return paths
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,37 +48,28 @@ def scan_with_schema(spark: SparkSession, paths: list[str] | str, schema: T.Stru
     return spark.read.schema(schema).parquet(*paths)
 
 
-def with_landing_month(df: DataFrame, source_col: str = "source_file") -> DataFrame:
-    year, month = landing_month(F.col(source_col))
-    return df.withColumns({"_landing_year": year, "_landing_month": month})
-
-
-def newest_months(df: DataFrame, from_year: int, to_year: int, last_n: int, source_col: str = "source_file") -> DataFrame:
-    """The ``last_n`` newest landing months with a year in ``from_year..to_year``.
-
-    One row per month; the set is at most one row per landing file, so it is tiny.
-    """
-    months = (
-        with_landing_month(df.select(source_col), source_col)
-        .select("_landing_year", "_landing_month")
-        .where(F.col("_landing_year").between(from_year, to_year) & F.col("_landing_month").isNotNull())
-        .distinct()
-    )
-    newest = Window.orderBy(F.col("_landing_year").desc(), F.col("_landing_month").desc())
-    return months.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= last_n).drop("_rank")
+def newest_months(months: Iterable[tuple[int | None, int | None]], from_year: int, to_year: int, last_n: int) -> list[tuple[int, int]]:
+    """The ``last_n`` newest of the given (year, month) pairs with a year in ``from_year..to_year``."""
+    return sorted({(y, m) for y, m in months if y is not None and m is not None and from_year <= y <= to_year}, reverse=True)[:last_n]
 
 
 def scan_monthly(df: DataFrame, from_year: int = 2016, to_year: int = 2022, last_n: int = 17, source_col: str = "source_file") -> DataFrame:
     """Rows whose landing month is among the newest ``last_n`` months of the chosen years.
 
-    Rows keep their columns and values; a row's pickup time plays no part. The month list is a
-    broadcast semi join, so with a year/month partitioned layout Spark prunes partitions at run
-    time as well.
+    Rows keep their columns and values; a row's pickup time plays no part. The file names (one
+    per landing file) are listed first, and the chosen ones become a plain filter, which reaches
+    the Parquet scan and skips the other months.
     """
-    months = newest_months(df, from_year, to_year, last_n, source_col)
-    tagged = with_landing_month(df, source_col)
-    kept = tagged.join(F.broadcast(months), ["_landing_year", "_landing_month"], "left_semi")
-    return kept.drop("_landing_year", "_landing_month")
+    files = df.select(source_col, *landing_month(F.col(source_col))).distinct().collect()
+    chosen = set(newest_months(((year, month) for _, year, month in files), from_year, to_year, last_n))
+    return df.where(F.col(source_col).isin([name for name, year, month in files if (year, month) in chosen]))
+
+
+def standard_months(std: DataFrame, from_year: int = 2016, to_year: int = 2022, last_n: int = 17) -> DataFrame:
+    """The same choice of months for a standardized trip table, by its ``year`` and ``month``."""
+    held = [tuple(r) for r in std.select("year", "month").distinct().collect()]
+    chosen = [y * 100 + m for y, m in newest_months(held, from_year, to_year, last_n)]
+    return std.where((F.col("year") * 100 + F.col("month")).isin(chosen))
 
 
 def scan_csv(spark: SparkSession, path: str, header: bool = True, schema: T.StructType | str | None = None, null_value: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def scan_parquet(spark: SparkSession, *paths: str) -> DataFrame:
-    return spark.read.parquet(*paths)
-
-
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
@@ -32,7 +29,11 @@ def shared_work_dir(spark: SparkSession) -> str:
     lineage) keep it there, because a machine-local temporary folder is not visible to other
     executors and is lost with its machine.
     """
-    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    if not (context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)) and context.master.startswith("local["):
+        # One machine runs everything, so a folder of its own is shared by all.
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="curbside-"))
+    found = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

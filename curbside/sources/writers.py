@@ -8,7 +8,7 @@ committed earlier are never touched again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -24,22 +24,36 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a stage's output with header-carrying CSV files."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Replace a stage's output with header-carrying CSV files; blanks around values stay."""
+    keep_blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(header=True, **keep_blanks).csv(path)
 
 
 def write_once(df: DataFrame, path: str) -> bool:
-    """Write only if nothing exists at ``path``; an existing output is left unchanged.
+    """Write unless ``path`` holds a finished output, which is left unchanged.
 
-    Returns True when this call wrote the data.
+    Returns True when this call wrote the data. A folder without data files, as a run stopped
+    early leaves it, is filled. Data files without Spark's ``_SUCCESS`` mark may be anyone's, so
+    they raise an error instead of being added to or replaced.
     """
-    spark = df.sparkSession
-    if _exists(spark, path):
+    names = _file_names(df.sparkSession, path)
+    if "_SUCCESS" in names:
         return False
-    df.write.mode("ignore").parquet(path)
+    data = [name for name in names if not name.startswith(("_", "."))]
+    if data:
+        raise FileExistsError(f"{path} holds {len(data)} data files of an unfinished write; move them away and run again")
+    df.write.mode("append").parquet(path)
     return True
 
 
+def _file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names directly under a folder of any file system Spark can reach; none if it does not exist."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -56,50 +70,32 @@ def committed_months(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(manifest).select("year", "month").distinct()
 
 
-def write_missing_months(df: DataFrame, path: str, year_col: str = "year", month_col: str = "month") -> list[tuple[int, int]]:
+def write_missing_months(df: DataFrame, path: str, year_col: str = "year", month_col: str = "month") -> list[tuple[int | None, int | None]]:
     """Append the months of ``df`` that ``path`` does not hold yet; return the months written.
 
     Data goes in with dynamic partition overwrite, which replaces only the partitions being
     written; a month left half-written by a stopped run is therefore replaced whole. Months
     already in the manifest are removed from ``df`` by an anti join before anything is written.
+    Rows without a landing month form a month of their own, (None, None), so none are lost.
     """
     spark = df.sparkSession
     done = committed_months(spark, path)
-    todo = df
-    if done is not None:
-        todo = df.join(
-            F.broadcast(done.withColumnsRenamed({"year": year_col, "month": month_col})),
-            [year_col, month_col],
-            "left_anti",
-        )
-    months = [
-            (int(r[0]), int(r[1]))
-        for r in todo.select(year_col, month_col).distinct().collect()
-        if r[0] is not None and r[1] is not None
-    ]
+    todo = df if done is None else df.join(done, _same_month(df, done, year_col, month_col), "left_anti")
+    months = [tuple(r) for r in todo.select(F.col(year_col).cast("int"), F.col(month_col).cast("int")).distinct().collect()]
     if not months:
         return []
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # Rows of one month go to one task per partition file set; months spread over tasks.
-        (
-            todo.where(F.col(year_col).isNotNull() & F.col(month_col).isNotNull())
-            .write.mode("overwrite")
-            .partitionBy(year_col, month_col)
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    todo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(year_col, month_col).parquet(path)
     marks = spark.createDataFrame(months, "year int, month int")
     marks.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{MANIFEST}")
-    return sorted(months)
+    return sorted(months, key=lambda m: tuple((part is None, part or 0) for part in m))
+
+
+def _same_month(df: DataFrame, months: DataFrame, year_col: str = "year", month_col: str = "month") -> Column:
+    return df[year_col].eqNullSafe(months["year"]) & df[month_col].eqNullSafe(months["month"])
 
 
 def read_months(spark: SparkSession, path: str) -> DataFrame:
     """The committed content of a month-partitioned dataset."""
     df = spark.read.parquet(path)
     done = committed_months(spark, path)
-    if done is None:
-        return df.limit(0)
-    return df.join(F.broadcast(done), ["year", "month"], "left_semi").select(*df.columns)
+    return df.where("false") if done is None else df.join(done, _same_month(df, done), "left_semi")

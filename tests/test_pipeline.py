@@ -22,6 +22,9 @@ def test_pipeline_tiers_match_jobs(spark, tmp_path):
     daily = spark.read.parquet(paths.daily)
     assert daily.columns == jobs.daily_features(spark, root).columns
     assert _same(daily, jobs.daily_features(spark, root))
+    forecasts = spark.read.parquet(paths.forecasts)
+    assert {(r.model, r.split) for r in forecasts.collect()} == {(m, s) for m in ("forest", "arimax") for s in ("validation", "test")}
+    assert forecasts.where("params IS NULL OR test_rmse IS NULL OR abs(test_rmse * test_rmse - test_mse) > 1e-6 * test_mse").count() == 0
     before = sorted(os.listdir(paths.std_trips))
     run_pipeline(spark, root, str(tmp_path / "out"))
     assert sorted(os.listdir(paths.std_trips)) == before

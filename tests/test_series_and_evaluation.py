@@ -9,7 +9,10 @@ import math
 import numpy as np
 import pytest
 
-from curbside.operators import evaluate, series
+from curbside.functions.temporal import time_of_day
+from curbside.operators import evaluate, quality, series
+from curbside.plans import jobs
+from curbside.plans.models import zone_forecasts
 
 
 def daily(spark, values, keys=None, gap_every=0):
@@ -157,3 +160,47 @@ def test_best_candidate_ignores_nan_and_breaks_ties(spark):
     df = spark.createDataFrame(rows, "model string, grid_pos int, val_rmse double")
     got = {r.model: (r.grid_pos, r.val_error) for r in evaluate.best_candidate(df, keys=["model"]).collect()}
     assert got == {"a": (2, 1.5), "c": (5, 2.0)}
+
+
+def test_acf_of_constant_and_single_row_series(spark):
+    for values in ([5], [3] * 30):
+        df = spark.createDataFrame([(dt.date(2022, 1, 1) + dt.timedelta(days=i), v) for i, v in enumerate(values)], "date date, taxi_count long")
+        got = {r.lag: (r.acf, r.pacf) for r in series.acf_pacf(df, max_lag=5).collect()}
+        assert got == {lag: (1.0, 1.0) if lag == 0 else (None, None) for lag in range(min(len(values), 6))}
+
+
+def test_adf_does_not_depend_on_the_level(spark):
+    rng = np.random.default_rng(3)
+    steps = rng.integers(-1000, 1000, 200)
+    stats = []
+    for level in (0, 10_000_000):
+        rows = [(dt.date(2022, 1, 1) + dt.timedelta(days=i), int(v) + level) for i, v in enumerate(steps)]
+        stats.append(series.adf_test(spark.createDataFrame(rows, "date date, taxi_count long"), lags=3).first().adf_stat)
+    assert abs(stats[0] - stats[1]) < 1e-9
+
+
+def test_missing_profile_of_an_empty_table(spark):
+    got = quality.missing_profile(spark.createDataFrame([], "a int, b string")).collect()
+    assert [tuple(r) for r in got] == [("a", 0, 0, None), ("b", 0, 0, None)]
+
+
+def test_time_of_day_in_a_skipped_hour(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ '2022-03-13 02:30:00' AS t, CAST(NULL AS TIMESTAMP_NTZ) AS n")
+        assert tuple(df.select(time_of_day("t"), time_of_day("n")).first()) == ("02:30:00", None)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_zone_series_of_ten_rows_is_forecast(spark):
+    rows = [(1, dt.date(2022, 1, 1) + dt.timedelta(days=i), 5 + i % 3) for i in range(10)]
+    got = zone_forecasts(spark.createDataFrame(rows, "location_id long, date date, taxi_count long")).collect()
+    assert got and all(r.predicted is not None for r in got)
+    assert zone_forecasts(spark.createDataFrame(rows[:9], "location_id long, date date, taxi_count long")).count() == 0
+
+
+def test_day_counts_scan_the_trips_once(spark, sf001):
+    plan = jobs.period_counts_trips(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("green_trips.parquet") == 1

@@ -6,12 +6,15 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbside.plans.standardize import append_new_months, standardize_trips
-from curbside.sources.scans import RAW_TRIP_SCHEMA, scan_monthly, scan_with_schema
+from curbside.sources.scans import RAW_TRIP_SCHEMA, scan_monthly, scan_with_schema, standard_months
+from curbside.sources.tables import TRIPS, read_table
 from curbside.sources.writers import committed_months, read_months, write_csv, write_missing_months, write_once
 from curbside.streaming.ingest import LANDING_TRIP_SCHEMA
+from tests.conftest import data_dir
 
 
 def _raw(spark, months):
@@ -89,3 +92,40 @@ def test_write_once_and_csv(spark):
     back = spark.read.option("header", True).schema("k int, v string").csv(f"{d}/c")
     assert sorted(back.collect(), key=lambda r: r.k) == sorted(df.collect(), key=lambda r: r.k)
     assert any(name.endswith(".csv") for name in os.listdir(f"{d}/c"))
+
+
+def test_write_once_fills_a_stopped_run_and_refuses_strange_files(spark):
+    d = tempfile.mkdtemp()
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    os.makedirs(f"{d}/stopped/_temporary/0")
+    assert write_once(df, f"{d}/stopped") is True
+    assert spark.read.parquet(f"{d}/stopped").count() == 1
+    df.write.parquet(f"{d}/half")
+    os.remove(f"{d}/half/_SUCCESS")
+    with pytest.raises(FileExistsError):
+        write_once(df, f"{d}/half")
+
+
+def test_rows_without_a_landing_month_are_kept(spark):
+    path = f"{tempfile.mkdtemp()}/t"
+    raw = _raw(spark, [(2022, 5)])
+    df = standardize_trips(raw.unionByName(raw.withColumn("source_file", F.lit("renamed.parquet"))))
+    assert write_missing_months(df, path) == [(2022, 5), (None, None)]
+    assert write_missing_months(df, path) == []
+    assert read_months(spark, path).exceptAll(df).count() == 0 and df.exceptAll(read_months(spark, path)).count() == 0
+
+
+def test_csv_keeps_blanks_around_values(spark):
+    path = f"{tempfile.mkdtemp()}/c"
+    write_csv(spark.createDataFrame([(" GROUP B",), ("M ",)], "v string"), path)
+    assert {r.v for r in spark.read.option("header", True).csv(path).collect()} == {" GROUP B", "M "}
+
+
+def test_both_month_choices_agree_and_reach_the_scan(spark):
+    raw = read_table(spark, f"{data_dir()}/sf0.01", TRIPS)
+    for years in ((2016, 2022, 17), (2022, 2023, 3), (1990, 1991, 5)):
+        chosen = standardize_trips(scan_monthly(raw, *years))
+        again = standard_months(standardize_trips(raw), *years)
+        assert chosen.exceptAll(again).count() == 0 and again.exceptAll(chosen).count() == 0
+    plan = scan_monthly(raw, 2016, 2022, 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "In(source_file" in plan

@@ -109,32 +109,3 @@ def test_nearest_zone_matches_brute_force(spark):
 def test_forward_projection_helper_is_consistent():
     x, y = _forward_lcc(-74.0, 40.0 + 10 / 60)
     assert math.isclose(x, 984250.0, abs_tol=1e-6) and math.isclose(y, 0.0, abs_tol=1e-6)
-
-
-def test_bucketed_nearest_zone_matches_brute_force(spark):
-    from curbside.operators.zones import nearest_zone_bucketed
-
-    rng = np.random.default_rng(5)
-    cents = [(int(i), float(x), float(y)) for i, x, y in zip(range(1, 201), rng.uniform(0, 10, 200), rng.uniform(0, 5, 200))]
-    cents.append((500, cents[0][1], cents[0][2]))  # a duplicate location: the lower id must win
-    pts = [(i, float(x), float(y)) for i, x, y in zip(range(400), rng.uniform(-2, 12, 400), rng.uniform(-1, 6, 400))]
-    pts += [(400, 500.0, -300.0), (401, None, 1.0), (402, cents[0][1], cents[0][2]), (403, 3.0, 2.0), (404, 3.0, 2.0)]
-    c = spark.createDataFrame(cents, "location_id long, longitude double, latitude double")
-    p = spark.createDataFrame(pts, "pid int, longitude double, latitude double")
-    got = {r.pid: r.taxi_location_id for r in nearest_zone_bucketed(p, c, cells_per_side=7).collect()}
-    assert len(got) == len(pts)
-    for pid, x, y in pts:
-        if x is None:
-            assert got[pid] is None
-            continue
-        want = min(cents, key=lambda t: (math.sqrt((x - t[1]) ** 2 + (y - t[2]) ** 2), t[0]))[0]
-        assert got[pid] == want, pid
-    assert got[402] == 1
-
-
-def test_nearest_zone_switches_to_bucketed_join_above_bound(spark):
-    cents = spark.createDataFrame([(1, 0.0, 0.0), (2, 10.0, 0.0), (3, 5.0, 5.0)], "location_id long, longitude double, latitude double")
-    pts = spark.createDataFrame([(1, 1.0, 0.5), (2, 9.0, 1.0), (3, 5.0, 4.0)], "pid int, longitude double, latitude double")
-    shipped = {r.pid: r.taxi_location_id for r in nearest_zone(pts, cents).collect()}
-    joined = {r.pid: r.taxi_location_id for r in nearest_zone(pts, cents, max_zones=2).collect()}
-    assert shipped == joined == {1: 1, 2: 2, 3: 3}
