@@ -92,3 +92,25 @@ def join_either_endpoint(curated_trips: DataFrame, curated_incidents: DataFrame)
     return trips.join(inc, ["date", "location_id"], "inner").select(
         "date", F.col("location_id").cast("bigint"), F.col("trips").cast("bigint"), F.col("shootings_count").cast("bigint")
     )
+
+
+def demand_around_incidents(curated_trips: DataFrame, curated_incidents: DataFrame, reach: int = 12) -> DataFrame:
+    """Mean trips at a zone on each of the days before and after an incident there.
+
+    An event is a zone and date with incidents. A trip belongs to the zones at its two ends, once
+    if they are the same. Days outside the range of the trips are left out; days inside it
+    without trips count as 0. Trips are counted per zone and day first, so the join with the
+    events moves a table of zones x days rows, whatever the number of trips.
+    """
+    ends = F.explode(F.array_distinct(F.array("pulocationid", "dolocationid")).cast("array<bigint>")).alias("location_id")
+    counts = curated_trips.select("date", ends).groupBy("location_id", "date").agg(F.count("*").alias("n"))
+    bounds = curated_trips.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    events = curated_incidents.select(F.col("taxi_location_id").cast("bigint").alias("location_id"), "occur_date").distinct()
+    days = (
+        events.withColumn("day_offset", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        .withColumn("date", F.date_add("occur_date", F.col("day_offset")))
+        .where(F.col("date").between(bounds.select("first").scalar(), bounds.select("last").scalar()))
+    )
+    followed = days.join(counts, ["location_id", "date"], "left").groupBy("location_id", "day_offset")
+    totals = followed.agg(F.count("*").alias("events"), F.coalesce(F.sum("n"), F.lit(0)).alias("trips"))
+    return totals.withColumn("mean_trips", F.col("trips") / F.col("events"))

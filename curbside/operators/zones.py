@@ -11,6 +11,8 @@ from curbside.functions.geo import NY_LONG_ISLAND_FTUS, LambertConic, inverse_la
 
 # Zone centroids are shipped to the tasks with the nearest-zone function only up to this many zones.
 MAX_LITERAL_ZONES = 20_000
+# So are the vertices of the zone polygons; the study's zones have about 30,000.
+MAX_VERTICES = 1_000_000
 
 
 def zone_flags(zones: DataFrame, hot: tuple[int, ...]) -> DataFrame:
@@ -168,3 +170,38 @@ def nearest_zone(
         return pd.Series(result)
 
     return points.withColumn(out, nearest(F.col(lon), F.col(lat)))
+
+
+def containing_zone(points: DataFrame, vertices: DataFrame, x: str, y: str, out: str = "containing_id", max_vertices: int = MAX_VERTICES) -> DataFrame:
+    """Add the id of the zone whose area holds the point, in the plane of the vertices.
+
+    Edges are straight and open rings are closed. A zone holds a point when its rings wind around
+    it more often one way than the other, so clockwise rings are holes and separate parts count.
+    No zone, or a NULL coordinate, gives NULL; of several the lowest id wins. The polygons are a
+    dimension of fixed size, shipped with the function; more than ``max_vertices`` rows raise an
+    error.
+    """
+    rows = vertices.select("location_id", "ring", "seq", "x", "y").distinct().take(max_vertices + 1)
+    if len(rows) > max_vertices:
+        raise ValueError(f"more than {max_vertices} polygon vertices; the table is too large to ship to every task")
+    table = pd.DataFrame(rows, columns=["location_id", "ring", "seq", "x", "y"]).sort_values(["location_id", "ring", "seq"])
+    edges = []
+    for zone, part in table.groupby("location_id"):
+        rings = [ring[["x", "y"]].to_numpy(float) for _, ring in part.groupby("ring")]
+        edges.append((int(zone), np.concatenate([np.hstack((ring, np.roll(ring, -1, axis=0))) for ring in rings])))
+
+    @F.pandas_udf("bigint")
+    def containing(xs: pd.Series, ys: pd.Series) -> pd.Series:
+        px, py = xs.to_numpy(dtype=float, na_value=np.nan), ys.to_numpy(dtype=float, na_value=np.nan)
+        result = pd.array([pd.NA] * len(px), dtype="Int64")
+        for zone, e in reversed(edges):
+            near = np.flatnonzero((px >= e[:, 0].min()) & (px <= e[:, 0].max()) & (py >= e[:, 1].min()) & (py <= e[:, 1].max()))
+            if not len(near):
+                continue
+            (x1, y1, x2, y2), qx, qy = e.T, px[near, None], py[near, None]
+            side = (x2 - x1) * (qy - y1) - (qx - x1) * (y2 - y1)
+            turns = ((y1 <= qy) & (y2 > qy) & (side > 0)).sum(axis=1) - ((y2 <= qy) & (y1 > qy) & (side < 0)).sum(axis=1)
+            result[near[turns > 0]] = zone
+        return pd.Series(result)
+
+    return points.withColumn(out, containing(F.col(x), F.col(y)))

@@ -14,9 +14,9 @@ from curbside.functions.geo import inverse_lambert, numeric_text
 from curbside.functions.rules import all_of, trip_rules
 from curbside.functions.temporal import landing_month, parse_date, year_range_filter
 from curbside.operators import aggregate, evaluate, forest, quality, series, sketches
-from curbside.operators.zones import attach_zone_flags, nearest_zone
+from curbside.operators.zones import attach_zone_flags, containing_zone, nearest_zone
 from curbside.operators.zones import eligible_zones as _eligible_zones
-from curbside.plans import features, models, standardize
+from curbside.plans import curate, features, models, standardize
 from curbside.plans.study import StudyRun
 from curbside.sources.scans import scan_monthly, scan_with_schema
 from curbside.sources.tables import TRIPS, table_path
@@ -115,7 +115,7 @@ def retention_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     r = _run(spark, root)
     days = models.materialize(_trip_day_counts(r))
-    incident_days = models.materialize(r.incident_days.select("date"))
+    incident_days = models.materialize(r.incident_days.select(F.col("occur_date").alias("date")))
     with_trips = days.where(F.col("date").isNotNull() & (F.col("valid_trips") > 0))
     total = lambda c: F.coalesce(F.sum(c), F.lit(0))
     stages = F.explode(F.create_map(F.lit("trips_raw"), total("raw_trips"), F.lit("trips_standard"), total("raw_trips"), F.lit("trips_valid"), total("valid_trips")))
@@ -213,6 +213,20 @@ def join_either_endpoint(spark: SparkSession, root: str) -> DataFrame:
     return aggregate.join_either_endpoint(r.curated_trips, r.curated_incidents)
 
 
+def incident_demand_effect(spark: SparkSession, root: str, reach: int = 12) -> DataFrame:
+    """How taxi demand in a zone moves in the days before and after an incident there."""
+    r = _run(spark, root)
+    return aggregate.demand_around_incidents(r.curated_trips, r.curated_incidents, reach)
+
+
+def zone_assignment_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents by the zone they were given (nearest centroid) and the zone whose area holds them."""
+    r = _run(spark, root)
+    placed = nearest_zone(curate.clean_incidents(r.std_incidents, r.study.incidents), r.centroids, "_lon", "_lat", "assigned_id")
+    placed = containing_zone(placed, r.vertices, "_x", "_y")
+    return placed.groupBy("assigned_id", "containing_id").agg(F.count("*").alias("incidents"))
+
+
 def zone_daily_series(spark: SparkSession, root: str) -> DataFrame:
     """Daily valid pickups and incidents per eligible pickup zone."""
     r = _run(spark, root)
@@ -403,6 +417,30 @@ def forecast_summary(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def incident_forecast_gain(spark: SparkSession, root: str) -> DataFrame:
+    """Test error of both models with and without incident data, and of repeating the last count.
+
+    Without incident data the models are tuned and fitted anew on the calendar columns alone.
+    """
+    daily = models.materialize(daily_features(spark, root))
+    calendar = [c for c in daily.columns if c in ("date", "month", "day", "taxi_count") or c.startswith("shootings_day_of_week_")]
+    last = daily.select(F.col("date").alias("day"), F.lag("taxi_count").over(Window.orderBy("date")).alias("last"))
+    parts = []
+    for name, model in (("forest", models.ForestModel), ("arimax", models.ArimaxModel)):
+        full = model(daily)
+        without = model(daily.select([F.col(f"`{c}`") for c in calendar])).test_error()
+        repeated = full.test_rows().join(last, F.col("date") == F.col("day")).select("date", "actual", F.col("last").cast("double").alias("predicted"))
+        parts.append(
+            evaluate.forecast_error(repeated).where("n > 0").select(
+                F.lit(name).alias("model"), F.col("n").cast("bigint"),
+                full.test_error().select("rmse").scalar().alias("rmse_with"),
+                without.select("rmse").scalar().alias("rmse_without"),
+                F.col("rmse").alias("rmse_last"),
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
 def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Per-zone ARIMA(1, 1, 1) forecasts of daily valid pickups on each zone's test rows."""
     preds = models.zone_forecasts(zone_daily_series(spark, root))

@@ -480,6 +480,17 @@ UNION ALL SELECT 'days_incidents', CAST(count(DISTINCT occur_date) AS BIGINT) FR
 UNION ALL SELECT 'days_joined', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT date FROM ct INTERSECT SELECT DISTINCT occur_date FROM ci)
 """
 
+INCIDENT_DEMAND_EFFECT_SQL = f"""
+WITH t AS ({CURATED_TRIPS_SQL}),
+e AS (SELECT DISTINCT taxi_location_id AS location_id, occur_date FROM ({CURATED_INCIDENTS_SQL})),
+d AS (SELECT location_id, CAST(o AS INTEGER) AS day_offset, occur_date + CAST(o AS INTEGER) AS date FROM e, range(-12, 13) r(o)
+      WHERE occur_date + CAST(o AS INTEGER) BETWEEN (SELECT min(date) FROM t) AND (SELECT max(date) FROM t)),
+c AS (SELECT date, location_id, count(*) AS n FROM
+      (SELECT date, pulocationid AS location_id FROM t UNION ALL SELECT date, dolocationid FROM t WHERE dolocationid <> pulocationid) GROUP BY ALL)
+SELECT location_id, day_offset, count(*) AS events, CAST(coalesce(sum(n), 0) AS BIGINT) AS trips, coalesce(sum(n), 0) / count(*) AS mean_trips
+FROM d LEFT JOIN c USING (location_id, date) GROUP BY ALL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "standardize_trips": STANDARD_TRIPS_SQL,
     "standardize_incidents": STANDARD_INCIDENTS_SQL,
@@ -514,4 +525,5 @@ ORACLE_SQL: dict[str, str] = {
     "forecast_error": FORECAST_ERROR_SQL,
     "bootstrap_error_variance": BOOTSTRAP_ERROR_VARIANCE_SQL,
     "retention_counts": RETENTION_COUNTS_SQL,
+    "incident_demand_effect": INCIDENT_DEMAND_EFFECT_SQL,
 }

@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from curbside.functions.geo import NY_LONG_ISLAND_FTUS, inverse_lambert
-from curbside.operators.zones import eligible_zones, nearest_zone, polygon_centroids
+from curbside.operators.zones import containing_zone, eligible_zones, nearest_zone, polygon_centroids
+from curbside.plans import jobs
 from tests.test_rules_and_functions import _forward_lcc
 
 
@@ -109,3 +110,27 @@ def test_nearest_zone_matches_brute_force(spark):
 def test_forward_projection_helper_is_consistent():
     x, y = _forward_lcc(-74.0, 40.0 + 10 / 60)
     assert math.isclose(x, 984250.0, abs_tol=1e-6) and math.isclose(y, 0.0, abs_tol=1e-6)
+
+
+def test_containing_zone_with_hole_and_second_part(spark):
+    square = lambda x, y, side: [(x, y), (x + side, y), (x + side, y + side), (x, y + side)]
+    rings = {(2, 0): square(0, 0, 10), (2, 1): square(4, 4, 2)[::-1], (2, 2): [*square(20, 0, 5), (20, 0)], (1, 0): square(8, 8, 4)}
+    vertices = [(zone, ring, i, float(x), float(y)) for (zone, ring), points in rings.items() for i, (x, y) in enumerate(points)]
+    points = {(1.0, 1.0): 2, (5.0, 5.0): None, (22.0, 3.0): 2, (9.0, 9.0): 1, (11.0, 11.0): 1, (15.0, 1.0): None, (None, 1.0): None}
+    df = containing_zone(spark.createDataFrame(list(points), "px double, py double"), spark.createDataFrame(vertices, "location_id long, ring int, seq int, x double, y double"), "px", "py")
+    assert {(r.px, r.py): r.containing_id for r in df.collect()} == points
+
+
+def test_audit_covers_every_placed_incident(spark, sf001):
+    audit = jobs.zone_assignment_audit(spark, sf001).groupBy("assigned_id").agg(F.sum("incidents").alias("n")).collect()
+    placed = jobs.zone_counts(spark, sf001).where("role = 'incident'").collect()
+    assert {(r.assigned_id, r.n) for r in audit} == {(r.location_id, r.n) for r in placed}
+    inside = jobs.zone_assignment_audit(spark, sf001).where("assigned_id = containing_id").agg(F.sum("incidents")).first()[0]
+    assert inside > 0.5 * sum(r.n for r in placed)
+
+
+def test_incident_forecast_gain_agrees_with_the_forecasts(spark, sf001):
+    gain = {r.model: r for r in jobs.incident_forecast_gain(spark, sf001).collect()}
+    last = jobs.forecast_error(spark, sf001).first()
+    assert set(gain) == {"forest", "arimax"} and gain["forest"].n == last.n and abs(gain["forest"].rmse_last - last.rmse) < 1e-9
+    assert all(r.rmse_with >= 0 and r.rmse_without >= 0 for r in gain.values())
