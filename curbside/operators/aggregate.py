@@ -77,6 +77,18 @@ def zone_daily_series(curated_trips: DataFrame, curated_incidents: DataFrame) ->
     )
 
 
+def zone_calendar_series(counts: DataFrame) -> DataFrame:
+    """Every calendar day of every zone from its first pickup to the last day of all zones, with 0
+    for days without pickups. ``counts`` is a written or checkpointed ``trips_by_zone_day`` table;
+    it is read several times."""
+    last_day = counts.agg(F.max("date").alias("last")).select("last").scalar()
+    zones = counts.groupBy("location_id").agg(F.min("date").alias("first"))
+    days = zones.select("location_id", F.explode(F.sequence("first", last_day)).alias("date"))
+    return days.join(counts, ["location_id", "date"], "left").select(
+        F.col("location_id").cast("bigint"), "date", F.coalesce("taxi_count", F.lit(0)).cast("bigint").alias("taxi_count")
+    )
+
+
 def join_either_endpoint(curated_trips: DataFrame, curated_incidents: DataFrame) -> DataFrame:
     """Trips of a day whose pickup or dropoff zone had incidents that day.
 

@@ -216,6 +216,54 @@ def arimax_predictions(
     return res.withColumn("predicted", F.when(F.col("status") == "ok", F.col("predicted")))
 
 
+def _forecast(y: np.ndarray, order: tuple[int, int, int], steps: int) -> np.ndarray | None:
+    """Forecast a series without regressors past its end, or None if the order cannot be fitted."""
+    try:
+        with np.errstate(over="ignore", invalid="ignore"):
+            fit = fit_arimax(y, None, *order)
+            pred = forecast_arimax(fit, y, None, None, steps, order[1]) if fit.ok else np.array([np.nan])
+    except (np.linalg.LinAlgError, ValueError):
+        return None
+    return pred if np.all(np.isfinite(pred)) else None
+
+
+def tuned_forecasts(daily: DataFrame, orders: list[tuple[int, int, int]], steps: int, keys: list[str], target: str = "taxi_count", min_rows: int = 10) -> DataFrame:
+    """Forecast each series ``steps`` days past its end with the order that suits it best.
+
+    An order's error is the RMSE on the last fifth of the series, forecast from the days before;
+    then the order is fitted again on all days. Each (series, order) pair is one group, so both
+    fits happen where the series already is. The lowest error wins, ties go to the smaller p,
+    then q, and an order that fails either fit never wins. Returns one row per series: keys,
+    ``last_date``, p, d, q, ``holdout_rmse`` and the array ``forecast``; the last five are NULL
+    if every order failed. Series shorter than ``min_rows`` give no row.
+    """
+    grid = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(d).alias("d"), F.lit(q).alias("q")) for p, d, q in orders])
+    expanded = daily.select(*keys, "date", F.col(target).cast("double").alias("y"), F.explode(grid).alias("o")).select(*keys, "date", "y", "o.*")
+    schema = T.StructType(
+        [f for f in daily.schema.fields if f.name in keys]
+        + [T.StructField(c, T.IntegerType()) for c in ("p", "d", "q")]
+        + [T.StructField("last_date", T.DateType()), T.StructField("holdout_rmse", T.DoubleType()), T.StructField("forecast", T.ArrayType(T.DoubleType()))]
+    )
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        if len(pdf) < min_rows:
+            return pd.DataFrame(columns=schema.names)
+        y, order = pdf["y"].to_numpy(), tuple(int(pdf[c].iloc[0]) for c in ("p", "d", "q"))
+        held = round(len(y) / 5)
+        tried, ahead = _forecast(y[:-held], order, held), _forecast(y, order, steps)
+        ok = tried is not None and ahead is not None
+        rmse = float(np.sqrt(np.mean((tried - y[-held:]) ** 2))) if ok else None
+        return pd.DataFrame([(*pdf[keys].iloc[0], *order, pdf["date"].iloc[-1], rmse, ahead if ok else None)], columns=schema.names)
+
+    # An explicit partition count keeps adaptive execution from packing every group into one task.
+    spread = max(daily.sparkSession.sparkContext.defaultParallelism, len(orders))
+    tried = expanded.repartition(spread, *keys, "p", "d", "q").groupBy(*keys, "p", "d", "q").applyInPandas(run, schema)
+    fitted = F.when(F.col("holdout_rmse").isNotNull(), F.struct("holdout_rmse", "p", "q", "d", "forecast"))
+    best = tried.groupBy(*keys).agg(F.max("last_date").alias("last_date"), F.min(fitted).alias("best"))
+    return best.select(*keys, "last_date", "best.p", "best.d", "best.q", "best.holdout_rmse", "best.forecast")
+
+
 def arimax_coefficients(
     split_df: DataFrame,
     feature_names: list[str],

@@ -450,3 +450,8 @@ def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 def zone_demand_test_error(spark: SparkSession, root: str) -> DataFrame:
     """Test RMSE and MSE of the per-zone forecasts."""
     return models.zone_test_error(models.zone_forecasts(zone_daily_series(spark, root)))
+
+
+def next_days_forecast(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Each pickup zone's expected valid pickups on the days after the data ends."""
+    return models.next_days(_run(spark, root).curated_trips, days).select("location_id", "date", "predicted")

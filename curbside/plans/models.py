@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.operators import arima, evaluate, forest, series
+from curbside.operators import aggregate, arima, evaluate, forest, series
 from curbside.plans.features import feature_columns
 from curbside.sources.tables import shared_work_dir
 
@@ -247,6 +247,22 @@ def zone_forecasts(zone_series: DataFrame, order: tuple[int, int, int] = (1, 1,
     return preds.select("location_id", "date", "split", "actual", "predicted")
 
 
+def next_days(curated_trips: DataFrame, days: int = 7) -> DataFrame:
+    """Forecast every pickup zone's valid pickups for the ``days`` days after the last trip.
+
+    Each zone's series covers every calendar day since its first pickup and has its own ARIMA
+    order, which each row names together with its error on the last fifth of the series.
+    ``predicted`` is NULL only where no order could be fitted.
+    """
+    orders = [(p, 1, q) for p in arima.ARIMA_GRID_P for q in arima.ARIMA_GRID_Q]
+    counts = materialize(aggregate.trips_by_zone_day(curated_trips))
+    tuned = arima.tuned_forecasts(aggregate.zone_calendar_series(counts), orders, days, ["location_id"])
+    ahead = tuned.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
+    return ahead.select(
+        "location_id", F.date_add("last_date", F.col("ahead")).alias("date"), F.get("forecast", F.col("ahead") - 1).alias("predicted"), "p", "d", "q", "holdout_rmse"
+    )
+
+
 def zone_test_error(zone_preds: DataFrame) -> DataFrame:
     """Test RMSE and MSE per zone."""
     return evaluate.forecast_error(zone_preds.where(F.col("split") == "test"), keys=["location_id"])

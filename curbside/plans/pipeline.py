@@ -8,7 +8,9 @@ Each tier is written the way later runs expect to find it:
 * curated incidents: CSV with a header, replacing earlier output;
 * daily trip, incident and joined tables: Parquet, replacing earlier output;
 * forecasts of both models with dates, actual counts, chosen parameters and errors: Parquet,
-  replacing earlier output.
+  replacing earlier output;
+* each zone's pickups in the week after the data ends, with the zone's model: Parquet, replacing
+  earlier output.
 
 Later tiers read the written tiers back, so each stage is its own job with a short lineage
 and a rerun after a failure restarts from the last written tier.
@@ -38,6 +40,7 @@ class TierPaths:
     daily_incidents: str
     daily: str
     forecasts: str
+    next_days: str
 
     @classmethod
     def under(cls, out: str) -> TierPaths:
@@ -51,6 +54,7 @@ class TierPaths:
             f"{o}/daily/incidents",
             f"{o}/daily/features",
             f"{o}/forecasts",
+            f"{o}/next_days",
         )
 
 
@@ -79,6 +83,7 @@ def run_pipeline(spark: SparkSession, root: str, out: str, study: Study = Study(
 
     daily = spark.read.parquet(paths.daily)
     write_parquet(models.results_table({"forest": models.ForestModel(daily), "arimax": models.ArimaxModel(daily)}), paths.forecasts)
+    write_parquet(models.next_days(cur_trips), paths.next_days)
     return paths
 
 

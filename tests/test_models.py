@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from curbside.operators import arima, forest, series
+from curbside.operators import aggregate, arima, forest, series
+from curbside.plans import models
 
 
 def test_arima_recovers_ar_coefficient():
@@ -161,3 +163,39 @@ def test_zone_forecasts_do_not_depend_on_partitioning(spark):
     for x, y in zip(a, b):
         assert (x.location_id, x.date, x.split, x.actual) == (y.location_id, y.date, y.split, y.actual)
         assert (x.predicted is None and y.predicted is None) or abs(x.predicted - y.predicted) < 1e-9
+
+
+def test_next_days_continue_each_zones_calendar(spark):
+    first = dt.date(2022, 1, 1)
+    # Zone 1 has a rising count with a day off each week, zone 2 stops early, zone 3 is too short.
+    trips = [(1, first + dt.timedelta(days=i)) for i in range(60) if i % 7 for _ in range(10 + i)]
+    trips += [(2, first + dt.timedelta(days=i)) for i in range(20) for _ in range(5)]
+    trips += [(3, first + dt.timedelta(days=i)) for i in range(52, 60)]
+    curated = spark.createDataFrame(trips, "pulocationid long, date date")
+    daily = {(r.location_id, r.date): r.taxi_count for r in aggregate.zone_calendar_series(aggregate.trips_by_zone_day(curated)).collect()}
+    counted = Counter(trips)
+    start = {1: 1, 2: 0, 3: 52}
+    assert daily == {(z, d): counted[z, d] for z in start for i in range(start[z], 60) for d in [first + dt.timedelta(days=i)]}
+
+    ahead = models.next_days(curated, days=7).collect()
+    assert sorted((r.location_id, r.date) for r in ahead) == [(z, first + dt.timedelta(days=60 + i)) for z in (1, 2) for i in range(7)]
+    assert all(r.predicted is not None and r.holdout_rmse is not None for r in ahead)
+    # The order and its forecast are those of a plain search over the whole grid.
+    for zone in (1, 2):
+        y = np.array([float(n) for (z, _), n in sorted(daily.items()) if z == zone])
+        held = round(len(y) / 5)
+        found = []
+        for p in arima.ARIMA_GRID_P:
+            for q in arima.ARIMA_GRID_Q:
+                tried, full = arima.fit_arimax(y[:-held], None, p, 1, q), arima.fit_arimax(y, None, p, 1, q)
+                if tried.ok and full.ok:
+                    pred = arima.forecast_arimax(tried, y[:-held], None, None, held, 1)
+                    found.append((np.sqrt(np.mean((pred - y[-held:]) ** 2)), p, q, list(arima.forecast_arimax(full, y, None, None, 7, 1))))
+        rmse, p, q, forecast = min(found)
+        rows = sorted((r for r in ahead if r.location_id == zone), key=lambda r: r.date)
+        assert (rows[0].p, rows[0].q) == (p, q) and np.isclose(rows[0].holdout_rmse, rmse)
+        assert np.allclose([r.predicted for r in rows], forecast)
+
+
+def test_next_days_of_no_trips_are_empty(spark):
+    assert models.next_days(spark.createDataFrame([], "pulocationid long, date date")).count() == 0

@@ -25,6 +25,8 @@ def test_pipeline_tiers_match_jobs(spark, tmp_path):
     forecasts = spark.read.parquet(paths.forecasts)
     assert {(r.model, r.split) for r in forecasts.collect()} == {(m, s) for m in ("forest", "arimax") for s in ("validation", "test")}
     assert forecasts.where("params IS NULL OR test_rmse IS NULL OR abs(test_rmse * test_rmse - test_mse) > 1e-6 * test_mse").count() == 0
+    ahead = spark.read.parquet(paths.next_days)
+    assert ahead.count() > 0 and ahead.where("predicted IS NOT NULL AND (p IS NULL OR q IS NULL OR holdout_rmse IS NULL)").count() == 0
     before = sorted(os.listdir(paths.std_trips))
     run_pipeline(spark, root, str(tmp_path / "out"))
     assert sorted(os.listdir(paths.std_trips)) == before
