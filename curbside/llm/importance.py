@@ -8,10 +8,14 @@ Gumbel noise, which needs one pass and no sequential draws.
 
 The features are runs of four bytes, which carry over to words never seen before and to any
 language, and pairs of neighbouring words, told apart only by whether a word follows itself.
+
+A few insults hardly change the mean over a long text. Words that mark toxic text are therefore
+learned apart from the n-grams, and a document with one of them gets next to no weight.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from operator import eq
 
@@ -35,6 +39,9 @@ NEUTRAL = 100
 SHARPNESS = 500
 # Log weights are summed as whole multiples of 2**-20, so that every pass gets the same total.
 SCALE = 1 << 20
+# Taken off the log weight of toxic texts. No text without toxic words gets as low as half of it.
+TOXIC_LOSS = 20 * SCALE
+WORD = re.compile(r"\w{1,32}")
 
 
 def features(text: bytes) -> Iterator[np.ndarray]:
@@ -95,6 +102,49 @@ def log_weight(text: bytes, ratios: np.ndarray) -> int:
     return total // n
 
 
+def distinct_words(text: bytes) -> set[str]:
+    """The words of a text in lower case; longer runs of letters count in pieces of 32."""
+    return set(WORD.findall(text.decode("utf-8", "ignore").lower()))
+
+
+def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for text, toxic in zip(_texts(batch), batch.column("toxic")):
+            found = pa.array(list(distinct_words(text)), pa.string())
+            yield pa.RecordBatch.from_arrays([found, pa.repeat(toxic, len(found))], names=["word", "toxic"])
+
+
+def toxic_evidence(examples: DataFrame) -> dict[str, float]:
+    """Words that toxic texts hold more often than others, with the log of how much more often.
+
+    ``examples`` has text and toxic (boolean). Copies of a text count once. Two standard errors are
+    taken off each log ratio, so that a word seen by chance in a few toxic texts proves little.
+    """
+    texts = examples.select("text", "toxic").distinct()
+    sizes = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
+    toxic, clean = F.count_if("toxic") + 0.5, F.count_if(~F.col("toxic")) + 0.5
+    ratio = F.log(toxic / (sizes.get(True, 0) + 1)) - F.log(clean / (sizes.get(False, 0) + 1))
+    words = texts.mapInArrow(_list_words, "word string, toxic boolean").groupBy("word")
+    evidence = words.agg((ratio - 2 * F.sqrt(1 / toxic + 1 / clean)).alias("evidence")).where("evidence > 0")
+    return {row["word"]: row["evidence"] for row in evidence.collect()}
+
+
+def toxic_words(examples: DataFrame, held_out: DataFrame) -> frozenset[str]:
+    """The words that mark a text as toxic: those whose evidence parts held-out toxic texts from others best."""
+    evidence = toxic_evidence(examples)
+
+    def strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [max((evidence.get(w, 0.0) for w in distinct_words(text)), default=0.0) for text in _texts(batch)]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.float64())], names=["toxic", "evidence"])
+
+    found = held_out.select("text", "toxic").mapInArrow(strongest, "toxic boolean, evidence double").toPandas()
+    toxic = found["toxic"].to_numpy(bool)
+    harmless = -found["evidence"].to_numpy(float)
+    limit = -dividing_weight(harmless[~toxic], harmless[toxic])
+    return frozenset(word for word, value in evidence.items() if value > limit)
+
+
 def gumbel_noise(ids: np.ndarray, seed: int) -> np.ndarray:
     """Standard Gumbel noise that depends on the id alone."""
     x = ids.astype(np.uint64) + np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64)
@@ -104,10 +154,14 @@ def gumbel_noise(ids: np.ndarray, seed: int) -> np.ndarray:
     return np.round(-np.log(-np.log(uniform)) * SCALE).astype(np.int64)
 
 
-def _weigher(ratios: np.ndarray, seed: int, weight: str, rank: str) -> Callable:
+def _weigher(ratios: np.ndarray, toxic: frozenset[str], seed: int, weight: str, rank: str) -> Callable:
+    def weigh_text(text: bytes) -> int:
+        is_toxic = bool(toxic) and not toxic.isdisjoint(distinct_words(text))
+        return log_weight(text, ratios) - TOXIC_LOSS * is_toxic
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            weights = np.array([log_weight(text, ratios) for text in _texts(batch)], np.int64)
+            weights = np.array([weigh_text(text) for text in _texts(batch)], np.int64)
             noise = gumbel_noise(batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False), seed)
             new = [pa.array(weights), pa.array(SHARPNESS * weights + noise)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, weight, rank])
@@ -155,27 +209,33 @@ def dividing_weight(good: np.ndarray, bad: np.ndarray) -> float:
 class TargetSampler:
     """Importance weights for a corpus, and the Gumbel cut that selects from it.
 
-    ``labels`` (doc_id, quality 0 or 1) is read up to ``max_labels`` rows, chosen by a hash of
-    their id. Half of the good ones are the target text. The others and the bad ones set the
-    weight from which on a document counts as fit. The raw model, the number of fit documents
-    and the selection cover every document: as many are selected as are fit.
+    ``labels`` (doc_id, quality 0 or 1 and, if known, toxic 0 or 1) is read up to ``max_labels``
+    rows, chosen by a hash of their id. A document is good if its quality is 1 and it is not toxic.
+    Half of the good ones are the target text, and half of the toxic ones show which words are
+    toxic. All others set the weight from which on a document counts as fit. The raw model, the
+    number of fit documents and the selection cover every document: as many are selected as are fit.
     """
 
     def __init__(self, docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, seed: int = 11):
         order = F.xxhash64("labelled_id", F.lit(seed))
+        is_toxic = F.coalesce(F.col("toxic") == 1, F.lit(False)) if "toxic" in labels.columns else F.lit(False)
         sample = (
-            labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
-            .groupBy(F.col("doc_id").alias("labelled_id")).agg(F.min("quality").alias("quality"))
+            labels.select(F.col("doc_id").alias("labelled_id"), "quality", is_toxic.alias("toxic"))
+            .where((F.col("quality").isin(0, 1) | F.col("toxic")) & F.col("labelled_id").isNotNull())
+            .groupBy("labelled_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
             .orderBy(order, "labelled_id").limit(max_labels)
-            .withColumn("is_target", (F.col("quality") == 1) & (F.pmod(order, F.lit(2)) == 0))
+            .select("labelled_id", "toxic", (~F.col("toxic") & (F.col("quality") == 1)).alias("good"), (F.pmod(order, F.lit(2)) == 0).alias("half"))
+            .withColumn("is_example", F.col("half") & (F.col("good") | F.col("toxic")))
         )
         # Bounded by max_labels, so it is sent to the texts rather than the texts to it.
-        labelled = docs.select("doc_id", "text").join(F.broadcast(cut_lineage(sample)), F.col("doc_id") == F.col("labelled_id"))
+        labelled = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(cut_lineage(sample)), F.col("doc_id") == F.col("labelled_id")))
+        examples, held_out = labelled.where("is_example"), labelled.where("not is_example")
         self.seed = seed
-        self.ratios = log_ratios(feature_counts(labelled.where("is_target")), feature_counts(docs))
-        held_out = self.weigh(labelled.where("not is_target").select("doc_id", "text", "quality")).select("quality", "weight").toPandas()
-        good, bad = (held_out.loc[held_out["quality"] == q, "weight"].to_numpy(float) for q in (1, 0))
-        self.fit_from = dividing_weight(good, bad)
+        self.ratios = log_ratios(feature_counts(examples.where("good")), feature_counts(docs))
+        self.toxic = toxic_words(examples, held_out)
+        weighed = self.weigh(held_out.select("doc_id", "text", "good")).select("good", "weight").toPandas()
+        good, bad = (weighed.loc[weighed["good"] == side, "weight"].to_numpy(float) for side in (True, False))
+        self.fit_from = max(dividing_weight(good, bad), -TOXIC_LOSS / 2)
         self.weights = cut_lineage(self.weigh(docs.select("doc_id", "text")).drop("text"))
         fit = self.weights.where(F.col("weight") >= F.lit(self.fit_from)).count()
         self.cut = kth_largest(self.weights, "rank", fit)
@@ -183,7 +243,7 @@ class TargetSampler:
     def weigh(self, docs: DataFrame, weight: str = "weight", rank: str = "rank") -> DataFrame:
         """Add each document's log weight and its rank (sharpened weight plus noise), in units of 2**-20."""
         schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields), f"`{weight}` long, `{rank}` long"])
-        return docs.mapInArrow(_weigher(self.ratios, self.seed, weight, rank), schema)
+        return docs.mapInArrow(_weigher(self.ratios, self.toxic, self.seed, weight, rank), schema)
 
     def selected(self, rank: str = "rank") -> Column:
         return F.col(rank) >= F.lit(self.cut) if self.cut is not None else F.lit(False)
@@ -193,7 +253,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000
     """doc_id, log_weight (target over raw, per feature) and selected for every row.
 
     An empty or null text is weighed as a single blank. A row whose rank ties with the last
-    selected one is selected too. Without labelled good text every document is selected.
+    selected one is selected too. Without labelled good text every document without toxic words is
+    selected.
     """
     sampler = TargetSampler(docs, labels, max_labels, seed)
     return sampler.weights.select("doc_id", (F.col("weight") / SCALE).alias("log_weight"), sampler.selected().alias("selected"))

@@ -50,6 +50,24 @@ def test_importance_filter_on_held_out_labels(spark):
     assert importance.score_documents(docs.where("false"), labels).count() == 0
 
 
+def test_toxic_documents_are_not_selected(spark):
+    """Well-written texts in which one made-up insult makes the difference."""
+    rng = random.Random(4)
+    prose = lambda: [rng.choice("thering andtion stone reading enter only".split()) + rng.choice("abcdef") for _ in range(rng.randint(50, 300))]
+    insults = ["blorghead", "snivwit", "dungle"]
+    rows = []
+    for i in range(800):
+        words, toxic = prose(), int(i % 8 < 2)
+        if toxic:
+            words.insert(rng.randrange(len(words)), rng.choice(insults).upper() + "!")
+        rows.append((i, " ".join(words), toxic))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(i, 1, toxic) for i, _, toxic in rows if i % 2], "doc_id long, quality int, toxic int")
+    selected = {r.doc_id for r in importance.select_documents(docs, labels).collect()}
+    assert not selected & {i for i, _, toxic in rows if toxic}
+    assert len(selected) > 0.95 * sum(not toxic for *_, toxic in rows)
+
+
 def test_kth_largest(spark):
     values = [5, 5, -3, 10**12, 0, 5, -(10**12)]
     df = spark.createDataFrame([(v,) for v in values], "v long")
