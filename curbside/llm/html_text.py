@@ -5,6 +5,9 @@ menus, footers, forms and the like are out by their markup; others are judged by
 share of common function words, which prose has and lists lack, and by the share of linked text.
 Short blocks and borderline ones stay open. The second pass gives these the label of the nearest
 decided blocks around them, so a heading goes with its text and a stray label with its menu.
+
+An <article> or <main> is one more sign. Its blocks pass the same rules, but those that lack function
+words stay open there instead of falling, and open ones look to the decided blocks of the article first.
 """
 
 from __future__ import annotations
@@ -37,6 +40,9 @@ OUTSIDE_WORDS = frozenset(
     " comment comments commentlist disqus respond reply replies share sharing social related recommended".split()
 )
 READER_WORDS = frozenset("comment comments commentlist disqus respond reply replies".split())
+# An <article> in one of these is a teaser. The names count only as a whole: "has-sidebar" marks whole pages.
+SIDES = frozenset("nav footer aside menu dialog".split())
+SIDE_NAMES = frozenset("sidebar widget related recommended".split())
 
 # Frequent function words of English, German, French, Spanish, Italian, Portuguese and Dutch.
 STOP_WORDS = frozenset(
@@ -70,33 +76,37 @@ class Element:
     article: bool
     outside: bool
     readers: bool
+    side: bool
 
 
 def _enter(name: str, rest: str, parent: Element) -> Element:
-    """The state inside a container. An article within a marked container counts as article again."""
+    """The state inside a container. An article within a marked container counts as article again, unless that is a sidebar."""
     words: set[str] = set()
+    names: set[str] = set()
     hidden = False
     for attribute, *values in ATTRIBUTE.findall(rest) if rest else ():
         attribute, value = attribute.lower(), next((v for v in values if v), "")
         if attribute in ("class", "id", "role"):
             words.update(w.lower() for w in NAME_PART.findall(value))
+            names.update(value.lower().split())
         elif attribute == "style":
             hidden |= "display:none" in value.replace(" ", "").lower()
         else:
             hidden |= value.lower() != "false"
     if name == "body":
-        return Element(name, False, False, False)
+        return Element(name, False, False, False, False)
     readers = parent.readers or hidden or bool(words & READER_WORDS)
+    side = name != "main" and (parent.side or name in SIDES or bool(names & SIDE_NAMES))
     if name in ("article", "main"):
-        return Element(name, not readers, readers, readers)
+        return Element(name, not (readers or side), readers or side, readers, side)
     outside = parent.outside or readers or name in OUTSIDE or bool(words & OUTSIDE_WORDS) or (name == "header" and not parent.article)
-    return Element(name, parent.article, outside, readers)
+    return Element(name, parent.article, outside, readers, side)
 
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks with text, in order, with white space tidied and references decoded."""
     found: list[Block] = []
-    open_elements = [Element("", False, False, False)]
+    open_elements = [Element("", False, False, False, False)]
     current, in_link, at, end = Block(False, False), False, 0, len(html)
 
     def add(text: str) -> None:
@@ -149,15 +159,14 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
-def first_label(block: Block, has_article: bool) -> str:
+def first_label(block: Block) -> str:
     """What the block's own properties decide."""
-    if block.outside or (has_article and not block.inside):
+    if block.outside:
         return OUT
     words = block.text.lower().split()
     stop_words = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    links = block.linked / len(block.text)
-    if links > MANY_LINKS:
-        return OPEN if block.inside else OUT
+    if block.linked / len(block.text) > MANY_LINKS:
+        return OUT
     if len(block.text) < SHORT:
         return OPEN
     if stop_words >= MANY_STOP_WORDS or (stop_words >= SOME_STOP_WORDS and len(block.text) >= LONG):
@@ -165,30 +174,37 @@ def first_label(block: Block, has_article: bool) -> str:
     return OPEN if block.inside or stop_words >= SOME_STOP_WORDS else OUT
 
 
+def _nearest(labels: list[str], places: list[int], in_article: bool) -> dict[int, str]:
+    """For each of these places the label of the nearest decided one among them, if any is decided.
+
+    Of two equally near the one after it counts, since headings lead their text. In an article text
+    counts before anything else that is equally near.
+    """
+    decided = [i for i in places if labels[i] != OPEN]
+    found, after = {}, 0
+    for i in places if decided else ():
+        while after < len(decided) and decided[after] < i:
+            after += 1
+        around = decided[max(after - 1, 0) : after + 1]
+        found[i] = labels[min(around, key=lambda j: (abs(i - j), in_article and labels[j] != IN, -j))]
+    return found
+
+
 def settle(labels: list[str], inside: list[bool]) -> list[bool]:
     """Give every open block the label of the nearest decided block.
 
-    Of two equally near the one after it counts, since headings lead their text. Open blocks of a
-    marked article stay: its edges count as text. So do those of a page with nothing decided.
+    Blocks of a marked article follow decided blocks of the article, and stay if it has none. So do
+    all open blocks of a page with nothing decided.
     """
-    decided = [i for i, label in enumerate(labels) if label != OPEN]
-    result, nearest = [], 0
-    for i, label in enumerate(labels):
-        while nearest < len(decided) and decided[nearest] < i:
-            nearest += 1
-        if label == OPEN and not inside[i]:
-            around = decided[max(nearest - 1, 0) : nearest + 1]
-            label = labels[min(around, key=lambda j: (abs(i - j), -j))] if around else IN
-        result.append(label == IN or (label == OPEN and inside[i]))
-    return result
+    article = [i for i, is_inside in enumerate(inside) if is_inside]
+    near = _nearest(labels, list(range(len(labels))), False) | dict.fromkeys(article, IN) | _nearest(labels, article, True)
+    return [(near.get(i, IN) if label == OPEN else label) == IN for i, label in enumerate(labels)]
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
     page = blocks(html or "")
-    has_article = any(b.inside and not b.outside for b in page)
-    labels = [first_label(b, has_article) for b in page]
-    kept = settle(labels, [b.inside for b in page])
+    kept = settle([first_label(b) for b in page], [b.inside and not b.outside for b in page])
     return "\n".join(b.text for b, keep in zip(page, kept) if keep)
 
 

@@ -26,6 +26,19 @@ def test_pages_without_marked_article():
     assert html_text.main_text(page) == f"Heading\n{LONG}.\nBrief.\n{LONG}!"
 
 
+def test_blocks_of_a_marked_article_are_judged_too():
+    links = "<ul>" + "".join(f"<li><a href=/{i}>Another story {i}</a></li>" for i in range(5)) + "</ul>"
+    page = f"<p>{LONG} first.</p><main><h1>Title</h1><p>{LONG}.</p><p>Brief.</p>{links}<p>All rights reserved</p></main>"
+    assert html_text.main_text(page) == f"{LONG} first.\nTitle\n{LONG}.\nBrief."
+
+
+@pytest.mark.parametrize("side", ["<aside>{}</aside>", '<div class="sidebar">{}</div>'])
+def test_teaser_in_a_sidebar_is_not_the_article(side):
+    teaser = side.format(f"<article><h3>Teaser</h3><p>{LONG}</p></article>")
+    assert html_text.main_text(f"<h1>Title</h1><p>{LONG}.</p>{teaser}") == f"Title\n{LONG}."
+    assert html_text.main_text(f'<div class="has-sidebar"><article><p>{LONG}!</p></article>{teaser}</div>') == f"{LONG}!"
+
+
 @pytest.mark.parametrize("html", [None, "", " ", "<a", '<div class="x', "<!-- x", "<script>a", "<p " + '"' * 20_001])
 def test_broken_pages_are_empty(html):
     assert html_text.main_text(html) == ""
