@@ -28,6 +28,10 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Elements whose content is no text of the page.
 SKIPPED = frozenset("script style noscript template textarea select svg math iframe object title head canvas audio video button".split())
+# Without a closing tag these run to the end of the page. Of others only the tag itself is dropped then.
+RAW = frozenset("script style textarea".split())
+# A second opening tag of these ends the first element.
+NEVER_NESTED = frozenset("button select".split())
 # Elements that end a block of text, and those of them that hold other blocks.
 CONTAINERS = frozenset("div section article main nav header footer aside form ul ol dl table tbody thead tfoot tr figure details dialog fieldset blockquote body menu".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre hr figcaption address caption summary legend option html".split())
@@ -108,6 +112,7 @@ def blocks(html: str) -> list[Block]:
     found: list[Block] = []
     open_elements = [Element("", False, False, False, False)]
     current, in_link, at, end = Block(False, False), False, 0, len(html)
+    unclosed: set[str] = set()  # names without a closing tag in the rest of the page
 
     def add(text: str) -> None:
         if text:
@@ -143,9 +148,14 @@ def blocks(html: str) -> list[Block]:
             elif name == "a":
                 in_link = False
         elif name in SKIPPED:
-            if not tag["rest"].endswith("/"):
-                closing = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
-                at = closing.end() if closing else (at if name == "head" else end)
+            if not tag["rest"].endswith("/") and name not in unclosed:
+                opening = "?" if name in NEVER_NESTED else ""
+                closing = re.compile(rf"</{opening}{name}\b[^>]*>", re.I).search(html, at)
+                if not closing:
+                    unclosed.add(name)
+                    at = end if name in RAW else at
+                elif closing[0].startswith("</"):
+                    at = closing.end()
             continue
         elif name in CONTAINERS:
             open_elements.append(_enter(name, tag["rest"], open_elements[-1]))

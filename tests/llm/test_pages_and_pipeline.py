@@ -39,6 +39,16 @@ def test_teaser_in_a_sidebar_is_not_the_article(side):
     assert html_text.main_text(f'<div class="has-sidebar"><article><p>{LONG}!</p></article>{teaser}</div>') == f"{LONG}!"
 
 
+@pytest.mark.parametrize("name", ["button", "select", "object", "video", "canvas", "svg", "noscript"])
+def test_text_after_an_unclosed_element_stays(name):
+    assert html_text.main_text(f"<p>{LONG}.</p><{name}><p>{LONG}!</p>") == f"{LONG}.\n{LONG}!"
+    assert html_text.main_text(f"<p>{LONG}.</p><{name}>no</{name}><p>{LONG}!</p>") == f"{LONG}.\n{LONG}!"
+
+
+def test_text_between_an_unclosed_button_and_the_next_stays():
+    assert html_text.main_text(f"<button><p>{LONG}.</p><button>no</button><p>{LONG}!</p>") == f"{LONG}.\n{LONG}!"
+
+
 @pytest.mark.parametrize("html", [None, "", " ", "<a", '<div class="x', "<!-- x", "<script>a", "<p " + '"' * 20_001])
 def test_broken_pages_are_empty(html):
     assert html_text.main_text(html) == ""
