@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm import decontamination, html_text, importance, line_dedup, mixing, quality_rules, simhash, substring_dedup, url_rules
+from curbside.llm import (
+    decontamination, html_text, importance, language_model, line_dedup, mixing, quality_rules, simhash, source_audit,
+    substring_dedup, url_rules, whitening,
+)
 from curbside.llm.common import cut_lineage
 from curbside.sources.tables import read_table
 
@@ -77,3 +80,24 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     return html_text.extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four whitened directions of largest variance.
+
+    ``deviation`` is null where it needs more than 64 bits.
+    """
+    white = whitening.whiten(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def source_word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of every source is from the other sources of its language, and by which terms."""
+    return source_audit.source_divergences(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a language model that learns from four fifths of them."""
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(5)) == 1
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"), (~held_out).alias("learns"))
+    return language_model.score_documents(docs, "learns")
