@@ -201,7 +201,8 @@ def score_documents(docs: DataFrame, learns: str, prior: float = PRIOR, block_by
         *[F.col(f"`{f.name}`").alias(f"_{i}") for i, f in enumerate(rest)],
         dealt.cast("int").alias("block"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"),
     )
-    asked = texts.select("block", "text", "learns").groupBy("block").applyInArrow(lambda texts: _ask(texts, blocks), ASKED)
+    # Both steps take the same columns, so that Spark deals the texts out once and reads them twice.
+    asked = texts.groupBy("block").applyInArrow(lambda texts: _ask(texts, blocks), ASKED)
     answers = asked.groupBy("part").applyInArrow(_answer, ANSWERED)
     scores = [(free_name(docs, name), kind) for name, kind in (x.split() for x in SCORES.split(", "))]
     names = [*(f.name for f in rest), *(name for name, _ in scores)]
