@@ -98,19 +98,27 @@ def _matrix(column: pa.Array, dims: int) -> np.ndarray:
 
 
 def _summed(vectors: DataFrame, dims: int, of: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum over all rows of what ``of`` makes of them; its size must not depend on the rows."""
+    """The sum over all rows of the matrix that ``of`` makes of them; its size must not depend on the rows.
+
+    Every task sums what it has. Lines of these matrices meet by number, so no task gets more than one line's worth.
+    """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             if batch.num_rows:
-                part = of(_matrix(batch.column(0), dims)).ravel()
+                part = of(_matrix(batch.column(0), dims))
                 total = part if total is None else total + part
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], names=["at", "value"])
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total.tolist())], names=["line", "values"])
+
+    def add(lines: pa.Table) -> pa.Table:
+        total = np.sum(lines["values"].to_pylist(), axis=0)
+        return pa.table({"line": lines["line"][:1], "values": pa.array([total.tolist()])})
 
-    rows = vectors.mapInArrow(partial, f"at int, value {kind}").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
-    return rows.sort_values("at")["value"].to_numpy()
+    schema = f"line int, values array<{kind}>"
+    rows = vectors.mapInArrow(partial, schema).groupBy("line").applyInArrow(add, schema).collect()
+    return np.array([row["values"] for row in sorted(rows, key=lambda row: row["line"])])
 
 
 def whiten(df: DataFrame, vector: str = "embedding", components: int = 4, scale: int = 256) -> DataFrame:
@@ -140,10 +148,9 @@ def whiten(df: DataFrame, vector: str = "embedding", components: int = 4, scale:
     if not n or not dims:
         return df.sparkSession.createDataFrame([], schema)
 
-    sums = _summed(fitted, dims, lambda x: x.sum(axis=0), "long")
+    sums = _summed(fitted, dims, lambda x: x.sum(axis=0, keepdims=True), "long")[0]
     mean = sums / n
-    squares = _summed(fitted, dims, lambda x: (x - mean).T @ (x - mean), "double")
-    covariance = squares.reshape(dims, dims) / n
+    covariance = _summed(fitted, dims, lambda x: (x - mean).T @ (x - mean), "double") / n
     variances, directions = leading_components((covariance + covariance.T) / 2, min(components, dims))
     real = variances > dims * EPS * np.trace(covariance)
     count, whitener = int(real.sum()), directions[:, real] / np.sqrt(variances[real])
@@ -151,7 +158,7 @@ def whiten(df: DataFrame, vector: str = "embedding", components: int = 4, scale:
         return df.sparkSession.createDataFrame([], schema)
     explained = variances[real] / np.trace(covariance)
     white = _summed(fitted, dims, lambda x: ((x - mean) @ whitener).T @ ((x - mean) @ whitener), "double")
-    error = float(np.abs(white.reshape(count, count) / n - np.eye(count)).max())
+    error = float(np.abs(white / n - np.eye(count)).max())
     sum_of_squares = sum(int(s) ** 2 for s in sums)
     high, low = sums >> 31, sums & (2**31 - 1)
 
