@@ -13,13 +13,14 @@ common among the items count as present, and only the rarer ones are looked up.
 from __future__ import annotations
 
 import math
+import pickle
 import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -202,19 +203,21 @@ def item_indexes(items: DataFrame, threshold: float) -> list:
     n_parts = math.ceil((weighted.agg(F.sum(F.size("terms"))).first()[0] or 0) / POSTINGS_PER_SHARD)
     context = items.sparkSession.sparkContext
     parts = (weighted.where(F.pmod("key", F.lit(n_parts)) == part).orderBy("key").collect() for part in range(n_parts))
-    return [context.broadcast(ItemIndex(rows, threshold)) for rows in parts if rows]
+    # As bytes that carry the class along, for executors without this package.
+    return [context.broadcast(cloudpickle.dumps(ItemIndex(rows, threshold))) for rows in parts if rows]
 
 
 def _leak_lister(index: Broadcast) -> Callable:
     names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = pickle.loads(index.value)
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch.column("text")):
-                for item, measures in index.value.leaks(text.as_py()).items():
+                for item, measures in items.leaks(text.as_py()).items():
                     rows.append(row)
-                    found.append((index.value.ids[item], *measures))
+                    found.append((items.ids[item], *measures))
             columns = [[f[i] for f in found] for i in range(4)]
             kinds = [pa.int64(), pa.float64(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows, pa.int64())), *map(pa.array, columns, kinds)], names=names)
@@ -224,8 +227,9 @@ def _leak_lister(index: Broadcast) -> Callable:
 
 def _leak_filter(index: Broadcast) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = pickle.loads(index.value)
         for batch in batches:
-            yield batch.filter(pa.array([not index.value.leaks(t.as_py()) for t in batch.column("text")], pa.bool_()))
+            yield batch.filter(pa.array([not items.leaks(t.as_py()) for t in batch.column("text")], pa.bool_()))
 
     return run
 

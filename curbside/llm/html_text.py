@@ -35,6 +35,7 @@ NEVER_NESTED = frozenset("button select".split())
 # Elements that end a block of text, and those of them that hold other blocks.
 CONTAINERS = frozenset("div section article main nav header footer aside form ul ol dl table tbody thead tfoot tr figure details dialog fieldset blockquote body menu".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre hr figcaption address caption summary legend option html".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Containers that never hold the article, and words in class, id or role that say the same.
 OUTSIDE = frozenset("nav footer aside form menu dialog".split())
 OUTSIDE_WORDS = frozenset(
@@ -43,6 +44,8 @@ OUTSIDE_WORDS = frozenset(
     " cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login search"
     " comment comments commentlist disqus respond reply replies share sharing social related recommended".split()
 )
+# Words that go with these in the name of an element. Within an article other words do not: a "login-guide" is text.
+NAME_FILLERS = frozenset("area bar block box button buttons container content form group icons inline inner item items link links list message post posts section slot text thread unit widget wrap wrapper".split())
 READER_WORDS = frozenset("comment comments commentlist disqus respond reply replies".split())
 # An <article> in one of these is a teaser. The names count only as a whole: "has-sidebar" marks whole pages.
 SIDES = frozenset("nav footer aside menu dialog".split())
@@ -59,7 +62,7 @@ STOP_WORDS = frozenset(
 
 LONG, SHORT = 200, 70  # characters
 MANY_STOP_WORDS, SOME_STOP_WORDS = 0.32, 0.25
-MANY_LINKS = 0.3
+MANY_LINKS, ALMOST_ALL_LINKS = 0.3, 0.9
 IN, OUT, OPEN = "in", "out", "open"
 
 
@@ -69,6 +72,7 @@ class Block:
 
     inside: bool
     outside: bool
+    heading: bool = False
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -91,7 +95,10 @@ def _enter(name: str, rest: str, parent: Element) -> Element:
     for attribute, *values in ATTRIBUTE.findall(rest) if rest else ():
         attribute, value = attribute.lower(), next((v for v in values if v), "")
         if attribute in ("class", "id", "role"):
-            words.update(w.lower() for w in NAME_PART.findall(value))
+            for whole in value.split():
+                parts = {w.lower() for w in NAME_PART.findall(whole)}
+                if not parent.article or parts <= OUTSIDE_WORDS | NAME_FILLERS:
+                    words |= parts
             names.update(value.lower().split())
         elif attribute == "style":
             hidden |= "display:none" in value.replace(" ", "").lower()
@@ -111,7 +118,7 @@ def blocks(html: str) -> list[Block]:
     """The page's blocks with text, in order, with white space tidied and references decoded."""
     found: list[Block] = []
     open_elements = [Element("", False, False, False, False)]
-    current, in_link, at, end = Block(False, False), False, 0, len(html)
+    current, in_link, heading, at, end = Block(False, False), False, False, 0, len(html)
     unclosed: set[str] = set()  # names without a closing tag in the rest of the page
 
     def add(text: str) -> None:
@@ -125,7 +132,7 @@ def blocks(html: str) -> list[Block]:
             current.text = " ".join(unescape("".join(current.pieces)).split())
             if current.text:
                 found.append(current)
-        return Block(open_elements[-1].article, open_elements[-1].outside)
+        return Block(open_elements[-1].article, open_elements[-1].outside, heading)
 
     while at < end:
         tag = TAG.search(html, at)
@@ -162,6 +169,7 @@ def blocks(html: str) -> list[Block]:
         elif name == "a":
             in_link = True
         if name in BLOCKS:
+            heading = name in HEADINGS and not tag["end"]
             current = close()
         elif name in ("br", "img", "wbr"):
             current.pieces.append(" " if name == "br" else "")
@@ -169,16 +177,26 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
-def first_label(block: Block) -> str:
-    """What the block's own properties decide."""
+def stop_word_share(block: Block) -> float:
+    words = block.text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+
+
+def first_label(block: Block, stop_words: float, known_language: bool = True) -> str:
+    """What the block's own properties decide.
+
+    In an article, text with links is still text; only blocks that are little else fall, and no headings.
+    Where no block of the page has function words, its language is unknown and length decides.
+    """
     if block.outside:
         return OUT
-    words = block.text.lower().split()
-    stop_words = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    if block.linked / len(block.text) > MANY_LINKS:
+    linked = block.linked / len(block.text)
+    if linked > (ALMOST_ALL_LINKS if block.inside else MANY_LINKS) and not (block.inside and block.heading):
         return OUT
     if len(block.text) < SHORT:
         return OPEN
+    if not known_language:
+        return IN
     if stop_words >= MANY_STOP_WORDS or (stop_words >= SOME_STOP_WORDS and len(block.text) >= LONG):
         return IN
     return OPEN if block.inside or stop_words >= SOME_STOP_WORDS else OUT
@@ -214,7 +232,9 @@ def settle(labels: list[str], inside: list[bool]) -> list[bool]:
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
     page = blocks(html or "")
-    kept = settle([first_label(b) for b in page], [b.inside and not b.outside for b in page])
+    shares = [stop_word_share(b) for b in page]
+    known_language = any(share >= SOME_STOP_WORDS and len(b.text) >= SHORT for b, share in zip(page, shares) if not b.outside)
+    kept = settle([first_label(b, share, known_language) for b, share in zip(page, shares)], [b.inside and not b.outside for b in page])
     return "\n".join(b.text for b, keep in zip(page, kept) if keep)
 
 

@@ -16,7 +16,9 @@ learned apart from the n-grams, and a document with one of them gets next to no
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
+from math import log
 from operator import eq
 
 import numpy as np
@@ -42,6 +44,8 @@ SCALE = 1 << 20
 # Taken off the log weight of toxic texts. No text without toxic words gets as low as half of it.
 TOXIC_LOSS = 20 * SCALE
 WORD = re.compile(r"\w{1,32}")
+# Evidence for a toxic word, which one harmless word in about ten million reaches by chance.
+SURE = 30
 
 
 def features(text: bytes) -> Iterator[np.ndarray]:
@@ -114,35 +118,59 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([found, pa.repeat(toxic, len(found))], names=["word", "toxic"])
 
 
-def toxic_evidence(examples: DataFrame) -> dict[str, float]:
-    """Words that toxic texts hold more often than others, with the log of how much more often.
+def _words_held(words: frozenset[str]) -> Callable:
+    """A task function that gives toxic and those of ``words`` that each text holds."""
 
-    ``examples`` has text and toxic (boolean). Copies of a text count once. Two standard errors are
-    taken off each log ratio, so that a word seen by chance in a few toxic texts proves little.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [sorted(distinct_words(text) & words) for text in _texts(batch)]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(held, pa.list_(pa.string()))], names=["toxic", "held"])
+
+    return run
+
+
+def evidence(toxic: int | Column, clean: int | Column, n_toxic: int, n_clean: int, log: Callable = F.log) -> float | Column:
+    """Twice the log likelihood ratio for a word that so many toxic and clean texts hold.
+
+    It tells how sure it is that toxic texts hold the word more often than others.
     """
-    texts = examples.select("text", "toxic").distinct()
-    sizes = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
-    toxic, clean = F.count_if("toxic") + 0.5, F.count_if(~F.col("toxic")) + 0.5
-    ratio = F.log(toxic / (sizes.get(True, 0) + 1)) - F.log(clean / (sizes.get(False, 0) + 1))
-    words = texts.mapInArrow(_list_words, "word string, toxic boolean").groupBy("word")
-    evidence = words.agg((ratio - 2 * F.sqrt(1 / toxic + 1 / clean)).alias("evidence")).where("evidence > 0")
-    return {row["word"]: row["evidence"] for row in evidence.collect()}
+    share = n_toxic / (n_toxic + n_clean)
+    small = 1e-9  # a count of 0 adds nothing
+    n = toxic + clean
+    return 2 * (toxic * log((toxic + small) / (n * share)) + clean * log((clean + small) / (n * (1 - share))))
 
 
 def toxic_words(examples: DataFrame, held_out: DataFrame) -> frozenset[str]:
-    """The words that mark a text as toxic: those whose evidence parts held-out toxic texts from others best."""
-    evidence = toxic_evidence(examples)
+    """The words that mark a text as toxic, learned from ``examples`` and confirmed on ``held_out``.
 
-    def strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [max((evidence.get(w, 0.0) for w in distinct_words(text)), default=0.0) for text in _texts(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.float64())], names=["toxic", "evidence"])
-
-    found = held_out.select("text", "toxic").mapInArrow(strongest, "toxic boolean, evidence double").toPandas()
-    toxic = found["toxic"].to_numpy(bool)
-    harmless = -found["evidence"].to_numpy(float)
-    limit = -dividing_weight(harmless[~toxic], harmless[toxic])
-    return frozenset(word for word, value in evidence.items() if value > limit)
+    Both have text and toxic (boolean); copies of a text count once. Thousands of words are tried, so
+    one needs evidence that none reaches by chance, and most texts that hold it must be toxic. The
+    strongest words come first. Each later one must show as much in the toxic texts that hold none of
+    those before it, so the common words of a few texts that resemble each other are not learned.
+    """
+    texts = examples.select("text", "toxic").distinct()
+    sizes = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
+    n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
+    if not n_toxic or not n_clean:
+        return frozenset()
+    words = texts.mapInArrow(_list_words, "word string, toxic boolean").groupBy("word")
+    counted = words.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")).where("toxic > clean")
+    strong = counted.where(evidence(F.col("toxic"), F.col("clean"), n_toxic, n_clean) >= SURE)
+    clean = {row["word"]: row["clean"] for row in strong.collect()}
+    held_schema = "toxic boolean, held array<string>"
+    # At most one row for each labelled toxic text.
+    unexplained = [set(row["held"]) for row in texts.where("toxic").mapInArrow(_words_held(frozenset(clean)), held_schema).collect()]
+    chosen: set[str] = set()
+    while True:
+        left = Counter(word for held in unexplained for word in held)
+        best = max(left, key=lambda word: (left[word] - clean[word], word), default=None)
+        if best is None or evidence(left[best], clean[best], n_toxic, n_clean, log) < SURE:
+            break
+        chosen.add(best)
+        unexplained = [held for held in unexplained if best not in held]
+    found = held_out.select("text", "toxic").distinct().mapInArrow(_words_held(frozenset(chosen)), held_schema)
+    confirmed = found.select("toxic", F.explode("held").alias("word")).groupBy("word").agg(F.avg(F.col("toxic").cast("int")).alias("share"))
+    return frozenset(row["word"] for row in confirmed.where("share > 0.5").collect())
 
 
 def gumbel_noise(ids: np.ndarray, seed: int) -> np.ndarray:

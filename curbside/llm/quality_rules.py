@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.common import WHITESPACE, cut_lineage, words
+from curbside.llm.common import WHITESPACE, cut_lineage, free_name, words
 
 
 def _text_statistics(docs: DataFrame) -> DataFrame:
@@ -32,16 +32,16 @@ def _text_statistics(docs: DataFrame) -> DataFrame:
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.transform("lines", lambda x: F.struct(F.xxhash64(_normal_line(x)).alias("line"), F.length(x).alias("chars"))).alias("lines"),
+        F.transform("lines", lambda x: F.struct(_line_hash(F.col("source"), x).alias("line"), F.length(x).alias("chars"))).alias("lines"),
         F.sort_array(windows).alias("windows"),
     )
     repeated = counted.withColumn("places", F.sort_array(F.transform(F.filter("windows", _has_equal_neighbour), lambda w: w["at"])))
     return repeated.withColumn("n_repeat_words", _covered(F.col("places"))).drop("windows", "places")
 
 
-def _normal_line(line: Column) -> Column:
-    """Lower case, with every run of white space, digits and punctuation as one space."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[\s\d\p{Punct}]+", " "))
+def _line_hash(source: Column, line: Column) -> Column:
+    """One number for a source and a line in lower case, with runs of white space, digits and punctuation as one space."""
+    return F.xxhash64(source.isNull(), source, F.trim(F.regexp_replace(F.lower(line), r"[\s\d\p{Punct}]+", " ")))
 
 
 def _has_equal_neighbour(window: Column, i: Column) -> Column:
@@ -60,44 +60,48 @@ def _characters(lines: str) -> Column:
     return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line["chars"])
 
 
-def frequent_lines(stats: DataFrame, min_documents: int, max_share: float) -> DataFrame:
-    """Per source, the hashes of the lines that too many different documents hold.
+def frequent_lines(stats: DataFrame, min_documents: int) -> DataFrame:
+    """doc_id, content and the hashes of the document's lines that many different texts of its source hold.
 
-    Exact copies of a text count as one document, so a much-copied article is no boilerplate.
-    The list is short for any corpus: a source has at most (lines per document / max_share) of
-    these lines.
+    Documents without such lines have no row. Exact copies of a text count as one, so a much-copied
+    article is no boilerplate.
     """
-    held = stats.select("source", "content", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
-    per_line = held.groupBy("source", "line").agg(F.count_distinct("content").alias("n_holding"))
-    sizes = stats.groupBy(F.col("source").alias("of")).agg(F.count("*").alias("n_docs"))
-    above = (F.col("n_holding") >= min_documents) & (F.col("n_holding") > F.col("n_docs") * max_share)
-    return (
-        per_line.where(F.col("n_holding") >= min_documents)
-        .join(sizes, F.col("source").eqNullSafe(F.col("of")))
-        .where(above)
-        .groupBy("of").agg(F.collect_list("line").alias("frequent"))
-    )
+    held = stats.select("doc_id", "content", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
+    shared = held.select("line", "content").distinct().groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+    return held.join(shared, "line").groupBy(F.col("doc_id").alias("of_doc"), F.col("content").alias("of_content")).agg(F.collect_set("line").alias("frequent"))
 
 
-def judge_documents(docs: DataFrame, min_documents: int = 50, max_share: float = 0.01, min_left: float = 0.3) -> DataFrame:
+def judge_documents(docs: DataFrame, min_documents: int = 20, min_left: float = 0.3) -> DataFrame:
     """Word and line statistics of every document and whether it is kept.
 
     ``base_failed``: under 50 words, or over half of the words lie in three-word windows that
-    the text repeats. Otherwise a document is rejected when its lines that are not frequent in
-    its source hold less than ``min_left`` of its characters. A null text has no words and
-    fails. A null source is a source like any other. Repeated rows give repeated results.
+    the text repeats. Otherwise a document is rejected when less than ``min_left`` of its characters
+    are left without the lines that ``min_documents`` different texts of its source hold. This limit is
+    the same for small and large sources. ``boilerplate`` has the hashes of these lines.
+
+    A null text has no words and fails. A null source is a source like any other. Repeated rows give
+    repeated results. Texts of any length are judged whole. An empty table gives an empty result.
     """
     stats = cut_lineage(_text_statistics(docs))
-    frequent = frequent_lines(stats, min_documents, max_share)
-    judged = stats.join(frequent, stats["source"].eqNullSafe(frequent["of"]), "left").withColumn(
-        "left_lines",
-        F.filter("lines", lambda x: ~F.array_contains(F.coalesce("frequent", F.array().cast("array<bigint>")), x["line"])),
-    )
+    frequent = frequent_lines(stats, min_documents)
+    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("content") == F.col("of_content"))
+    judged = stats.join(frequent, same, "left").withColumn("boilerplate", F.coalesce("frequent", F.array().cast("array<bigint>")))
+    judged = judged.withColumn("left_lines", F.filter("lines", lambda x: ~F.array_contains("boilerplate", x["line"])))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     share_left = _characters("left_lines") / F.greatest(_characters("lines"), F.lit(1))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"),
         (~base_failed & (share_left >= min_left)).alias("kept"),
-        share_left.alias("share_left"),
+        share_left.alias("share_left"), "content", "boilerplate",
     )
+
+
+def clean_documents(docs: DataFrame, min_documents: int = 20, min_left: float = 0.3) -> DataFrame:
+    """The documents that ``judge_documents`` keeps, without their boilerplate lines; other columns stay."""
+    verdicts = judge_documents(docs.select("doc_id", "source", "text"), min_documents, min_left).where("kept")
+    key, content, lines = (free_name(docs, name) for name in ("of_doc", "of_content", "boilerplate"))
+    verdicts = verdicts.select(F.col("doc_id").alias(key), F.col("content").alias(content), F.col("boilerplate").alias(lines)).distinct()
+    kept = docs.join(verdicts, F.col("doc_id").eqNullSafe(F.col(key)) & (F.xxhash64("text") == F.col(content)))
+    left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(lines, _line_hash(F.col("source"), line)))
+    return kept.withColumn("text", F.array_join(left, "\n")).select(docs.columns)

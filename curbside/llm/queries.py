@@ -39,7 +39,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and the verdict of the quality rules."""
-    return quality_rules.judge_documents(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    return quality_rules.judge_documents(read_table(spark, folder, "documents").select("doc_id", "source", "text")).drop("content", "boilerplate")
 
 
 def importance_selection(spark: SparkSession, folder: str) -> DataFrame:

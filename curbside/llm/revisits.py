@@ -49,14 +49,19 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Returns record_id, url, response_id, outcome, headers and body. The outcome is ``resolved``;
     ``changed`` when the validators disagree (the earlier response is named, but lends nothing);
     or ``missing`` when the URL has no earlier full response. A revisit without validators takes
-    what it finds. Null URLs or times match nothing. A null header list is an empty one.
+    what it finds. Null URLs or times match nothing. A null header list is an empty one. Repeated
+    revisits, and those without record_id, give a row each. Full responses are known by their
+    record_id: those that share one count as one, and those without lend nothing. An empty table
+    gives an empty result.
 
     The as-of search runs within hours of one URL, and each hour starts from the last response of
     the hours before, so a URL that is fetched all the time is no single task's work. Bodies join
     by record_id only after that.
     """
-    slim = records.where(F.col("status").isin(200, 304)).select(
-        "record_id", "url", "fetched_at", (F.col("status") == 200).alias("full"),
+    none = F.array().cast(HEADERS)
+    full = F.col("status") == 200
+    slim = records.where((full & F.col("record_id").isNotNull()) | (F.col("status") == 304)).select(
+        "record_id", "url", "fetched_at", full.alias("full"), F.when(~full, F.coalesce("headers", none)).alias("update"),
         canonical_url(F.col("url")).alias("page"), F.date_trunc("hour", "fetched_at").alias("hour"),
         F.struct(F.regexp_replace(header("headers", "etag"), r"^\s*W/", "").alias("etag"), header("headers", "last-modified").alias("modified")).alias("validators"),
     )
@@ -75,16 +80,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         own["modified"].isNotNull(), own["modified"].eqNullSafe(other["modified"])
     ).otherwise(True)
     outcome = F.when(F.col("found").isNull(), "missing").when(agree, "resolved").otherwise("changed")
-    links = matched.select("record_id", "url", F.col("found.record_id").alias("response_id"), outcome.alias("outcome"))
+    links = matched.select("record_id", "url", F.col("found.record_id").alias("response_id"), outcome.alias("outcome"), "update")
     lost = slim.where(~F.col("full") & (F.col("page").isNull() | F.col("fetched_at").isNull()))
-    links = links.unionByName(lost.select("record_id", "url", F.lit(None).cast("long").alias("response_id"), F.lit("missing").alias("outcome")))
+    links = links.unionByName(lost.select("record_id", "url", F.lit(None).cast("long").alias("response_id"), F.lit("missing").alias("outcome"), "update"))
 
-    none = F.array().cast(HEADERS)
-    updates = records.where(F.col("status") == 304).select(F.col("record_id").alias("update_id"), F.coalesce("headers", none).alias("update"))
-    bodies = records.where(F.col("status") == 200).select(F.col("record_id").alias("stored_id"), F.coalesce("headers", none).alias("stored"), "body")
+    bodies = records.where(full).select(F.col("record_id").alias("stored_id"), F.coalesce("headers", none).alias("stored"), "body").dropDuplicates(["stored_id"])
     resolved = F.col("outcome") == "resolved"
     return (
-        links.join(updates, F.col("record_id") == F.col("update_id"))
-        .join(bodies, resolved & (F.col("response_id") == F.col("stored_id")), "left")
+        links.join(bodies, resolved & (F.col("response_id") == F.col("stored_id")), "left")
         .select("record_id", "url", "response_id", "outcome", F.when(resolved, merge_headers(F.col("stored"), F.col("update"))).otherwise(F.col("update")).alias("headers"), "body")
     )

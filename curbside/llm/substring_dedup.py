@@ -121,10 +121,11 @@ def _by_document(keys: DataFrame, held: DataFrame, only: Column | None = None) -
 
 
 def _exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents whose whole text an earlier document has."""
+    """The documents whose whole text an earlier document has, in every row where rows share a doc_id."""
     marked = docs.select(F.col("doc_id").alias("of_doc"), F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"))
     firsts = marked.groupBy("h1", "h2").agg(F.min("of_doc").alias("first"))
-    return marked.join(firsts, ["h1", "h2"]).where(F.col("of_doc") > F.col("first")).select("of_doc").distinct()
+    later = marked.join(firsts, ["h1", "h2"]).groupBy("of_doc").agg(F.min(F.col("of_doc") > F.col("first")).alias("is_later"))
+    return later.where("is_later").select("of_doc")
 
 
 def _word_remover(window: int) -> Callable:

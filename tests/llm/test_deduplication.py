@@ -116,3 +116,10 @@ def test_empty_tables(docs):
     none = docs.where("false")
     for result in (line_dedup.drop_shared_lines(none), substring_dedup.drop_repeated_passages(none), simhash.group_near_copies(none), simhash.keep_one_of_each_group(none)):
         assert result.count() == 0
+
+
+def test_rows_that_share_an_id_keep_their_unique_text(spark):
+    words = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(1, words("a")), (2, words("a")), (2, words("b")), (3, words("a")), (3, words("a"))]
+    got = substring_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == sorted([(1, words("a")), (2, ""), (2, words("b")), (3, ""), (3, "")])

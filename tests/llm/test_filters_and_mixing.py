@@ -2,6 +2,8 @@
 
 import random
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -33,6 +35,30 @@ def test_documents_of_frequent_lines_are_rejected(spark):
     assert kept == {r[0] for r in rows} - set(range(0, 100, 10))
 
 
+def test_boilerplate_is_rejected_in_sources_of_any_size(spark):
+    """Documents made of one notice, next to none, some or many others of their source; verdicts against brute force."""
+    rng = random.Random(6)
+    own = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    notice, rows = own(60), []
+    for source, others in (("small", 0), ("middle", 300), ("large", 1200), (None, 50)):
+        rows += [(len(rows) + i, source, f"{notice}\n{own(2)}") for i in range(40)]
+        rows += [(len(rows) + i, source, own(60)) for i in range(others)]
+    rows += [(len(rows) + i, "copies", own(60) if i % 2 else rows[-1][2]) for i in range(30)] + [(1, "small", rows[1][2])]
+    schema = "doc_id long, source string, text string"
+    docs = spark.createDataFrame(rows, schema).repartition(3)
+    texts = defaultdict(set)
+    for _, source, text in rows:
+        for line in text.split("\n"):
+            texts[source, line].add(text)
+    boilerplate = lambda source, line: len(texts[source, line]) >= 20
+    left = lambda source, text: [x for x in text.split("\n") if not boilerplate(source, x)]
+    expected = sorted(i for i, source, text in rows if sum(map(len, left(source, text))) >= 0.3 * len(text.replace("\n", "")))
+    assert sorted(r.doc_id for r in quality_rules.judge_documents(docs).where("kept").collect()) == expected
+    mixed = spark.createDataFrame([(i, "s", f"{own(60)}\n{notice}\nlast") for i in range(25)], schema)
+    assert {r.text.count("\n") for r in quality_rules.clean_documents(mixed).collect()} == {0}
+    assert quality_rules.judge_documents(docs.where("false")).count() == 0
+
+
 def test_importance_filter_on_held_out_labels(spark):
     rng = random.Random(3)
     stems = ["ther", "ing", "and", "tion", "st", "re", "on", "at", "en", "ly"]
@@ -68,6 +94,19 @@ def test_toxic_documents_are_not_selected(spark):
     assert len(selected) > 0.95 * sum(not toxic for *_, toxic in rows)
 
 
+def test_common_words_of_similar_toxic_texts_are_not_toxic(spark):
+    """Half of the made-up toxic texts are versions of one report, whose harmless words no other text has."""
+    rng = random.Random(9)
+    prose = lambda: " ".join(rng.choice("thering andtion stone reading enter only".split()) + rng.choice("abcdef") for _ in range(60))
+    report = " ".join(f"word{i}" for i in range(40))
+    rows = [(f"{prose()} {report if i % 2 else ''} {rng.choice(['blorghead', 'snivwit'])} {i}", True) for i in range(120)]
+    rows += [(prose() + f" {i}", False) for i in range(600)]
+    rng.shuffle(rows)
+    halves = [spark.createDataFrame(rows[i::2], "text string, toxic boolean") for i in (0, 1)]
+    assert importance.toxic_words(*halves) == {"blorghead", "snivwit"}
+    assert importance.toxic_words(halves[0].where("not toxic"), halves[1]) == frozenset()
+
+
 def test_kth_largest(spark):
     values = [5, 5, -3, 10**12, 0, 5, -(10**12)]
     df = spark.createDataFrame([(v,) for v in values], "v long")
@@ -107,6 +146,15 @@ def test_leaks_are_found_whole_and_edited(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(0, 40, 2)}
 
 
+def test_leaks_are_found_without_the_package_on_the_executors(spark, tmp_path):
+    """The search index must bring its class along; a fresh Python without this package unpacks it."""
+    items = spark.createDataFrame([(1, "where do the seven herons sleep in winter", "under the old stone bridge")], "item_id long, question string, answer string")
+    (tmp_path / "index").write_bytes(decontamination.item_indexes(items, 0.6)[0].value)
+    code = "import pickle, sys; sys.path = [p for p in sys.path if 'site-packages' in p or 'lib' in p]; index = pickle.load(open('index', 'rb')); assert 'curbside' not in sys.modules; print(index.ids)"
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env={"PATH": ""}, capture_output=True, text=True)
+    assert done.stdout.strip() == "[1]", done.stderr
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "block"), ("example.com", "/a/", "allow"), ("www.example.com", "/a/b", "block"), ("ample.com", "/", "block")]
     urls = [

@@ -32,6 +32,25 @@ def test_blocks_of_a_marked_article_are_judged_too():
     assert html_text.main_text(page) == f"{LONG} first.\nTitle\n{LONG}.\nBrief."
 
 
+def test_linked_text_of_an_article_stays():
+    linked = f'<p>See <a href="/1">this long story about the port of the city</a> and <a href="/2">what came of it</a>, {LONG[:60]}.</p>'
+    page = f'<article><h2><a href="/">A headline that is a link</a></h2><p>{LONG}.</p>{linked}</article>'
+    text = html_text.main_text(page)
+    assert text.startswith("A headline that is a link\n") and "See this long story" in text
+
+
+@pytest.mark.parametrize("text", ["Сегодня утром в порту города открылась новая выставка, которую посетили сотни жителей и гостей", "今天早上港口城市举办了一个新的展览吸引了数百名居民和游客前来参观展览将持续到下个月底届时还会有音乐会和讲座活动欢迎大家踊跃参加并带上家人朋友一起来感受海洋文化的魅力"])
+def test_pages_in_unknown_languages(text):
+    menu = "<ul>" + "".join(f"<li><a href=/{i}>{text[i:i + 6]}</a></li>" for i in range(5)) + "</ul>"
+    assert html_text.main_text(f"{menu}<p>{text}</p><p>{text}!</p>{menu}") == f"{text}\n{text}!"
+
+
+@pytest.mark.parametrize("name, stays", [("login-guide", True), ("social-history", True), ("ad-slot", False), ("share-buttons", False), ("newsletter signup", False)])
+def test_class_names_within_an_article_count_as_a_whole(name, stays):
+    page = f'<article><p>{LONG}.</p><section class="{name}"><p>{LONG}!</p></section></article>'
+    assert html_text.main_text(page) == (f"{LONG}.\n{LONG}!" if stays else f"{LONG}.")
+
+
 @pytest.mark.parametrize("side", ["<aside>{}</aside>", '<div class="sidebar">{}</div>'])
 def test_teaser_in_a_sidebar_is_not_the_article(side):
     teaser = side.format(f"<article><h3>Teaser</h3><p>{LONG}</p></article>")
@@ -83,6 +102,16 @@ def test_revisits_find_the_latest_earlier_response(spark):
     assert [tuple(h) for h in got[2].headers] == [("Server", "one"), ("etag", 'W/"v1"'), ("expires", "new")]
 
 
+def test_repeated_and_nameless_revisits_give_a_row_each(spark):
+    at = datetime.datetime(2024, 1, 1)
+    stored, revisit = (1, "http://a.com/x", at, 200, [], "body"), (2, "http://a.com/x", at, 304, None, None)
+    schema = "record_id long, url string, fetched_at timestamp, status int, headers array<struct<name:string,value:string>>, body string"
+    records = spark.createDataFrame([stored, stored, revisit, revisit, (None, *revisit[1:]), (None, *stored[1:]), (3, "http://a.com/x", at, 304, None, None)], schema)
+    got = [(r.record_id, r.response_id, r.body) for r in revisits.resolve_revisits(records).collect()]
+    assert sorted(got, key=str) == [(2, 1, "body"), (2, 1, "body"), (3, 1, "body"), (None, None, None)]
+    assert revisits.resolve_revisits(records.where("false")).count() == 0
+
+
 def test_pipeline_stages_keep_the_document_columns(spark):
     folder = f"{data_dir()}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
