@@ -9,8 +9,8 @@ Gumbel noise, which needs one pass and no sequential draws.
 The features are runs of four bytes, which carry over to words never seen before and to any
 language, and pairs of neighbouring words, told apart only by whether a word follows itself.
 
-A few insults hardly change the mean over a long text. Words that mark toxic text are therefore
-learned apart from the n-grams, and a document with one of them gets next to no weight.
+A few insults hardly change the mean over a long text. How words begin that mark toxic text is therefore
+learned apart from the n-grams, and a document with too many of such words gets next to no weight.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from math import log
 from operator import eq
 
 import numpy as np
@@ -41,10 +40,14 @@ NEUTRAL = 100
 SHARPNESS = 500
 # Log weights are summed as whole multiples of 2**-20, so that every pass gets the same total.
 SCALE = 1 << 20
-# Taken off the log weight of toxic texts. No text without toxic words gets as low as half of it.
+# Taken off the log weight of toxic texts. No other text gets as low as half of it.
 TOXIC_LOSS = 20 * SCALE
 WORD = re.compile(r"\w{1,32}")
-# Evidence for a toxic word, which one harmless word in about ten million reaches by chance.
+# Toxic words are told by their first letters, so that their other forms are known too.
+BEGINNINGS = range(3, 9)
+# A text uses a beginning if one in so many of its words has it; single finds in long texts prove nothing.
+RARE = 300
+# Evidence for a toxic beginning, which one harmless one in about ten million reaches by chance.
 SURE = 30
 
 
@@ -106,71 +109,76 @@ def log_weight(text: bytes, ratios: np.ndarray) -> int:
     return total // n
 
 
-def distinct_words(text: bytes) -> set[str]:
+def text_words(text: bytes) -> list[str]:
     """The words of a text in lower case; longer runs of letters count in pieces of 32."""
-    return set(WORD.findall(text.decode("utf-8", "ignore").lower()))
+    return WORD.findall(text.decode("utf-8", "ignore").lower())
 
 
-def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def usual_beginnings(text: bytes) -> set[str]:
+    """The beginnings that at least one in ``RARE`` of the text's words has."""
+    words = text_words(text)
+    found = Counter(word[:n] for word in words for n in BEGINNINGS if n <= len(word))
+    return {beginning for beginning, count in found.items() if count * RARE >= len(words)}
+
+
+def _list_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, toxic in zip(_texts(batch), batch.column("toxic")):
-            found = pa.array(list(distinct_words(text)), pa.string())
-            yield pa.RecordBatch.from_arrays([found, pa.repeat(toxic, len(found))], names=["word", "toxic"])
+            found = pa.array(list(usual_beginnings(text)), pa.string())
+            yield pa.RecordBatch.from_arrays([found, pa.repeat(toxic, len(found))], names=["beginning", "toxic"])
 
 
-def _words_held(words: frozenset[str]) -> Callable:
-    """A task function that gives toxic and those of ``words`` that each text holds."""
+def toxic_beginnings(examples: DataFrame, held_out: DataFrame) -> frozenset[str]:
+    """Beginnings of words that toxic texts use more than others, learned from ``examples`` and confirmed on ``held_out``.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = [sorted(distinct_words(text) & words) for text in _texts(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(held, pa.list_(pa.string()))], names=["toxic", "held"])
+    Both have text and toxic (boolean); copies of a text count once. Thousands of beginnings are tried,
+    so one needs evidence (twice the log likelihood ratio) that none reaches by chance. In both
+    sets most texts that use it must be toxic.
+    """
+    texts = examples.select("text", "toxic").distinct()
+    share = texts.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    if not share or share == 1:
+        return frozenset()
 
-    return run
+    def used(texts: DataFrame) -> DataFrame:
+        found = texts.mapInArrow(_list_beginnings, "beginning string, toxic boolean").groupBy("beginning")
+        return found.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")).where("toxic > clean")
 
+    n = F.col("toxic") + F.col("clean")
+    evidence = F.col("toxic") * F.log(F.col("toxic") / (n * share)) + F.col("clean") * F.log(F.greatest("clean", F.lit(1)) / (n * (1 - share)))
+    learned = used(texts).where(2 * evidence >= SURE).select("beginning")
+    confirmed = learned.join(used(held_out.select("text", "toxic").distinct()), "beginning", "left_semi")
+    return frozenset(row["beginning"] for row in confirmed.collect())
 
-def evidence(toxic: int | Column, clean: int | Column, n_toxic: int, n_clean: int, log: Callable = F.log) -> float | Column:
-    """Twice the log likelihood ratio for a word that so many toxic and clean texts hold.
 
-    It tells how sure it is that toxic texts hold the word more often than others.
-    """
-    share = n_toxic / (n_toxic + n_clean)
-    small = 1e-9  # a count of 0 adds nothing
-    n = toxic + clean
-    return 2 * (toxic * log((toxic + small) / (n * share)) + clean * log((clean + small) / (n * (1 - share))))
+class ToxicShare(dict):
+    """Tells the share of a text's words that begin like toxic ones; remembers the words it has seen."""
 
+    def __init__(self, beginnings: frozenset[str]):
+        self.beginnings = beginnings
 
-def toxic_words(examples: DataFrame, held_out: DataFrame) -> frozenset[str]:
-    """The words that mark a text as toxic, learned from ``examples`` and confirmed on ``held_out``.
+    def __missing__(self, word: str) -> bool:
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = found = any(word[:n] in self.beginnings for n in BEGINNINGS)
+        return found
 
-    Both have text and toxic (boolean); copies of a text count once. Thousands of words are tried, so
-    one needs evidence that none reaches by chance, and most texts that hold it must be toxic. The
-    strongest words come first. Each later one must show as much in the toxic texts that hold none of
-    those before it, so the common words of a few texts that resemble each other are not learned.
-    """
-    texts = examples.select("text", "toxic").distinct()
-    sizes = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
-    n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
-    if not n_toxic or not n_clean:
-        return frozenset()
-    words = texts.mapInArrow(_list_words, "word string, toxic boolean").groupBy("word")
-    counted = words.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")).where("toxic > clean")
-    strong = counted.where(evidence(F.col("toxic"), F.col("clean"), n_toxic, n_clean) >= SURE)
-    clean = {row["word"]: row["clean"] for row in strong.collect()}
-    held_schema = "toxic boolean, held array<string>"
-    # At most one row for each labelled toxic text.
-    unexplained = [set(row["held"]) for row in texts.where("toxic").mapInArrow(_words_held(frozenset(clean)), held_schema).collect()]
-    chosen: set[str] = set()
-    while True:
-        left = Counter(word for held in unexplained for word in held)
-        best = max(left, key=lambda word: (left[word] - clean[word], word), default=None)
-        if best is None or evidence(left[best], clean[best], n_toxic, n_clean, log) < SURE:
-            break
-        chosen.add(best)
-        unexplained = [held for held in unexplained if best not in held]
-    found = held_out.select("text", "toxic").distinct().mapInArrow(_words_held(frozenset(chosen)), held_schema)
-    confirmed = found.select("toxic", F.explode("held").alias("word")).groupBy("word").agg(F.avg(F.col("toxic").cast("int")).alias("share"))
-    return frozenset(row["word"] for row in confirmed.where("share > 0.5").collect())
+    def of(self, text: bytes) -> float:
+        words = text_words(text) if self.beginnings else []
+        return sum(map(self.__getitem__, words)) / max(len(words), 1)
+
+
+def toxic_limit(beginnings: frozenset[str], held_out: DataFrame) -> float:
+    """The share of toxic words that parts held-out toxic texts from others best."""
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic = ToxicShare(beginnings)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array([toxic.of(text) for text in _texts(batch)], pa.float64())], names=["toxic", "share"])
+
+    found = held_out.select("text", "toxic").mapInArrow(shares, "toxic boolean, share double").toPandas()
+    toxic, clean = (-found.loc[found["toxic"] == side, "share"].to_numpy(float) for side in (True, False))
+    return -dividing_weight(clean, toxic) if beginnings else np.inf
 
 
 def gumbel_noise(ids: np.ndarray, seed: int) -> np.ndarray:
@@ -182,14 +190,11 @@ def gumbel_noise(ids: np.ndarray, seed: int) -> np.ndarray:
     return np.round(-np.log(-np.log(uniform)) * SCALE).astype(np.int64)
 
 
-def _weigher(ratios: np.ndarray, toxic: frozenset[str], seed: int, weight: str, rank: str) -> Callable:
-    def weigh_text(text: bytes) -> int:
-        is_toxic = bool(toxic) and not toxic.isdisjoint(distinct_words(text))
-        return log_weight(text, ratios) - TOXIC_LOSS * is_toxic
-
+def _weigher(ratios: np.ndarray, beginnings: frozenset[str], limit: float, seed: int, weight: str, rank: str) -> Callable:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic = ToxicShare(beginnings)
         for batch in batches:
-            weights = np.array([weigh_text(text) for text in _texts(batch)], np.int64)
+            weights = np.array([log_weight(text, ratios) - TOXIC_LOSS * (toxic.of(text) > limit) for text in _texts(batch)], np.int64)
             noise = gumbel_noise(batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False), seed)
             new = [pa.array(weights), pa.array(SHARPNESS * weights + noise)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, weight, rank])
@@ -239,8 +244,8 @@ class TargetSampler:
 
     ``labels`` (doc_id, quality 0 or 1 and, if known, toxic 0 or 1) is read up to ``max_labels``
     rows, chosen by a hash of their id. A document is good if its quality is 1 and it is not toxic.
-    Half of the good ones are the target text, and half of the toxic ones show which words are
-    toxic. All others set the weight from which on a document counts as fit. The raw model, the
+    Half of the good ones are the target text, and half of the toxic ones show how toxic words
+    begin. All others set the weight from which on a document counts as fit. The raw model, the
     number of fit documents and the selection cover every document: as many are selected as are fit.
     """
 
@@ -260,7 +265,8 @@ class TargetSampler:
         examples, held_out = labelled.where("is_example"), labelled.where("not is_example")
         self.seed = seed
         self.ratios = log_ratios(feature_counts(examples.where("good")), feature_counts(docs))
-        self.toxic = toxic_words(examples, held_out)
+        self.toxic = toxic_beginnings(examples, held_out)
+        self.toxic_limit = toxic_limit(self.toxic, held_out)
         weighed = self.weigh(held_out.select("doc_id", "text", "good")).select("good", "weight").toPandas()
         good, bad = (weighed.loc[weighed["good"] == side, "weight"].to_numpy(float) for side in (True, False))
         self.fit_from = max(dividing_weight(good, bad), -TOXIC_LOSS / 2)
@@ -271,7 +277,7 @@ class TargetSampler:
     def weigh(self, docs: DataFrame, weight: str = "weight", rank: str = "rank") -> DataFrame:
         """Add each document's log weight and its rank (sharpened weight plus noise), in units of 2**-20."""
         schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields), f"`{weight}` long, `{rank}` long"])
-        return docs.mapInArrow(_weigher(self.ratios, self.toxic, self.seed, weight, rank), schema)
+        return docs.mapInArrow(_weigher(self.ratios, self.toxic, self.toxic_limit, self.seed, weight, rank), schema)
 
     def selected(self, rank: str = "rank") -> Column:
         return F.col(rank) >= F.lit(self.cut) if self.cut is not None else F.lit(False)
@@ -281,7 +287,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000
     """doc_id, log_weight (target over raw, per feature) and selected for every row.
 
     An empty or null text is weighed as a single blank. A row whose rank ties with the last
-    selected one is selected too. Without labelled good text every document without toxic words is
+    selected one is selected too. Without labelled good text every document that isn't toxic is
     selected.
     """
     sampler = TargetSampler(docs, labels, max_labels, seed)

@@ -94,17 +94,20 @@ def test_toxic_documents_are_not_selected(spark):
     assert len(selected) > 0.95 * sum(not toxic for *_, toxic in rows)
 
 
-def test_common_words_of_similar_toxic_texts_are_not_toxic(spark):
-    """Half of the made-up toxic texts are versions of one report, whose harmless words no other text has."""
+def test_toxic_words_are_known_by_their_beginnings(spark):
+    """Made-up insults in ever new forms; others use the same letters now and then."""
     rng = random.Random(9)
-    prose = lambda: " ".join(rng.choice("thering andtion stone reading enter only".split()) + rng.choice("abcdef") for _ in range(60))
-    report = " ".join(f"word{i}" for i in range(40))
-    rows = [(f"{prose()} {report if i % 2 else ''} {rng.choice(['blorghead', 'snivwit'])} {i}", True) for i in range(120)]
-    rows += [(prose() + f" {i}", False) for i in range(600)]
+    word = lambda: rng.choice("thering andtion stone reading enter only".split()) + rng.choice("abcdef")
+    insult = lambda: rng.choice(["blorg", "snivw"]) + "".join(rng.choices("aeiklmnt", k=4))
+    rows = [(" ".join(insult() if j % 40 == 7 else word() for j in range(rng.choice([80, 2000]))), True) for _ in range(100)]
+    rows += [(" ".join([insult() if i % 6 == 0 else word(), *(word() for _ in range(400))]), False) for i in range(600)]
     rng.shuffle(rows)
     halves = [spark.createDataFrame(rows[i::2], "text string, toxic boolean") for i in (0, 1)]
-    assert importance.toxic_words(*halves) == {"blorghead", "snivwit"}
-    assert importance.toxic_words(halves[0].where("not toxic"), halves[1]) == frozenset()
+    found = importance.toxic_beginnings(*halves)
+    assert {"blorg", "snivw"} <= found and all(x.startswith(("blo", "sni")) for x in found)
+    limit, share = importance.toxic_limit(found, halves[1]), importance.ToxicShare(found)
+    assert all((share.of(text.encode()) > limit) == toxic for text, toxic in rows)
+    assert importance.toxic_beginnings(halves[0].where("not toxic"), halves[1]) == frozenset()
 
 
 def test_kth_largest(spark):
