@@ -299,3 +299,64 @@ def arimax_coefficients(
         return out[[*keys, "term", "coef", "status"]]
 
     return base.groupBy(*group).applyInPandas(run, schema)
+
+
+MODELS = (
+    "series string, p int, d int, q int, beta array<double>, phi array<double>, theta array<double>, errors array<double>, "
+    "shocks array<double>, last_levels array<double>, last_features array<array<double>>, is_fitted boolean"
+)
+
+
+def fit_models(rows: DataFrame, min_rows: int = 0) -> DataFrame:
+    """Fit each series on its training rows: one row per series with all that a later forecast needs.
+
+    ``rows`` has series, date, split, y (the count), x (an array of features) and the order p, d, q.
+    Besides the coefficients a model keeps the last errors and shocks, which the ARMA part goes on from,
+    and the last levels and features, from which differences are added up again. Series of fewer than
+    ``min_rows`` rows give no model; one that can't be fitted has ``is_fitted`` false.
+    """
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) < min_rows:
+            return pd.DataFrame()
+        train = pdf[pdf["split"] == "train"].sort_values("date")
+        p, d, q = (int(pdf[c].iloc[0]) for c in ("p", "d", "q"))
+        y, x = train["y"].to_numpy(float), np.array(train["x"].tolist(), float).reshape(len(train), -1)
+        try:
+            with np.errstate(over="ignore", invalid="ignore"):
+                found = fit_arimax(y, x if x.shape[1] else None, p, d, q)
+        except (np.linalg.LinAlgError, ValueError):
+            found = None
+        if found is None or not found.ok:
+            state = [None] * 7 + [False]
+        else:
+            state = [found.beta, found.phi, found.theta, found.w[-max(p, 1) :], found.eps[-max(q, 1) :], y[-max(d, 1) :], x[-max(d, 1) :].tolist(), True]
+        return pd.DataFrame([(pdf["series"].iloc[0], p, d, q, *state)], columns=[field.split()[0] for field in MODELS.split(", ")])
+
+    return rows.groupBy("series").applyInPandas(fit, MODELS)
+
+
+def forecast_models(models: DataFrame, future: DataFrame) -> DataFrame:
+    """Forecast from a table of fitted models alone: series, date and predicted for each row of ``future``.
+
+    ``future`` has series, date and x for all dates after training. Series without a model give no
+    rows, those whose model could not be fitted a NULL forecast.
+    """
+
+    def forecast(models: pd.DataFrame, future: pd.DataFrame) -> pd.DataFrame:
+        if models.empty or future.empty:
+            return pd.DataFrame()
+        model, future = models.iloc[0], future.sort_values("date")
+        predicted = np.full(len(future), np.nan)
+        if model["is_fitted"]:
+            beta, phi, theta, w, eps, y = (np.array(model[c], float) for c in ("beta", "phi", "theta", "errors", "shocks", "last_levels"))
+            before = np.array([list(row) for row in model["last_features"]], float).reshape(len(y), -1)
+            x = np.array(future["x"].tolist(), float).reshape(len(future), -1)
+            fit = ArimaFit(beta, phi, theta, w, eps, True)
+            with np.errstate(over="ignore", invalid="ignore"):
+                predicted = forecast_arimax(fit, y, before if len(beta) else None, x, len(future), int(model["d"]))
+        known = np.all(np.isfinite(predicted))
+        return pd.DataFrame({"series": future["series"], "date": future["date"], "predicted": predicted if known else None})
+
+    found = models.groupBy("series").cogroup(future.select("series", "date", "x").groupBy("series"))
+    return found.applyInPandas(forecast, "series string, date date, predicted double")

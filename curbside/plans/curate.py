@@ -76,13 +76,13 @@ def clean_incidents(std_inc: DataFrame, rules: IncidentRules = IncidentRules())
     return reproject_points(df, "_x", "_y", "_lon", "_lat")
 
 
-def curate_incidents(
+def place_incidents(
     std_inc: DataFrame,
     centroids: DataFrame,
     flags: DataFrame | None,
     rules: IncidentRules = IncidentRules(),
 ) -> DataFrame:
-    """One row per cleaned victim row in a hot zone, with its nearest zone and calendar parts.
+    """Cleaned incident rows in hot zones, with all their columns and the nearest zone as ``taxi_location_id``.
 
     ``flags`` is the zone-flag table; pass None to keep incidents of every zone (the cleaned
     incidents behind the hot-spot search and zone maps).
@@ -92,7 +92,17 @@ def curate_incidents(
     if flags is not None:
         hot = flags.where("dropoff_ok").select(F.col("location_id").alias("taxi_location_id"))
         df = df.join(hot, "taxi_location_id", "left_semi")
-    return df.select(
+    return df
+
+
+def curate_incidents(
+    std_inc: DataFrame,
+    centroids: DataFrame,
+    flags: DataFrame | None,
+    rules: IncidentRules = IncidentRules(),
+) -> DataFrame:
+    """One row per cleaned victim row in a hot zone (see ``place_incidents``), with its calendar parts."""
+    return place_incidents(std_inc, centroids, flags, rules).select(
         "occur_date",
         "jurisdiction_code",
         "statistical_murder_flag",

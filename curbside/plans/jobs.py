@@ -13,13 +13,13 @@ from curbside.config import AS_CODED, Study
 from curbside.functions.geo import inverse_lambert, numeric_text
 from curbside.functions.rules import all_of, trip_rules
 from curbside.functions.temporal import landing_month, parse_date, year_range_filter
-from curbside.operators import aggregate, evaluate, forest, quality, series, sketches
+from curbside.operators import aggregate, clusters, evaluate, events, forest, graph, levels, quality, series, sketches, spatial
 from curbside.operators.zones import attach_zone_flags, containing_zone, nearest_zone
 from curbside.operators.zones import eligible_zones as _eligible_zones
-from curbside.plans import curate, features, models, standardize
+from curbside.plans import curate, features, models, saved_models, standardize
 from curbside.plans.study import StudyRun
 from curbside.sources.scans import scan_monthly, scan_with_schema
-from curbside.sources.tables import TRIPS, table_path
+from curbside.sources.tables import TRIPS, new_run_dir, table_path
 
 
 def _run(spark: SparkSession, root: str, **kw) -> StudyRun:
@@ -227,6 +227,77 @@ def zone_assignment_audit(spark: SparkSession, root: str) -> DataFrame:
     return placed.groupBy("assigned_id", "containing_id").agg(F.count("*").alias("incidents"))
 
 
+def join_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Each zone's lookup row with its centroid."""
+    r = _run(spark, root)
+    named = r.zones.select(F.col("LocationID").cast("bigint").alias("location_id"), F.col("Borough").alias("borough"), F.col("Zone").alias("zone"), "service_zone")
+    return named.join(r.centroids, "location_id")
+
+
+def incident_clusters(spark: SparkSession, root: str, distance_feet: float = 1320.0, min_points: int = 5) -> DataFrame:
+    """Places where incidents crowd together, whatever the zone borders."""
+    number = lambda c: numeric_text(F.col(c))
+    points = _run(spark, root).std_incidents.select("incident_key", number("x_coord_cd").alias("x"), number("y_coord_cd").alias("y"))
+    points = models.materialize(points.where((F.col("x") != 0) & (F.col("y") != 0)).distinct())
+    return clusters.density_clusters(points, "incident_key", distance_feet, min_points)
+
+
+def trips_after_incidents(spark: SparkSession, root: str, minutes: int = 60) -> DataFrame:
+    """Pickups in a zone just before and after each incident there, and what is usual after that time of the week."""
+    r = _run(spark, root)
+    placed = curate.place_incidents(r.std_incidents, r.centroids, r.flags, r.study.incidents)
+    timed = placed.where(F.col("occur_time").rlike("^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"))
+    occurred_at = F.concat_ws(" ", F.col("occur_date").cast("string"), "occur_time").cast("timestamp_ntz").alias("occurred_at")
+    found = timed.select("incident_key", F.col("taxi_location_id").cast("bigint").alias("location_id"), occurred_at).distinct()
+    pickups = r.std_trips.select(F.col("pulocationid").cast("bigint").alias("location_id"), F.col("pickup_datetime").alias("at"))
+    counted = events.counts_around(found, pickups, minutes)
+    return counted.withColumnsRenamed({"before": "trips_before", "after": "trips_after"})
+
+
+def zone_flow_rank(spark: SparkSession, root: str, restart: float = 0.15) -> DataFrame:
+    """The share of its time that a taxi spends in each zone if it keeps taking fares."""
+    r = _run(spark, root)
+    trips = r.std_trips.where(year_range_filter("pickup_datetime", r.study.trips.study_years))
+    ends = trips.select(F.col("pulocationid").alias("origin"), F.col("dolocationid").alias("destination"))
+    inside = ends.where(F.col("origin").between(1, 263) & F.col("destination").between(1, 263))
+    return graph.long_run_shares(inside.groupBy("origin", "destination").agg(F.count("*").alias("n")), restart)
+
+
+def zone_spatial_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Whether zones with many incidents or pickups lie next to each other, and which stand out."""
+    counts = zone_counts(spark, root).where(F.col("role").isin("incident", "pickup"))
+    return spatial.neighbour_correlation(counts, spatial.touching_zones(_run(spark, root).vertices), ("incident", "pickup"))
+
+
+def demand_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """The runs of weeks in which each pickup zone's demand stayed on one level."""
+    r = _run(spark, root)
+    counts = models.materialize(aggregate.trips_by_zone_day(r.curated_trips))
+    # The first Monday on or after the first day, and the last one whose Sunday is not after the last day.
+    first, last = counts.agg(F.next_day(F.date_sub(F.min("date"), 1), "Mon"), F.next_day(F.date_sub(F.max("date"), 13), "Mon")).first()
+    pickup_zones, _ = r.eligible
+    if first is None or last < first:
+        pickup_zones = []
+    zones = spark.createDataFrame([(z, first, last) for z in pickup_zones], "location_id long, a date, b date")
+    weeks = zones.select("location_id", F.explode(F.expr("sequence(a, b, interval 7 days)")).alias("week"))
+    weekly = counts.groupBy("location_id", F.to_date(F.date_trunc("week", "date")).alias("week")).agg(F.sum("taxi_count").alias("n"))
+    return levels.level_changes(weeks.join(weekly, ["location_id", "week"], "left").select("location_id", "week", F.coalesce("n", F.lit(0)).alias("trips")))
+
+
+def incident_effect_test(spark: SparkSession, root: str) -> DataFrame:
+    """For each zone whether demand on days with an incident differs from other days by more than chance."""
+    r = _run(spark, root)
+    ends = F.explode(F.array_distinct(F.array("pulocationid", "dolocationid")).cast("array<bigint>")).alias("location_id")
+    counts = models.materialize(r.curated_trips.select("date", ends).groupBy("location_id", "date").agg(F.count("*").alias("n")))
+    first, last = counts.agg(F.min("date"), F.max("date")).first()
+    weeks = ((last - first).days + 1) // 7 if first else 0
+    marked = r.curated_incidents.select(F.col("taxi_location_id").alias("location_id"), F.col("occur_date").alias("date")).distinct()
+    days = F.expr(f"sequence(date'{first}', date_add(date'{first}', {7 * weeks - 1}))") if weeks else F.array().cast("array<date>")
+    every = marked.select("location_id").distinct().withColumn("date", F.explode(days))
+    daily = every.join(counts, ["location_id", "date"], "left").join(marked.withColumn("hit", F.lit(True)), ["location_id", "date"], "left")
+    return levels.marked_day_effect(daily.select("location_id", "date", F.coalesce("n", F.lit(0)).alias("trips"), F.coalesce("hit", F.lit(False)).alias("marked")))
+
+
 def zone_daily_series(spark: SparkSession, root: str) -> DataFrame:
     """Daily valid pickups and incidents per eligible pickup zone."""
     r = _run(spark, root)
@@ -455,3 +526,13 @@ def zone_demand_test_error(spark: SparkSession, root: str) -> DataFrame:
 def next_days_forecast(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Each pickup zone's expected valid pickups on the days after the data ends."""
     return models.next_days(_run(spark, root).curated_trips, days).select("location_id", "date", "predicted")
+
+
+def forecast_from_saved_models(spark: SparkSession, root: str) -> DataFrame:
+    """Fit and save the city's and all zones' models in one run, and forecast their test dates in another.
+
+    The two runs share the written model table and nothing else.
+    """
+    path = new_run_dir(spark, "models")
+    saved_models.fit_demand_models(_run(spark, root), path)
+    return saved_models.forecast_saved_models(spark, _run(spark, root), path)

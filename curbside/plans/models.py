@@ -21,22 +21,15 @@ from pyspark.sql import functions as F
 
 from curbside.operators import aggregate, arima, evaluate, forest, series
 from curbside.plans.features import feature_columns
-from curbside.sources.tables import shared_work_dir
+from curbside.sources.tables import materialize
 
 N_LAGS = 12
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by checkpointing a small table into the cluster's checkpoint folder."""
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_work_dir(spark))
-    return df.checkpoint(eager=True)
-
-
-def _no_predictions(daily: DataFrame) -> DataFrame:
-    """An empty forecast table, for a series too short to score any candidate."""
-    return daily.sparkSession.createDataFrame([], "date date, split string, actual bigint, predicted double")
+def _no_predictions(rows: DataFrame) -> DataFrame:
+    """Validation and test rows without a forecast, for a series too short to score any candidate."""
+    later = rows.where(F.col("split") != "train")
+    return later.select("date", "split", F.col("taxi_count").cast("bigint").alias("actual"), F.lit(None).cast("double").alias("predicted"))
 
 
 def _numbered_pairs(pred: DataFrame, split: str) -> DataFrame:
@@ -104,7 +97,7 @@ class ForestModel:
         """(date, split, actual, predicted) for validation and test rows, from the winner refitted on training rows."""
         c = self.chosen
         if c is None:
-            return _no_predictions(self.daily)
+            return _no_predictions(self.rows)
         cand = forest.Candidate(c.grid_pos, c.num_trees, c.max_features, c.max_depth, c.max_leaves, c.n_features)
         return materialize(forest.refit_predict(self.rows, self.names, cand, list(c.kept), self.settings.seed))
 
@@ -191,7 +184,7 @@ class ArimaxModel:
         """The winner's forecasts; refitting on the training rows reproduces the candidate fit."""
         c = self.chosen
         if c is None:
-            return _no_predictions(self.daily)
+            return _no_predictions(self.rows)
         pick = (F.col("p") == c.p) & (F.col("d") == c.d) & (F.col("q") == c.q)
         return self.all_predictions.where(pick).select("date", "split", "actual", "predicted")
 

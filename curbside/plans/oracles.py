@@ -491,11 +491,17 @@ SELECT location_id, day_offset, count(*) AS events, CAST(coalesce(sum(n), 0) AS
 FROM d LEFT JOIN c USING (location_id, date) GROUP BY ALL
 """
 
+ZONE_LOOKUP_SQL = f"""
+SELECT location_id, Borough AS borough, Zone AS zone, service_zone, longitude, latitude
+FROM (SELECT *, LocationID AS location_id FROM taxi_zones) JOIN ({ZONE_CENTROIDS_SQL}) USING (location_id)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "standardize_trips": STANDARD_TRIPS_SQL,
     "standardize_incidents": STANDARD_INCIDENTS_SQL,
     "eligible_zones": ELIGIBLE_ZONES_SQL,
     "zone_centroids": ZONE_CENTROIDS_SQL,
+    "join_zone_lookup": ZONE_LOOKUP_SQL,
     "curate_trips": CURATED_TRIPS_SQL,
     "curate_trips_as_coded": CURATED_TRIPS_AS_CODED_SQL,
     "curate_incidents": CURATED_INCIDENTS_SQL,

@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck, odd_dir
 
 # Floats that pass through trigonometry or long sums agree to a relative tolerance.
-TOLERANCE = {"zone_centroids": 1e-7, "reproject_incidents": 1e-8}
+TOLERANCE = {"zone_centroids": 1e-7, "join_zone_lookup": 1e-7, "reproject_incidents": 1e-8}
 
 
 def _check(spark, root: str, name: str) -> None:
