@@ -10,6 +10,9 @@ folder every executor can reach; :func:`curbside.sources.tables.new_run_dir` giv
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,12 +28,14 @@ from curbside.sources.scans import RAW_TRIP_SCHEMA
 # Files taken per micro-batch: a large backlog is worked through in bounded batches (with the
 # availableNow trigger) instead of one batch holding everything that has landed.
 MAX_FILES_PER_TRIGGER = 256
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 LANDING_TRIP_SCHEMA = T.StructType(RAW_TRIP_SCHEMA.fields + [T.StructField("source_file", T.StringType())])
 INCIDENT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in standardize.RAW_INCIDENT_COLUMNS])
 
 
-def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
+def finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
+    """Wait for a query, if asked to, and raise its error."""
     if wait:
         query.awaitTermination()
         if query.exception() is not None:
@@ -38,6 +43,17 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, so it may outgrow the executors' memory."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
+
+
 def trip_landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Raw trip files arriving in ``landing`` as a stream (any file order)."""
     reader = spark.readStream.schema(LANDING_TRIP_SCHEMA)
@@ -61,7 +77,7 @@ def ingest_trips(spark: SparkSession, landing: str, output: str, checkpoint: str
         .trigger(availableNow=True)
         .start(output)
     )
-    return _finish(q, wait)
+    return finish(q, wait)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
@@ -93,7 +109,7 @@ def run_daily_counts(spark: SparkSession, landing: str, zones: DataFrame, output
         batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
 
     q = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
-    return _finish(q, wait)
+    return finish(q, wait)
 
 
 def latest_daily_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -134,5 +150,6 @@ def distinct_incidents(stream: DataFrame, study: Study = Study()) -> DataFrame:
 def ingest_incidents(spark: SparkSession, landing: str, output: str, checkpoint: str, study: Study = Study(), wait: bool = True, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Append each newly seen distinct standardized incident row to ``output``."""
     rows = distinct_incidents(incident_landing_stream(spark, landing, max_files_per_trigger), study)
-    q = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start(output)
-    return _finish(q, wait)
+    with _state_on_disk(spark):
+        q = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start(output)
+        return finish(q, wait)
