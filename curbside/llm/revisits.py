@@ -86,7 +86,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     bodies = records.where(full).select(F.col("record_id").alias("stored_id"), F.coalesce("headers", none).alias("stored"), "body").dropDuplicates(["stored_id"])
     resolved = F.col("outcome") == "resolved"
+    # Revisits that need no body are dealt out by their own id; as nulls they would all meet in one task.
+    wanted = F.when(resolved, F.col("response_id")).otherwise(F.col("record_id"))
     return (
-        links.join(bodies, resolved & (F.col("response_id") == F.col("stored_id")), "left")
+        links.join(bodies, resolved & (wanted == F.col("stored_id")), "left")
         .select("record_id", "url", "response_id", "outcome", F.when(resolved, merge_headers(F.col("stored"), F.col("update"))).otherwise(F.col("update")).alias("headers"), "body")
     )
