@@ -49,12 +49,6 @@ def calendar_parts(ts: ColumnOrName) -> dict[str, Column]:
     }
 
 
-def split_date_time(ts: ColumnOrName) -> tuple[Column, Column]:
-    """The calendar date and the ``HH:mm:ss`` text of a timestamp."""
-    c = _col(ts)
-    return F.to_date(c), time_of_day(c)
-
-
 def parse_date(text: ColumnOrName, fmt: str = "MM/dd/yyyy") -> Column:
     """Parse ``MM/dd/yyyy`` text with two-digit month and day; anything else gives NULL."""
     c = _col(text)

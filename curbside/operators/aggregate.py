@@ -46,12 +46,6 @@ def top_zones(counts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("role", F.col("rank").cast("int"), "location_id", "n")
 
 
-def period_counts(df: DataFrame, ts: str, grain: str = "day", alias: str = "date") -> DataFrame:
-    """Rows per period of a timestamp or date column (``day``, ``week``, ``month``, ``year``)."""
-    period = F.to_date(F.date_trunc(grain, F.col(ts))) if grain != "day" else F.to_date(F.col(ts))
-    return df.groupBy(period.alias(alias)).agg(F.count(F.lit(1)).alias("rows"))
-
-
 def trips_by_zone_day(curated_trips: DataFrame) -> DataFrame:
     """Valid trips per (pickup zone, date)."""
     return curated_trips.groupBy(F.col("pulocationid").alias("location_id"), "date").agg(F.count(F.lit(1)).alias("taxi_count"))

@@ -9,6 +9,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from curbside.functions.temporal import calendar_parts
+from curbside.operators import projections
+from curbside.operators.zones import barred_zones
 from curbside.plans.standardize import append_new_months, standardize_trips
 from curbside.sources.scans import RAW_TRIP_SCHEMA, scan_monthly, scan_with_schema, standard_months
 from curbside.sources.tables import TRIPS, read_table
@@ -129,3 +132,21 @@ def test_both_month_choices_agree_and_reach_the_scan(spark):
         assert chosen.exceptAll(again).count() == 0 and again.exceptAll(chosen).count() == 0
     plan = scan_monthly(raw, 2016, 2022, 3)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and "In(source_file" in plan
+
+
+def test_column_helpers(spark):
+    df = spark.createDataFrame([("7", "x", 1.5)], "day_a string, `b c` string, other double")
+    assert projections.select_ordered(df, ["other", "b c"]).columns == ["other", "b c"]
+    cast = projections.cast_matching(df, "day_", "int", extra=("b c",))
+    assert cast.dtypes == [("day_a", "int"), ("b c", "int"), ("other", "double")] and tuple(cast.first()) == (7, None, 1.5)
+    assert projections.strip_agg_names(df.groupBy("b c").sum("other")).columns == ["b c", "other"]
+    assert projections.add_constant(df, "one", 1).select("one").first() == (1,)
+
+
+def test_calendar_parts_and_barred_zones(spark):
+    parts = calendar_parts(F.lit("2022-03-06 23:59:58").cast("timestamp_ntz"))
+    row = spark.range(1).select(*[c.alias(name) for name, c in parts.items()]).first().asDict()
+    assert row == {"year": 2022, "month": 3, "day": 6, "hour": 23, "day_of_week": 1, "date": dt.date(2022, 3, 6)}
+    lookup = [(1, "A", "North Airport", "Boro Zone"), (2, "A", "airport", "Boro Zone"), (3, "A", "Mill", "Yellow Zone"), (4, None, "Airport", "Yellow Zone")]
+    zones = spark.createDataFrame(lookup, "LocationID long, Borough string, Zone string, service_zone string")
+    assert {r.location_id for r in barred_zones(zones).collect()} == {1, 3}
