@@ -240,7 +240,7 @@ def tuned_forecasts(daily: DataFrame, orders: list[tuple[int, int, int]], steps:
     grid = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(d).alias("d"), F.lit(q).alias("q")) for p, d, q in orders])
     expanded = daily.select(*keys, "date", F.col(target).cast("double").alias("y"), F.explode(grid).alias("o")).select(*keys, "date", "y", "o.*")
     schema = T.StructType(
-        [f for f in daily.schema.fields if f.name in keys]
+        [daily.schema[key] for key in keys]
         + [T.StructField(c, T.IntegerType()) for c in ("p", "d", "q")]
         + [T.StructField("last_date", T.DateType()), T.StructField("holdout_rmse", T.DoubleType()), T.StructField("forecast", T.ArrayType(T.DoubleType()))]
     )

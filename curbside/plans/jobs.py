@@ -528,6 +528,22 @@ def next_days_forecast(spark: SparkSession, root: str, days: int = 7) -> DataFra
     return models.next_days(_run(spark, root).curated_trips, days).select("location_id", "date", "predicted")
 
 
+def next_days_backtest(spark: SparkSession, root: str, weeks: int = 12) -> DataFrame:
+    """The seven-day zone forecast as it would have been at the end of past weeks, beside what happened."""
+    return models.backtest_next_days(_run(spark, root).curated_trips, weeks)
+
+
+def next_days_backtest_error(spark: SparkSession, root: str, weeks: int = 12) -> DataFrame:
+    """How far past seven-day forecasts were off, per zone and days ahead, against repeating last week."""
+    return models.backtest_error(next_days_backtest(spark, root, weeks))
+
+
+def reconciled_zone_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Next week's pickups for zones, boroughs and the city, made to add up."""
+    run = _run(spark, root)
+    return models.reconciled_next_days(run.curated_trips, run.zones)
+
+
 def forecast_from_saved_models(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the city's and all zones' models in one run, and forecast their test dates in another.
 

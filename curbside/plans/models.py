@@ -16,10 +16,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.operators import aggregate, arima, evaluate, forest, series
+from curbside.operators import aggregate, arima, evaluate, forest, reconcile, series
 from curbside.plans.features import feature_columns
 from curbside.sources.tables import materialize
 
@@ -240,6 +240,14 @@ def zone_forecasts(zone_series: DataFrame, order: tuple[int, int, int] = (1, 1,
     return preds.select("location_id", "date", "split", "actual", "predicted")
 
 
+def _tuned_days(daily: DataFrame, keys: list[str], days: int) -> DataFrame:
+    """Each series' forecast for the ``days`` days after its end, with the order chosen for it."""
+    orders = [(p, 1, q) for p in arima.ARIMA_GRID_P for q in arima.ARIMA_GRID_Q]
+    tuned = arima.tuned_forecasts(daily, orders, days, keys)
+    ahead = tuned.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
+    return ahead.select(*keys, F.date_add("last_date", F.col("ahead")).alias("date"), F.get("forecast", F.col("ahead") - 1).alias("predicted"), "p", "d", "q", "holdout_rmse")
+
+
 def next_days(curated_trips: DataFrame, days: int = 7) -> DataFrame:
     """Forecast every pickup zone's valid pickups for the ``days`` days after the last trip.
 
@@ -247,13 +255,65 @@ def next_days(curated_trips: DataFrame, days: int = 7) -> DataFrame:
     order, which each row names together with its error on the last fifth of the series.
     ``predicted`` is NULL only where no order could be fitted.
     """
-    orders = [(p, 1, q) for p in arima.ARIMA_GRID_P for q in arima.ARIMA_GRID_Q]
     counts = materialize(aggregate.trips_by_zone_day(curated_trips))
-    tuned = arima.tuned_forecasts(aggregate.zone_calendar_series(counts), orders, days, ["location_id"])
-    ahead = tuned.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
-    return ahead.select(
-        "location_id", F.date_add("last_date", F.col("ahead")).alias("date"), F.get("forecast", F.col("ahead") - 1).alias("predicted"), "p", "d", "q", "holdout_rmse"
-    )
+    return _tuned_days(aggregate.zone_calendar_series(counts), ["location_id"], days)
+
+
+def backtest_next_days(curated_trips: DataFrame, weeks: int = 12) -> DataFrame:
+    """Repeat the seven-day forecast as of the end of each of the last ``weeks`` weeks but the newest.
+
+    A forecast knows only the trips up to its cut-off: orders are chosen and models fitted anew for
+    each cut-off. Beside ``predicted`` stand the day's ``actual`` pickups and those of the same
+    weekday the week before (``last_week``), which a useful forecast has to beat. Zones with fewer
+    than ten days at a cut-off have no rows for it.
+
+    The trips are counted once. Every (cut-off, zone, order) is a group of its own, so the work
+    spreads over the cluster however few zones there are.
+    """
+    counts = materialize(aggregate.trips_by_zone_day(curated_trips))
+    daily = materialize(aggregate.zone_calendar_series(counts))
+    last_day = daily.agg(F.max("date").alias("last")).select("last").scalar()
+    replayed = daily.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+    known = replayed.withColumn("cutoff", F.date_sub(last_day, F.col("week") * 7)).where(F.col("date") <= F.col("cutoff")).drop("week")
+    ahead = _tuned_days(known, ["cutoff", "location_id"], 7).select("cutoff", "location_id", "date", "predicted")
+    actual = daily.select("location_id", "date", F.col("taxi_count").alias("actual"))
+    before = daily.select("location_id", F.date_add("date", 7).alias("date"), F.col("taxi_count").alias("last_week"))
+    compared = ahead.join(actual, ["location_id", "date"], "left").join(before, ["location_id", "date"], "left")
+    return compared.select("cutoff", "location_id", "date", F.coalesce("actual", F.lit(0)).alias("actual"), "predicted", F.coalesce("last_week", F.lit(0)).alias("last_week"))
+
+
+def backtest_error(backtest: DataFrame) -> DataFrame:
+    """RMSE of the forecast and of repeating last week, per zone and number of days ahead.
+
+    Both are taken over the rows that have a forecast, ``n`` of them.
+    """
+
+    def rmse(column: str) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col("actual") - F.col(column), 2)))
+
+    made = backtest.where(F.col("predicted").isNotNull()).withColumn("days_ahead", F.datediff("date", "cutoff"))
+    return made.groupBy("location_id", "days_ahead").agg(F.count("*").alias("n"), rmse("predicted").alias("rmse"), rmse("last_week").alias("rmse_last_week"))
+
+
+def reconciled_next_days(curated_trips: DataFrame, zones: DataFrame, days: int = 7) -> DataFrame:
+    """Forecasts for zones, boroughs and the city that add up: level, name, date, base, reconciled.
+
+    Boroughs and the city are forecast from the summed series of the zones that have a forecast.
+    ``base`` is each series' own forecast. ``reconciled`` changes all of them as little as possible
+    (least squares) so that zones add up to their borough and boroughs to the city.
+    """
+    counts = materialize(aggregate.trips_by_zone_day(curated_trips))
+    daily = aggregate.zone_calendar_series(counts)
+    boroughs = zones.select(F.col("LocationID").cast("bigint").alias("location_id"), F.col("Borough").alias("group"))
+    ahead = _tuned_days(daily, ["location_id"], days).where(F.col("predicted").isNotNull())
+    parts = materialize(ahead.join(boroughs, "location_id", "left").select("location_id", F.col("location_id").cast("string").alias("name"), "group", "date", F.col("predicted").alias("base")))
+    summed = daily.join(parts.select("location_id", "group").distinct(), "location_id")
+    levels = F.explode(F.array(F.struct(F.lit("group").alias("level"), "group"), F.struct(F.lit("whole").alias("level"), F.lit(None).cast("string").alias("group"))))
+    totals = summed.select("date", "taxi_count", levels.alias("of")).groupBy("of.level", "of.group", "date").agg(F.sum("taxi_count").alias("taxi_count"))
+    above = materialize(_tuned_days(totals, ["level", "group"], days).select("level", "group", "date", F.col("predicted").alias("base")))
+    found = reconcile.reconcile(parts.drop("location_id"), above.where("level = 'group'").drop("level"), above.where("level = 'whole'").select("date", "base"))
+    names = F.create_map(*[F.lit(text) for pair in (("part", "zone"), ("group", "borough"), ("whole", "city")) for text in pair])
+    return found.select(names[F.col("level")].alias("level"), F.when(F.col("level") == "whole", "city").otherwise(F.col("name")).alias("name"), "date", "base", "reconciled")
 
 
 def zone_test_error(zone_preds: DataFrame) -> DataFrame:
