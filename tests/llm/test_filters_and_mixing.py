@@ -176,6 +176,40 @@ def test_url_rules(spark):
         assert verdicts[i] == (host.lower(), path, best and best[0] + best[1], best[2] if best else "allow")
 
 
+def test_many_url_rules_and_a_busy_host(spark):
+    rng = random.Random(7)
+    host = lambda: ".".join(rng.choices("abcdefg", k=rng.randint(1, 4)))
+    rules = sorted({(host(), rng.choice(["/", "/x/", "/x/y"])) for _ in range(900)})
+    rules = [(*rule, rng.choice(["allow", "block"])) for rule in rules]
+    urls = [f"http://{'a.b.c' if i % 3 == 0 else host()}{rng.choice(['/', '/x/', '/x/yz'])}" for i in range(3000)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").repartition(5)
+    table = spark.createDataFrame(rules, "host string, path string, verdict string")
+    by_text = defaultdict(list)
+    for rule in rules:
+        by_text[rule[0]].append(rule)
+    got = url_rules.judge_urls(pages, table, default="none").collect()
+    assert len(got) == len(urls)
+    for r in got:
+        labels = r.host.split(".")
+        fits = [x for i in range(len(labels)) for x in by_text[".".join(labels[i:])] if r.path.startswith(x[1])]
+        best = max(fits, key=lambda x: (len(x[0] + x[1]), len(x[0])), default=("", "", "none"))
+        assert (r.rule or "", r.verdict) == (best[0] + best[1], best[2])
+
+    # Only the range of the busy host repeats its rules, so they don't multiply with the slices.
+    stacks = url_rules.nested_rules(table)
+    starts = url_rules.range_starts(stacks, 32)
+    shares = url_rules.range_shares(pages, starts, 32)
+    assert max(shares) >= 10 and sum(shares) <= 32 + len(shares)
+    assert url_rules.spread_rules(stacks, starts, shares).count() < 4 * stacks.count()
+
+
+def test_url_rules_without_pages_or_rules(spark):
+    pages = spark.createDataFrame([(1, "http://a.b/"), (2, None)], "page_id long, url string")
+    rules = spark.createDataFrame([("b", "/", "block")], "host string, path string, verdict string")
+    assert url_rules.judge_urls(pages.where("false"), rules).count() == 0
+    assert {(r.page_id, r.rule, r.verdict) for r in url_rules.judge_urls(pages, rules.where("false")).collect()} == {(1, None, "allow"), (2, None, "allow")}
+
+
 def test_mix_meets_targets(spark):
     rng = np.random.default_rng(1)
     rows = [(i, None if i % 3 == 2 else "ab"[i % 3 % 2] if i % 7 else "big", int(rng.integers(0, 60))) for i in range(9000)]
