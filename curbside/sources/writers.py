@@ -8,11 +8,14 @@ committed earlier are never touched again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 MANIFEST = "_months"
+VERSIONS = "_versions"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -99,3 +102,32 @@ def read_months(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     done = committed_months(spark, path)
     return df.where("false") if done is None else df.join(done, _same_month(df, done), "left_semi")
+
+
+def write_version(tables: dict[str, DataFrame], path: str) -> None:
+    """Write tables that belong together as the next version under ``path``.
+
+    Readers see a version only when all its tables are written, and then all at once. A version may be
+    made from the one before it, which stays as it is.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    last = _newest(spark, path)
+    number = last[0] + 1 if last else 1
+    folder = f"{number:06d}-{uuid.uuid4().hex[:12]}"
+    for name, table in tables.items():
+        table.write.parquet(f"{path.rstrip('/')}/{folder}/{name}")
+    spark.createDataFrame([(number, folder)], "number int, folder string").coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{VERSIONS}")
+
+
+def read_version(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+    """One table of the newest finished version, or None if there is none yet."""
+    last = _newest(spark, path)
+    return spark.read.parquet(f"{path.rstrip('/')}/{last[1]}/{name}") if last else None
+
+
+def _newest(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    manifest = f"{path.rstrip('/')}/{VERSIONS}"
+    if not _exists(spark, manifest):
+        return None
+    last = spark.read.parquet(manifest).orderBy(F.desc("number"), "folder").first()
+    return tuple(last) if last else None
