@@ -31,6 +31,7 @@ SHINGLE, OVERLAP = 5, 0.8
 BLOCK = 64
 CELLS = 1 << 20
 POSTINGS_PER_SHARD = 1_000_000
+SHARDS_AT_ONCE = 8
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -197,14 +198,26 @@ class ItemIndex:
         return len(own & held) / len(own)
 
 
-def item_indexes(items: DataFrame, threshold: float) -> list:
-    """The index over all items, in broadcast parts of at most about a million postings each."""
+def item_indexes(items: DataFrame, threshold: float) -> Iterator[tuple[list[Broadcast], bool]]:
+    """The index over all items, in broadcast parts of about a million postings each.
+
+    At most ``SHARDS_AT_ONCE`` parts come at a time, with a flag that says whether they are the whole
+    index. If they aren't, they are destroyed when the next ones are asked for, so whatever needs
+    them must be written by then. Executors thus never hold more, however many items there are.
+    """
     weighted = cut_lineage(weigh_terms(items))
     n_parts = math.ceil((weighted.agg(F.sum(F.size("terms"))).first()[0] or 0) / POSTINGS_PER_SHARD)
     context = items.sparkSession.sparkContext
-    parts = (weighted.where(F.pmod("key", F.lit(n_parts)) == part).orderBy("key").collect() for part in range(n_parts))
-    # As bytes that carry the class along, for executors without this package.
-    return [context.broadcast(cloudpickle.dumps(ItemIndex(rows, threshold))) for rows in parts if rows]
+    for first in range(0, n_parts, SHARDS_AT_ONCE):
+        numbers = range(first, min(first + SHARDS_AT_ONCE, n_parts))
+        parts = (weighted.where(F.pmod("key", F.lit(n_parts)) == part).orderBy("key").collect() for part in numbers)
+        # As bytes that carry the class along, for executors without this package.
+        indexes = [context.broadcast(cloudpickle.dumps(ItemIndex(rows, threshold))) for rows in parts if rows]
+        is_whole = n_parts <= SHARDS_AT_ONCE
+        yield indexes, is_whole
+        if not is_whole:
+            for index in indexes:
+                index.destroy()
 
 
 def _leak_lister(index: Broadcast) -> Callable:
@@ -243,15 +256,23 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6) -> Dat
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     texts = docs.select("doc_id", "text")
     found = docs.sparkSession.createDataFrame([], schema)
-    for index in item_indexes(items, threshold):
-        found = found.unionAll(texts.mapInArrow(_leak_lister(index), schema))
+    for indexes, is_whole in item_indexes(items, threshold):
+        for index in indexes:
+            found = found.unionAll(texts.mapInArrow(_leak_lister(index), schema))
+        found = found if is_whole else cut_lineage(found)
     return found
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.6) -> DataFrame:
-    """The documents that contain no test item, with all their columns."""
-    for index in item_indexes(items, threshold):
-        docs = docs.mapInArrow(_leak_filter(index), docs.schema)
+    """The documents that contain no test item, with all their columns.
+
+    Null and empty texts stay, and repeated rows are judged each. Where the items don't fit into one
+    broadcast index, the documents left are written after each part of it.
+    """
+    for indexes, is_whole in item_indexes(items, threshold):
+        for index in indexes:
+            docs = docs.mapInArrow(_leak_filter(index), docs.schema)
+        docs = docs if is_whole else cut_lineage(docs)
     return docs
 
 

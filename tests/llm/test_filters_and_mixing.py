@@ -149,10 +149,30 @@ def test_leaks_are_found_whole_and_edited(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(0, 40, 2)}
 
 
+def test_a_large_index_is_searched_in_turns(spark, monkeypatch):
+    rng = random.Random(10)
+    text = lambda n: " ".join(f"{rng.choice('bcdfg')}{rng.randint(0, 400)}" for _ in range(n))
+    questions = [(i, text(30), text(6)) for i in range(30)]
+    items = spark.createDataFrame(questions, "item_id long, question string, answer string")
+    # Some documents hold two items, some one and some none; two rows are the same.
+    held = {i: [questions[j] for j in {i, i * 7 % 30}] if i < 20 else [] for i in range(40)}
+    rows = [(i, " ".join([text(200), *(f"{q} {a}" for _, q, a in inside), text(200)])) for i, inside in held.items()]
+    docs = spark.createDataFrame([*rows, rows[3], (50, None), (51, "")], "doc_id long, text string")
+    whole = sorted(map(tuple, decontamination.find_leaks(docs, items).select("doc_id", "item_id").collect()))
+    monkeypatch.setattr(decontamination, "POSTINGS_PER_SHARD", 250)
+    monkeypatch.setattr(decontamination, "SHARDS_AT_ONCE", 2)
+    assert [is_whole for _, is_whole in decontamination.item_indexes(items, 0.6)] in ([False] * 2, [False] * 3)
+    parted = sorted(map(tuple, decontamination.find_leaks(docs, items).select("doc_id", "item_id").collect()))
+    assert parted == whole == sorted((i, item[0]) for i in [*held, 3] for item in held[i])
+    assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()) == [*range(20, 40), 50, 51]
+    assert decontamination.find_leaks(docs, items.where("false")).count() == decontamination.find_leaks(docs.where("false"), items).count() == 0
+
+
 def test_leaks_are_found_without_the_package_on_the_executors(spark, tmp_path):
     """The search index must bring its class along; a fresh Python without this package unpacks it."""
     items = spark.createDataFrame([(1, "where do the seven herons sleep in winter", "under the old stone bridge")], "item_id long, question string, answer string")
-    (tmp_path / "index").write_bytes(decontamination.item_indexes(items, 0.6)[0].value)
+    [(indexes, _)] = decontamination.item_indexes(items, 0.6)
+    (tmp_path / "index").write_bytes(indexes[0].value)
     code = "import pickle, sys; sys.path = [p for p in sys.path if 'site-packages' in p or 'lib' in p]; index = pickle.load(open('index', 'rb')); assert 'curbside' not in sys.modules; print(index.ids)"
     done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env={"PATH": ""}, capture_output=True, text=True)
     assert done.stdout.strip() == "[1]", done.stderr
