@@ -7,26 +7,39 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.sources.tables import materialize
+from curbside.sources.tables import materialize, new_run_dir
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows read back from files, whose size Spark knows.
+
+    A checkpoint keeps the size estimated for its plan. With joins in every round that estimate gets
+    so many digits that planning takes longer than the work.
+    """
+    path = new_run_dir(df.sparkSession, "components")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """node and component (its smallest node) for all nodes of the links (a, b), which may be of any ordered type.
 
-    Every round gives each node the smallest label around it and then that label's own label, so
-    labels cross a long chain in few rounds. Each round is checkpointed.
+    Every round gives all nodes of a label the smallest label next to any of them, and then the one
+    which that label gets itself. Whole groups so merge at once, and wide or winding components take
+    few rounds. The labels of each round are stored under the shared work folder.
     """
     links = links.where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = materialize(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("label")))
+    both = _stored(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = _stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("label")))
     while True:
-        around = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near"))
-        moved = labels.join(around, F.col("node") == F.col("a")).select("node", F.col("label").alias("before"), F.least("label", "near").alias("label"))
-        further = moved.select(F.col("node").alias("via"), F.col("label").alias("on"))
-        after = materialize(moved.join(further, F.col("label") == F.col("via")).select("node", "before", F.col("on").alias("label")))
-        labels = after.select("node", "label")
-        if after.where(F.col("before") != F.col("label")).isEmpty():
+        here = labels.select(F.col("node").alias("a"), F.col("label").alias("before"))
+        there = labels.select(F.col("node").alias("b"), F.col("label").alias("near"))
+        groups = materialize(both.join(there, "b").join(here, "a").groupBy("before").agg(F.least("before", F.min("near")).alias("next")))
+        if groups.where(F.col("before") != F.col("next")).isEmpty():
             return labels.withColumnRenamed("label", "component")
+        further = groups.select(F.col("before").alias("next"), F.col("next").alias("last"))
+        moves = groups.join(further, "next").select(F.col("before").alias("label"), "last")
+        labels = _stored(labels.join(moves, "label").select("node", F.col("last").alias("label")))
 
 
 def long_run_shares(flows: DataFrame, restart: float = 0.15, max_places: int = 5000) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators import clusters, events, graph, levels, spatial
 from curbside.plans import jobs
+from curbside.sources.tables import materialize
 from tests.conftest import data_dir, odd_dir
 
 
@@ -46,6 +47,30 @@ def test_clusters_equal_all_pairs(spark, seed):
     assert {(r.id, r.x, r.y): (r.is_core, r.cluster) for r in found.collect()} == plain_clusters(list(points), 1320.0, 5)
 
 
+def test_clusters_of_crowded_places_equal_all_pairs(spark, monkeypatch):
+    """Crowds with gaps of about the distance between them, compared in ever smaller parts."""
+    random = np.random.default_rng(5)
+    left = [(f"l{i}", float(x), float(y)) for i, (x, y) in enumerate(random.uniform((0, 0), (60, 300), (250, 2)))]
+    right = [(f"r{i}", x + gap, y) for gap in (159.5, 330.0) for i, (_, x, y) in enumerate(left[:200])]
+    monkeypatch.setattr(clusters, "FEW_PAIRS", 4)
+    found = clusters.density_clusters(spark.createDataFrame(left + right, "id string, x double, y double").repartition(3), "id", 100.0, 5)
+    assert {(r.id, r.x, r.y): (r.is_core, r.cluster) for r in found.collect()} == plain_clusters(left + right, 100.0, 5)
+
+
+def test_crowded_clusters_store_no_pairs_of_places(spark, monkeypatch):
+    """Every place is close to every other; the stored tables must grow with the places only."""
+    stored = []
+
+    def counting(df):
+        stored.append((kept := materialize(df)).count())
+        return kept
+
+    monkeypatch.setattr(clusters, "materialize", counting)
+    points = spark.range(1500).select(F.col("id").cast("string").alias("id"), (F.col("id") % 50).cast("double").alias("x"), F.floor(F.col("id") / 50).cast("double").alias("y"))
+    assert clusters.density_clusters(points, "id", 1000.0, 5).where("is_core and cluster = 1").count() == 1500
+    assert max(stored) <= 1500
+
+
 def test_clusters_of_nothing(spark):
     assert clusters.density_clusters(spark.createDataFrame([], "id string, x double, y double"), "id", 1.0, 2).count() == 0
 
@@ -73,6 +98,16 @@ def test_components_of_chains_and_rings(spark):
     assert found == {i: i // 30 * 30 for i in range(90)} | {200: 200, 201: 201, 202: 201, 203: 201} | ({90: 60} if 90 in found else {})
 
 
+def test_components_of_a_long_winding_chain_take_few_rounds(spark, monkeypatch):
+    """Its nodes lie in no order, so that many small labels meet on the way."""
+    stored = []
+    monkeypatch.setattr(graph, "materialize", lambda df: stored.append(1) or materialize(df))
+    chain = [int(i) for i in np.random.default_rng(8).permutation(600)]
+    found = graph.connected_components(spark.createDataFrame(list(itertools.pairwise(chain)), "a long, b long")).collect()
+    assert {r.node: r.component for r in found} == dict.fromkeys(range(600), 0)
+    assert len(stored) <= 10
+
+
 def test_long_run_shares_equal_a_long_walk(spark):
     random = np.random.default_rng(4)
     flows = [(int(a), int(b), int(random.integers(1, 50))) for a in range(12) for b in random.choice(20, 5, replace=False)]
