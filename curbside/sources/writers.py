@@ -9,6 +9,8 @@ committed earlier are never touched again.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,26 @@ from pyspark.sql.utils import AnalysisException
 
 MANIFEST = "_months"
 VERSIONS = "_versions"
+OPEN_FILES = 100
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Partitioned writes started within this keep a file open for each partition of a task.
+
+    Otherwise a task sorts its rows by partition first and holds all of them in memory for that. Only
+    the rows of a task with more than ``OPEN_FILES`` partitions are still sorted, from there on.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -23,7 +45,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with side_by_side(df.sparkSession):
+        writer.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -87,7 +110,8 @@ def write_missing_months(df: DataFrame, path: str, year_col: str = "year", month
     months = [tuple(r) for r in todo.select(F.col(year_col).cast("int"), F.col(month_col).cast("int")).distinct().collect()]
     if not months:
         return []
-    todo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(year_col, month_col).parquet(path)
+    with side_by_side(spark):
+        todo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(year_col, month_col).parquet(path)
     marks = spark.createDataFrame(months, "year int, month int")
     marks.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{MANIFEST}")
     return sorted(months, key=lambda m: tuple((part is None, part or 0) for part in m))

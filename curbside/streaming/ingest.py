@@ -24,6 +24,7 @@ from curbside.operators.projections import lowercase_columns
 from curbside.operators.zones import zone_flags
 from curbside.plans import curate, standardize
 from curbside.sources.scans import RAW_TRIP_SCHEMA
+from curbside.sources.writers import side_by_side
 
 # Files taken per micro-batch: a large backlog is worked through in bounded batches (with the
 # availableNow trigger) instead of one batch holding everything that has landed.
@@ -70,13 +71,9 @@ def ingest_trips(spark: SparkSession, landing: str, output: str, checkpoint: str
     files arrive.
     """
     std = standardize.standardize_trips(trip_landing_stream(spark, landing, max_files_per_trigger))
-    q = (
-        std.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("year", "month")
-        .trigger(availableNow=True)
-        .start(output)
-    )
+    sink = std.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("year", "month").trigger(availableNow=True)
+    with side_by_side(spark):
+        q = sink.start(output)
     return finish(q, wait)
 
 

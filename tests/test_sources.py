@@ -15,7 +15,7 @@ from curbside.operators.zones import barred_zones
 from curbside.plans.standardize import append_new_months, standardize_trips
 from curbside.sources.scans import RAW_TRIP_SCHEMA, scan_monthly, scan_with_schema, standard_months
 from curbside.sources.tables import TRIPS, read_table
-from curbside.sources.writers import committed_months, read_months, write_csv, write_missing_months, write_once
+from curbside.sources.writers import committed_months, read_months, write_csv, write_missing_months, write_once, write_parquet
 from curbside.streaming.ingest import LANDING_TRIP_SCHEMA
 from tests.conftest import data_dir
 
@@ -150,3 +150,14 @@ def test_calendar_parts_and_barred_zones(spark):
     lookup = [(1, "A", "North Airport", "Boro Zone"), (2, "A", "airport", "Boro Zone"), (3, "A", "Mill", "Yellow Zone"), (4, None, "Airport", "Yellow Zone")]
     zones = spark.createDataFrame(lookup, "LocationID long, Borough string, Zone string, service_zone string")
     assert {r.location_id for r in barred_zones(zones).collect()} == {1, 3}
+
+
+def test_partitioned_writes_sort_no_rows(spark):
+    """A sort would hold all rows of a task in memory."""
+    path, before = tempfile.mkdtemp(), spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None)
+    write_parquet(spark.range(1000).withColumn("part", F.col("id") % 7), path, ["part"])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert {(r.id, r.part) for r in spark.read.parquet(path).collect()} == {(i, i % 7) for i in range(1000)}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) == before
